@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleet_analytics.functions.text import same_text
 from fleet_analytics.operators import search as Q
+from fleet_analytics.operators.views import query_view
 from fleet_analytics.plans.reports import REPORT_DAY
 from fleet_analytics.plans.sql_text import AS_OF, CURRENT_RENTALS, ONE_ROW_PER_CUSTOMER, ci, iso_date
 from fleet_analytics.sources.database import open_database
@@ -137,3 +139,13 @@ EMPLOYEES_BY_SURNAME_SQL = f"""
 SELECT employee_id, employee_name, employee_surname FROM employee
 ORDER BY {ci('employee_surname')} ASC NULLS FIRST, employee_id
 """
+
+
+def available_red_sedans(spark: SparkSession, folder: str) -> DataFrame:
+    """Available sedans that are red, read through the published view."""
+    return query_view(open_database(spark, folder), "available_sedans", same_text("vehicle_colour", "Red"))
+
+
+_RED = ci("'Red'")
+
+AVAILABLE_RED_SEDANS_SQL = f"SELECT * FROM ({AVAILABLE_SEDANS_SQL}) WHERE {ci('vehicle_colour')} = {_RED}"
