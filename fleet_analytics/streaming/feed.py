@@ -15,14 +15,10 @@ arrival order, re-sends or lateness of the feed rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleet_analytics import schema as S
 from fleet_analytics.functions.dates import as_of_date, iso_date
@@ -90,87 +86,70 @@ def read_current_rentals(spark: SparkSession, table: str) -> DataFrame:
 
 # Daily revenue ------------------------------------------------------------
 
-REVENUE_STATE = T.StructType(
-    [
-        T.StructField("recorded_us", T.LongType()),
-        T.StructField("rental_day", T.IntegerType()),
-        T.StructField("rental_cost", T.DecimalType(12, 2)),
-    ]
-)
 
-REVENUE_DELTA = T.StructType(
-    [
-        T.StructField("rental_day", T.IntegerType()),
-        T.StructField("rentals", T.LongType()),
-        T.StructField("cost", T.DecimalType(12, 2)),
-        T.StructField("costed", T.LongType()),
-    ]
-)
+def revenue_versions(stream: DataFrame) -> DataFrame:
+    """Every distinct version of each touched rental, with its arrival batch.
 
-
-def _value(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
-
-
-def _move_revenue(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract a rental's old contribution and add its newest one.
-
-    The state holds the version currently counted.  A version that is not
-    newer than it (an older row arriving late, or a re-send) changes
-    nothing.
+    A streaming aggregation in update mode keyed by rental: the state keeps
+    the rental's distinct versions (a booking and a closing row, typically),
+    each tagged with the timestamp of the micro-batch it first arrived in.
+    ``current_timestamp()`` is fixed per micro-batch and recorded in the
+    offset log, so a replayed batch tags its rows identically.
     """
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["recorded_us"].idxmax()]
-            if newest is None or row["recorded_us"] > newest["recorded_us"]:
-                newest = row
-    if newest is None:
-        return
-    deltas = []
-    if state.exists:
-        recorded_us, day, cost = state.get
-        if int(newest["recorded_us"]) <= recorded_us:
-            return
-        deltas.append((_value(day), -1, None if cost is None else -cost, 0 if cost is None else -1))
-    day = _value(newest["rental_day"])
-    day = None if day is None else int(day)
-    cost = _value(newest["rental_cost"])
-    deltas.append((day, 1, cost, 0 if cost is None else 1))
-    state.update((int(newest["recorded_us"]), day, cost))
-    yield pd.DataFrame(deltas, columns=[f.name for f in REVENUE_DELTA.fields], dtype=object)
-
-
-def revenue_deltas(stream: DataFrame) -> DataFrame:
-    """Per-day changes of rental count and cost as rental versions arrive.
-
-    Keyed by rental in ``applyInPandasWithState``: the per-rental state is
-    distributed by rental id, and the function only sees the rows of one
-    rental in one micro-batch.
-    """
-    keyed = stream.select(
-        "rental_id",
+    version = F.struct(
         F.unix_micros("recorded_at").alias("recorded_us"),
         F.unix_date(iso_date("rental_start_date")).alias("rental_day"),
-        "rental_cost",
+        F.col("rental_cost").alias("rental_cost"),
+        F.col("_arrived").alias("arrived"),
     )
-    return keyed.groupBy("rental_id").applyInPandasWithState(
-        _move_revenue, REVENUE_DELTA, REVENUE_STATE, "append", GroupStateTimeout.NoTimeout
+    arrivals = stream.withColumn("_arrived", F.current_timestamp())
+    return arrivals.groupBy("rental_id").agg(F.collect_set(version).alias("versions"))
+
+
+def _newest(versions) -> Column:
+    """The newest version of an array of versions (NULL when empty)."""
+    return F.array_max(
+        F.transform(versions, lambda v: F.struct(v["recorded_us"], v["rental_day"], v["rental_cost"]))
     )
 
 
-def _sum_deltas(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("rental_day").agg(
-        F.sum("rentals").alias("rentals"), F.sum("cost").alias("cost"), F.sum("costed").alias("costed")
+def revenue_deltas(batch: DataFrame) -> DataFrame:
+    """Per-day changes of one micro-batch's touched rentals.
+
+    The versions that arrived before this batch give the version counted so
+    far; all versions give the newest.  When the newest is newer, its day
+    gains the rental and its cost, and the previously counted day loses
+    them.  An older or re-sent version changes nothing.
+    """
+    batch_ts = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    earlier = F.filter("versions", lambda v: v["arrived"] < batch_ts)
+    tagged = batch.select(_newest(F.col("versions")).alias("new"), _newest(earlier).alias("old"))
+    changed = tagged.where(F.col("old").isNull() | (F.col("new.recorded_us") > F.col("old.recorded_us")))
+
+    def delta(side: str, sign: int) -> Column:
+        cost = F.col(f"{side}.rental_cost")
+        return F.when(
+            F.col(side).isNotNull(),
+            F.struct(
+                F.col(f"{side}.rental_day").alias("rental_day"),
+                F.lit(sign).cast("long").alias("rentals"),
+                (cost * F.lit(sign)).cast("decimal(12,2)").alias("cost"),
+                F.when(cost.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("costed"),
+            ),
+        )
+
+    moves = changed.select(F.explode(F.array_compact(F.array(delta("new", 1), delta("old", -1)))).alias("d"))
+    return moves.groupBy("d.rental_day").agg(
+        F.sum("d.rentals").alias("rentals"), F.sum("d.cost").alias("cost"), F.sum("d.costed").alias("costed")
     )
 
 
 def keep_daily_revenue(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Maintain per-day revenue deltas; ``read_daily_revenue`` folds them."""
     writer = (
-        revenue_deltas(stream)
-        .writeStream.outputMode("append")
-        .foreachBatch(_batch_writer(table, _sum_deltas))
+        revenue_versions(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(table, revenue_deltas))
         .option("checkpointLocation", checkpoint)
     )
     if once:
