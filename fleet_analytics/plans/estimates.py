@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_analytics.operators import estimates as E
+from fleet_analytics.operators import scoring as S
+from fleet_analytics.plans.reports import REPORT_DAY
 from fleet_analytics.sources.database import open_database
 
 
@@ -21,3 +23,8 @@ def rental_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_renters(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the most rentals."""
     return E.heavy_renters(open_database(spark, folder))
+
+
+def predict_unreturned_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Open rentals scored by their chance of not being returned."""
+    return S.predict_unreturned_rentals(open_database(spark, folder), REPORT_DAY)
