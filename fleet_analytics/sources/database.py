@@ -119,6 +119,16 @@ class HireDatabase:
             self._cache[key] = current_rentals(self.raw("rental_transaction"))
         return self._cache[key]
 
+    def materialize_current_rentals(self) -> HireDatabase:
+        """Compute the current rentals once and keep them in the checkpoint folder.
+
+        For jobs that read the current rentals several times: the latest
+        version is picked by one shuffle of the feed, written to reliable
+        storage, and every later use reads that copy with a cut lineage.
+        """
+        self._cache["__current_rentals__"] = self.current_rentals().checkpoint()
+        return self
+
     def replace(self, **frames: DataFrame) -> HireDatabase:
         """A new database in which the given tables are replaced."""
         merged = {t: self.raw(t) for t in S.TABLES if t in self._frames or self.folder}
