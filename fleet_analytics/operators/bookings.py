@@ -11,14 +11,14 @@ batches before it.
 
 That dependency is resolved without a driver loop over batches: every
 decided batch settles the fate of the undecided batches that share a rental
-id with it, round after round, as distributed window and join steps.  Only
+id with it, round after round, as distributed aggregate and join steps.  Only
 batches that share rental ids take part, and the number of rounds is the
 length of the longest chain of such batches (usually one or two).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ from fleet_analytics import schema as S
 from fleet_analytics.functions.dates import iso_date
 from fleet_analytics.functions.money import to_decimal
 
+EARLIER_BATCH = "rental_id inserted by an earlier batch"
+
 BOOKING_COLUMNS = (
     "rental_id",
     "batch_id",
@@ -99,60 +101,71 @@ def batch_problems(
     return out.distinct()
 
 
-def resolve_batches(bookings: DataFrame, problems: DataFrame, checkpoint=None) -> DataFrame:
+def _reliable_checkpoint(df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
+
+def resolve_batches(bookings: DataFrame, problems: DataFrame, checkpoint=_reliable_checkpoint) -> DataFrame:
     """Decide every batch: ``(batch_id, accepted, reason)``.
 
-    ``checkpoint`` cuts the lineage between rounds (for example
-    ``DataFrame.checkpoint``); it should write to reliable storage.
+    Each round works per rental id with hash aggregates (the earliest
+    accepted and the earliest undecided batch holding it), which combine
+    map-side even when one rental id fills many batches.  An undecided
+    batch is rejected when an accepted batch before it holds one of its
+    rental ids, and accepted when it is the earliest undecided batch for
+    all of its rental ids and no earlier batch holding them was accepted.
+    The earliest undecided batch always gets decided, so the rounds end.
+
+    ``checkpoint`` cuts the lineage between rounds; by default the status is
+    checkpointed to the shared checkpoint folder, so the plan stays small
+    and a lost executor doesn't replay earlier rounds.
     """
     batches = bookings.select("batch_id").distinct()
     failing = problems.groupBy("batch_id").agg(F.concat_ws("; ", F.sort_array(F.collect_set("reason"))).alias("reason"))
-    status = batches.join(failing, "batch_id", "left").select(
-        "batch_id",
-        F.when(F.col("reason").isNotNull(), F.lit(False)).alias("accepted"),
-        "reason",
-    )
-    # Rental ids that appear in more than one batch link those batches.
-    shared = (
-        bookings.select("rental_id", "batch_id")
-        .distinct()
-        .withColumn("_batches", F.count(F.lit(1)).over(Window.partitionBy("rental_id")))
-        .where(F.col("_batches") > 1)
-        .drop("_batches")
-    )
+    members = bookings.select("rental_id", "batch_id").distinct()
+    # Rental ids held by more than one batch link those batches.
+    linked_ids = members.groupBy("rental_id").agg(F.count(F.lit(1)).alias("_batches")).where(F.col("_batches") > 1)
+    shared = members.join(linked_ids.select("rental_id"), "rental_id", "left_semi")
     linked = shared.select("batch_id").distinct().withColumn("_linked", F.lit(True))
-    status = status.join(linked, "batch_id", "left").select(
-        "batch_id",
-        F.when(F.col("accepted").isNull() & F.col("_linked").isNull(), F.lit(True))
-        .otherwise(F.col("accepted"))
-        .alias("accepted"),
-        "reason",
+    status = (
+        batches.join(failing, "batch_id", "left")
+        .join(linked, "batch_id", "left")
+        .select(
+            "batch_id",
+            F.when(F.col("reason").isNotNull(), F.lit(False))
+            .when(F.col("_linked").isNull(), F.lit(True))
+            .alias("accepted"),
+            "reason",
+        )
     )
-    earlier = Window.partitionBy("rental_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while True:
-        if checkpoint is not None:
-            status = checkpoint(status)
-        undecided = status.where(F.col("accepted").isNull())
-        if undecided.limit(1).count() == 0:
+        status = checkpoint(status)
+        if status.where(F.col("accepted").isNull()).limit(1).count() == 0:
             return status
-        members = shared.join(status, "batch_id")
-        seen = members.select(
-            "batch_id",
-            "rental_id",
-            F.coalesce(F.bool_or(F.col("accepted") == F.lit(True)).over(earlier), F.lit(False)).alias("_after_accepted"),
-            F.coalesce(F.bool_and(F.col("accepted").isNotNull()).over(earlier), F.lit(True)).alias("_all_before_decided"),
-            "accepted",
-        ).where(F.col("accepted").isNull())
-        verdict = seen.groupBy("batch_id").agg(
-            F.bool_or("_after_accepted").alias("_blocked"), F.bool_and("_all_before_decided").alias("_free")
+        held = shared.join(status, "batch_id")
+        per_rental = held.groupBy("rental_id").agg(
+            F.min(F.when(F.col("accepted"), F.col("batch_id"))).alias("_first_accepted"),
+            F.min(F.when(F.col("accepted").isNull(), F.col("batch_id"))).alias("_first_undecided"),
+        )
+        verdict = (
+            held.where(F.col("accepted").isNull())
+            .join(per_rental, "rental_id")
+            .groupBy("batch_id")
+            .agg(
+                F.bool_or(F.col("_first_accepted") < F.col("batch_id")).alias("_blocked"),
+                F.bool_and(
+                    (F.col("_first_undecided") == F.col("batch_id"))
+                    & (F.col("_first_accepted").isNull() | (F.col("_first_accepted") > F.col("batch_id")))
+                ).alias("_free"),
+            )
         )
         status = status.join(verdict, "batch_id", "left").select(
             "batch_id",
             F.when(F.col("accepted").isNotNull(), F.col("accepted"))
-            .when(F.col("_blocked"), F.lit(False))
-            .when(F.col("_free"), F.lit(True))
+            .when(F.coalesce("_blocked", F.lit(False)), F.lit(False))
+            .when(F.coalesce("_free", F.lit(False)), F.lit(True))
             .alias("accepted"),
-            F.when(F.col("accepted").isNull() & F.col("_blocked"), F.lit("rental_id inserted by an earlier batch"))
+            F.when(F.col("accepted").isNull() & F.coalesce("_blocked", F.lit(False)), F.lit(EARLIER_BATCH))
             .otherwise(F.col("reason"))
             .alias("reason"),
         )

@@ -157,7 +157,7 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
         db.raw("vehicle"),
         db.raw("employee"),
     )
-    status = B.resolve_batches(bookings, problems, checkpoint=lambda df: df.checkpoint())
+    status = B.resolve_batches(bookings, problems)
     version = store.new_version()
     store.write(version, "booking_status", status)
     status = store.spark.read.parquet(store.table_path(version, "booking_status"))

@@ -93,6 +93,9 @@ def revenue_versions(stream: DataFrame) -> DataFrame:
     A streaming aggregation in update mode keyed by rental: the state keeps
     the rental's distinct versions (a booking and a closing row, typically),
     each tagged with the timestamp of the micro-batch it first arrived in.
+    Re-sent copies are dropped by a streaming deduplication on
+    ``(rental_id, recorded_at)`` first, so a version re-sent in many batches
+    still occupies one entry.
     ``current_timestamp()`` is fixed per micro-batch and recorded in the
     offset log, so a replayed batch tags its rows identically.
     """
@@ -102,7 +105,7 @@ def revenue_versions(stream: DataFrame) -> DataFrame:
         F.col("rental_cost").alias("rental_cost"),
         F.col("_arrived").alias("arrived"),
     )
-    arrivals = stream.withColumn("_arrived", F.current_timestamp())
+    arrivals = stream.dropDuplicates(["rental_id", "recorded_at"]).withColumn("_arrived", F.current_timestamp())
     return arrivals.groupBy("rental_id").agg(F.collect_set(version).alias("versions"))
 
 
