@@ -325,3 +325,39 @@ def expired_cards(db: HireDatabase, as_of: str | None = None) -> DataFrame:
     return db.raw("banking_information").join(expired, "card_number").select(
         "customer_id", "card_number", "expiration_date"
     )
+
+
+def monthly_revenue(db: HireDatabase) -> DataFrame:
+    """Current rentals and recorded cost per calendar month of the start date.
+
+    Start text that isn't a valid date forms the NULL month.
+    """
+    month = F.trunc(iso_date("rental_start_date"), "month")
+    return (
+        db.current_rentals()
+        .groupBy(month.alias("rental_month"))
+        .agg(F.count("rental_id").alias("rental_count"), F.sum("rental_cost").cast(REVENUE).alias("total_revenue"))
+    )
+
+
+def branch_revenue(db: HireDatabase) -> DataFrame:
+    """Current rentals and recorded cost per branch of the handling agent.
+
+    Rentals are first summed per agent (a map-side combined aggregate), then
+    the per-agent totals are joined to the staff table and summed per
+    branch.  Rentals whose agent is missing, unknown or without a branch
+    form the NULL branch.
+    """
+    per_agent = db.current_rentals().groupBy("agent_id").agg(
+        F.count("rental_id").alias("n"), F.sum("rental_cost").alias("cost")
+    )
+    staff = db.raw("employee").select(F.col("employee_id").alias("agent_id"), "branch_id")
+    per_branch = (
+        per_agent.join(staff, "agent_id", "left")
+        .groupBy("branch_id")
+        .agg(F.sum("n").alias("rental_count"), F.sum("cost").cast(REVENUE).alias("total_revenue"))
+    )
+    names = db.raw("branch").select("branch_id", "branch_name")
+    return per_branch.join(names, "branch_id", "left").select(
+        "branch_id", "branch_name", "rental_count", "total_revenue"
+    )

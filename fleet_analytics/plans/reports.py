@@ -294,3 +294,30 @@ SELECT b.customer_id, b.card_number, c.expiration_date
 FROM banking_information b JOIN c ON c.card_number = b.card_number
 WHERE c.expiration_date < {AS_OF}
 """
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals and recorded revenue per month of the start date."""
+    return R.monthly_revenue(open_database(spark, folder))
+
+
+MONTHLY_REVENUE_SQL = f"""
+WITH {CURRENT_RENTALS}
+SELECT CAST(date_trunc('month', {iso_date('rental_start_date')}) AS DATE) AS rental_month, count(*) AS rental_count,
+       CAST(sum(rental_cost) AS DECIMAL(20,2)) AS total_revenue
+FROM cur GROUP BY rental_month
+"""
+
+
+def branch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals and recorded revenue per branch of the handling agent."""
+    return R.branch_revenue(open_database(spark, folder))
+
+
+BRANCH_REVENUE_SQL = f"""
+WITH {CURRENT_RENTALS},
+per_branch AS (SELECT e.branch_id, count(*) AS rental_count, CAST(sum(r.rental_cost) AS DECIMAL(20,2)) AS total_revenue
+               FROM cur r LEFT JOIN employee e ON e.employee_id = r.agent_id GROUP BY e.branch_id)
+SELECT p.branch_id, b.branch_name, p.rental_count, p.total_revenue
+FROM per_branch p LEFT JOIN branch b ON b.branch_id = p.branch_id
+"""

@@ -217,3 +217,21 @@ def test_refresh_reports_negative_costs(spark):
     report = store.read("cost_violations").collect()
     assert [(r.key_value, r.constraint_name) for r in report] == [("504", "non_negative:rental_cost")]
     assert store.read("rental_customer").where(F.col("customer_id") == 201).first().customer_age == 44
+
+
+def test_assign_branches_from_change_table(spark):
+    db = build(spark)
+    changes = spark.createDataFrame([(101, 2), (102, 3), (103, 1), (999, 1)], "employee_id long, branch_id long")
+    assert by_key(U.assign_branches(db.raw("employee"), changes), "employee_id", "branch_id") == {101: 2, 102: 3, 103: 1}
+    clear = spark.createDataFrame([(101, None)], "employee_id long, branch_id long")
+    moved = U.assign_branches(U.assign_branches(db.raw("employee"), changes), clear)
+    assert by_key(moved, "employee_id", "branch_id") == {101: None, 102: 3, 103: 1}
+
+
+def test_per_vehicle_switch_matches_per_vehicle_rule(spark):
+    db = build(spark)
+    av, rentals = db.raw("vehicle_availability"), db.current_rentals()
+    two_steps = U.mark_unavailable(U.mark_available(av, rentals, per_vehicle=True), rentals, per_vehicle=True)
+    assert by_key(two_steps, "availability_id", "vehicle_availability") == by_key(
+        U.availability_per_vehicle(av, rentals), "availability_id", "vehicle_availability"
+    )
