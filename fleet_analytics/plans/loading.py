@@ -34,8 +34,7 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     """
     version = store.new_version()
     store.write(version, "domain_violations", check_domains(db))
-    for table in S.DATABASE_TABLES:
-        store.write(version, table, db.typed(table))
+    store.write_all(version, {table: db.typed(table) for table in S.DATABASE_TABLES})
     store.publish(version, ["domain_violations", *S.DATABASE_TABLES])
     return store.read("rental_transaction")
 
@@ -81,21 +80,24 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
     versions are checked, not only current ones.
     """
     version = store.new_version()
-    reports = []
-    for table in QUARANTINED_TABLES:
-        raw = db.raw(table)
-        flagged = raw.withColumn("_failing", _failing_values(table))
-        bad_path = store.write(version, f"quarantine_{table}", flagged.where(F.size("_failing") > 0))
-        clean = flagged.where(F.size("_failing") == 0).drop("_failing")
+    flagged = {t: db.raw(t).withColumn("_failing", _failing_values(t)) for t in QUARANTINED_TABLES}
+    bad_paths = store.write_all(
+        version, {f"quarantine_{t}": df.where(F.size("_failing") > 0) for t, df in flagged.items()}
+    )
+    clean = {}
+    for table, df in flagged.items():
+        rows = df.where(F.size("_failing") == 0).drop("_failing")
         if table == "rental_transaction":
-            typed = typed_rentals(current_rentals(clean))
+            clean[table] = typed_rentals(current_rentals(rows))
         elif table == "rental_booking":
-            typed = B.typed_bookings(clean)
+            clean[table] = B.typed_bookings(rows)
         else:
-            typed = HireDatabase(db.spark, frames={table: clean}).typed(table)
-        store.write(version, table, typed)
+            clean[table] = HireDatabase(db.spark, frames={table: rows}).typed(table)
+    store.write_all(version, clean)
+    reports = []
+    for table in QUARANTINED_TABLES:
         key = S.TABLES[table][0].name
-        bad = db.spark.read.parquet(bad_path)
+        bad = db.spark.read.parquet(bad_paths[f"quarantine_{table}"])
         reports.append(
             bad.select(
                 F.lit(table).alias("table_name"),

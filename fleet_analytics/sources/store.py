@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +50,10 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+# Concurrent table writes per job.
+WRITE_THREADS = 4
+
+
 class TableStore:
     """A folder of versioned table sets with an atomic publish step.
 
@@ -73,6 +77,21 @@ class TableStore:
         write_parquet(df, path, partition_by)
         return path
 
+    def write_all(
+        self, version: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None
+    ) -> dict[str, str]:
+        """Write several independent tables to ``version`` at once.
+
+        Each write is its own Spark job, submitted from its own thread, so
+        the scheduler overlaps small tables instead of running them one after
+        another.  Any failure is raised after all writes have finished, and
+        the version stays unpublished.
+        """
+        parts = partition_by or {}
+        with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, max(len(tables), 1))) as pool:
+            futures = {name: pool.submit(self.write, version, name, df, parts.get(name)) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
     def publish(self, version: str, tables: list[str]) -> None:
         """Mark a fully written version as the current one."""
         marker = self.spark.createDataFrame([(version, ",".join(tables))], "version string, tables string")
@@ -102,11 +121,6 @@ class TableStore:
     def save(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> str:
         """Write every table to a new version, then publish it as a whole."""
         version = self.new_version()
-        for name, df in tables.items():
-            self.write(version, name, df, (partition_by or {}).get(name))
+        self.write_all(version, tables, partition_by)
         self.publish(version, list(tables))
         return version
-
-
-def with_marker(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
