@@ -72,13 +72,27 @@ class HireDatabase:
     A database is either a folder holding one Parquet dataset per table
     (``<folder>/<table>.parquet``) or a mapping of DataFrames, as tests and
     multi-step jobs supply.  Nothing is read until a query runs.
+
+    ``current_rentals`` may name a stored current-rental table (one row per
+    rental, raw columns), such as the one the feed merge or the feed stream
+    keeps; reports then read it instead of picking the newest versions from
+    the whole feed on every query.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        current_rentals: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames = dict(frames or {})
         self._cache: dict[str, DataFrame] = {}
+        if current_rentals is not None:
+            schema = S.raw_schema("rental_transaction")
+            self._cache["__current_rentals__"] = spark.read.schema(schema).parquet(current_rentals)
 
     def path(self, table: str) -> str:
         if self.folder is None:
@@ -136,6 +150,10 @@ class HireDatabase:
         return HireDatabase(self.spark, None, merged)
 
 
-def open_database(spark: SparkSession, folder: str) -> HireDatabase:
-    """Open the hire database stored in ``folder``."""
-    return HireDatabase(spark, folder)
+def open_database(spark: SparkSession, folder: str, current_rentals: str | None = None) -> HireDatabase:
+    """Open the hire database stored in ``folder``.
+
+    ``current_rentals`` optionally names a stored current-rental table to
+    read instead of deriving it from the feed.
+    """
+    return HireDatabase(spark, folder, current_rentals=current_rentals)

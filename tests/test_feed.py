@@ -70,3 +70,13 @@ def test_streams_survive_stop_and_restart(spark, small_dir):
     assert multiset(rows_of(S.read_overdue_alerts(spark, f"{work}/alerts"))) == multiset(rows_of(expected_alerts))
     batches = [d for d in os.listdir(f"{work}/revenue".replace("file:", "")) if d.startswith("batch_id=")]
     assert len(batches) == 4
+
+
+def test_reports_read_a_stored_current_table(spark, small_dir):
+    store = TableStore(spark, new_job_folder(spark, "test_stored_current"))
+    merge_rental_feed(store, open_database(spark, small_dir).raw("rental_transaction"))
+    stored = open_database(spark, small_dir, current_rentals=store.current_path("rental_current"))
+    derived = open_database(spark, small_dir)
+    for report in (R.popular_vehicles, R.revenue_summary, R.revenue_per_customer):
+        assert multiset(rows_of(report(stored))) == multiset(rows_of(report(derived)))
+    assert "Window" not in stored.current_rentals()._jdf.queryExecution().executedPlan().toString()
