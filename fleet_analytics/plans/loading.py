@@ -163,7 +163,8 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     version = store.new_version()
     store.write(version, "booking_status", status)
     status = store.spark.read.parquet(store.table_path(version, "booking_status"))
-    accepted = B.typed_bookings(bookings).join(status.where(F.col("accepted")).select("batch_id"), "batch_id", "left_semi")
+    accepted_batches = status.where(F.col("accepted")).select("batch_id")
+    accepted = B.typed_bookings(bookings).join(accepted_batches, "batch_id", "left_semi").select(*B.BOOKING_COLUMNS)
     store.write(version, "booking_appended", accepted)
     store.write(version, "booking_rejections", status.where(~F.col("accepted")).select("batch_id", "reason"))
     store.publish(version, ["booking_status", "booking_appended", "booking_rejections"])
