@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_analytics.operators import reports as R
-from fleet_analytics.plans import estimates, quality, reports, rules, search
+from fleet_analytics.plans import estimates, fleet, quality, reports, rules, search
 from fleet_analytics.plans.loading import lay_out_by_start_day
 from fleet_analytics.sources.database import open_database
 from fleet_analytics.sources.store import TableStore, new_job_folder
 
-READ_ONLY = (reports, search, quality, estimates)
+READ_ONLY = (reports, search, quality, estimates, fleet)
 WRITE_JOBS = ("refresh_derived", "derived_summary", "apply_staff_transfers", "refresh_derived_literal", "refresh_derived_intended")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
