@@ -14,11 +14,11 @@ from fleet_analytics.operators.versions import current_rentals
 from fleet_analytics.plans.sql_text import CURRENT_RENTALS, iso_date as iso_date_sql
 from fleet_analytics.plans.audit import sql_domain_failure
 from fleet_analytics.sources.database import (
-    TYPED_RENTAL_COLUMNS,
+    STORED_RENTAL_COLUMNS,
     HireDatabase,
     open_database,
-    typed_rentals,
-    with_rental_duration,
+    read_typed_rentals,
+    stored_rentals,
 )
 from fleet_analytics.sources.store import TableStore, new_job_folder
 
@@ -29,14 +29,15 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     Every raw table is read with its declared schema.  The domain check runs
     on the raw values first and is written with the load; then each table is
     cast to its targets and written to a new version, which is published
-    only after every write has succeeded.  No business rule is applied.
-    Returns the typed rental table read back.
+    only after every write has succeeded.  No business rule is applied.  The
+    rental duration is a generated column: it is not stored, and is added
+    when the table is read.  Returns the typed rental table read back.
     """
     version = store.new_version()
     store.write(version, "domain_violations", check_domains(db))
-    store.write_all(version, {table: db.typed(table) for table in S.DATABASE_TABLES})
+    store.write_all(version, {table: db.stored(table) for table in S.DATABASE_TABLES})
     store.publish(version, ["domain_violations", *S.DATABASE_TABLES])
-    return store.read("rental_transaction")
+    return read_typed_rentals(store.read("rental_transaction"))
 
 
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
     for table, df in flagged.items():
         rows = df.where(F.size("_failing") == 0).drop("_failing")
         if table == "rental_transaction":
-            clean[table] = typed_rentals(current_rentals(rows))
+            clean[table] = stored_rentals(current_rentals(rows))
         elif table == "rental_booking":
             clean[table] = B.typed_bookings(rows)
         else:
@@ -171,7 +172,7 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     appended = store.read("booking_appended")
     target = store.current_path(rentals_table)
     if target is not None:
-        rows = with_rental_duration(appended).select(*TYPED_RENTAL_COLUMNS)
+        rows = appended.select(*STORED_RENTAL_COLUMNS)
         rows.write.mode("append").parquet(target)
     return appended
 
@@ -180,7 +181,7 @@ def append_booking_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load the typed rental table, then append the accepted booking batches."""
     db = open_database(spark, folder)
     store = TableStore(spark, new_job_folder(spark, "append_booking_batches"))
-    store.save({"rental_transaction": db.typed("rental_transaction")})
+    store.save({"rental_transaction": db.stored("rental_transaction")})
     return append_bookings(db, store)
 
 

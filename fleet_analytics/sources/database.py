@@ -60,10 +60,24 @@ TYPED_RENTAL_COLUMNS = (
 )
 
 
+# The stored rental table: the typed columns without the generated duration,
+# which is computed whenever the table is read.
+STORED_RENTAL_COLUMNS = tuple(c for c in TYPED_RENTAL_COLUMNS if c != "rental_duration_in_days")
+
+
+def stored_rentals(current: DataFrame) -> DataFrame:
+    """Current rental rows (raw columns) cast for storage, without the duration."""
+    return current.select(*typed_columns(current, "rental_transaction")).select(*STORED_RENTAL_COLUMNS)
+
+
+def read_typed_rentals(stored: DataFrame) -> DataFrame:
+    """A stored rental table with its generated duration column added on read."""
+    return with_rental_duration(stored).select(*TYPED_RENTAL_COLUMNS)
+
+
 def typed_rentals(current: DataFrame) -> DataFrame:
     """The typed rental table from current rental rows (raw columns)."""
-    typed = current.select(*typed_columns(current, "rental_transaction"))
-    return with_rental_duration(typed).select(*TYPED_RENTAL_COLUMNS)
+    return read_typed_rentals(stored_rentals(current))
 
 
 class HireDatabase:
@@ -126,6 +140,13 @@ class HireDatabase:
         df = self.raw(table)
         return df.select(*typed_columns(df, table))
 
+    def stored(self, table: str) -> DataFrame:
+        """The table as it is written: typed, and for rentals without the
+        generated duration, which is added again on read."""
+        if table == "rental_transaction":
+            return stored_rentals(self.current_rentals())
+        return self.typed(table)
+
     def current_rentals(self) -> DataFrame:
         """Current rentals: the newest version of each rental, raw columns."""
         key = "__current_rentals__"

@@ -83,3 +83,13 @@ def test_store_publishes_versions_atomically(spark):
     store.write(version, "vehicle", spark.createDataFrame([(3,)], "vehicle_id long"))
     assert [r.vehicle_id for r in store.read("vehicle").collect()] == [2]
     assert os.path.basename(store.current_path("vehicle")) == "vehicle"
+
+
+def test_load_stores_no_generated_column(spark, small_dir):
+    from fleet_analytics.plans.loading import load_database
+    from fleet_analytics.sources.database import open_database
+
+    store = TableStore(spark, new_job_folder(spark, "test_load"))
+    typed = load_database(open_database(spark, small_dir), store)
+    assert "rental_duration_in_days" in typed.columns
+    assert "rental_duration_in_days" not in spark.read.parquet(store.current_path("rental_transaction")).columns
