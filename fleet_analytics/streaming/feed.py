@@ -234,3 +234,15 @@ def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
     events = spark.read.parquet(table)
     latest = latest_rows(events, "rental_id", "recorded_at")
     return latest.where(F.col("alert")).select(*ALERT_COLUMNS)
+
+
+def compact_current_rentals(spark: SparkSession, table: str, store) -> str:
+    """Fold a stream's batch folders into one stored current-rental table.
+
+    The stream keeps appending a folder per micro-batch; compaction writes
+    the newest version of every rental once, as a published version of
+    ``store`` (a ``TableStore``), and returns its path.  Reports can read it
+    directly with ``open_database(..., current_rentals=path)``.
+    """
+    store.save({"rental_current": read_current_rentals(spark, table)})
+    return store.current_path("rental_current")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -80,3 +82,60 @@ def test_reports_read_a_stored_current_table(spark, small_dir):
     for report in (R.popular_vehicles, R.revenue_summary, R.revenue_per_customer):
         assert multiset(rows_of(report(stored))) == multiset(rows_of(report(derived)))
     assert "Window" not in stored.current_rentals()._jdf.queryExecution().executedPlan().toString()
+
+
+FEED_ARROW_SCHEMA = pa.schema(
+    [
+        ("rental_id", pa.int64()),
+        ("customer_id", pa.int64()),
+        ("vehicle_id", pa.int64()),
+        ("agent_id", pa.int64()),
+        ("rental_start_date", pa.string()),
+        ("rental_end_date", pa.string()),
+        ("rental_cost", pa.decimal128(12, 2)),
+        ("late_fee_rate", pa.decimal128(12, 2)),
+        ("rental_status", pa.string()),
+        ("recorded_at", pa.timestamp("us", tz="UTC")),
+    ]
+)
+
+
+def _write_feed_file(spark, path, rows):
+    records = [dict(zip(FEED_ARROW_SCHEMA.names, r)) for r in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema=FEED_ARROW_SCHEMA), path)
+
+
+def test_later_version_withdraws_alert_and_moves_revenue(spark):
+    from tests.seed import T0, D, build
+
+    db = build(spark)
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    work = new_job_folder(spark, "test_withdraw")
+    first = [
+        (7, 201, 301, 101, "2024-05-01", "2024-05-10", D("10.00"), None, "Rented", T0),
+        (8, 202, 302, 102, "2024-05-02", "2024-05-03", D("5.00"), None, "Rented", T0),
+    ]
+    later = T0 + dt.timedelta(days=20)
+    second = [
+        (7, 201, 301, 101, "2024-05-04", "2024-05-10", D("30.00"), None, "Returned", later),
+        (8, 202, 302, 102, "2024-05-02", "2024-05-03", D("5.00"), None, "Rented", T0),
+    ]
+
+    def run():
+        S.keep_overdue_alerts(S.feed_stream(spark, landing), db, f"{work}/alerts", f"{work}/ck-a", AS_OF).awaitTermination()
+        S.keep_daily_revenue(S.feed_stream(spark, landing), f"{work}/rev", f"{work}/ck-r").awaitTermination()
+
+    _write_feed_file(spark, f"{landing}/a.parquet", first)
+    run()
+    assert sorted(r.rental_id for r in S.read_overdue_alerts(spark, f"{work}/alerts").collect()) == [7, 8]
+    _write_feed_file(spark, f"{landing}/b.parquet", second)
+    run()
+    assert [r.rental_id for r in S.read_overdue_alerts(spark, f"{work}/alerts").collect()] == [8]
+    revenue = {r.rental_date.isoformat(): r.total_revenue for r in S.read_daily_revenue(spark, f"{work}/rev").collect()}
+    assert revenue == {"2024-05-02": D("5.00"), "2024-05-04": D("30.00")}
+
+    store = TableStore(spark, new_job_folder(spark, "test_compact"))
+    S.keep_current_rentals(S.feed_stream(spark, landing), f"{work}/cur", f"{work}/ck-c").awaitTermination()
+    path = S.compact_current_rentals(spark, f"{work}/cur", store)
+    compacted = {r.rental_id: r.rental_status for r in spark.read.parquet(path).collect()}
+    assert compacted == {7: "Returned", 8: "Rented"}
