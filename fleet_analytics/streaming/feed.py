@@ -38,7 +38,11 @@ def one_file_glob(path: str) -> str:
     return f"{folder}/[{name[0]}]{name[1:]}"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a large backlog is drained in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The rental feed as a stream, read with its declared schema."""
     reader = spark.readStream.schema(S.raw_schema("rental_transaction"))
     if max_files_per_trigger:
