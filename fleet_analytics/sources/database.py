@@ -165,10 +165,9 @@ class HireDatabase:
         return self
 
     def replace(self, **frames: DataFrame) -> HireDatabase:
-        """A new database in which the given tables are replaced."""
-        merged = {t: self.raw(t) for t in S.TABLES if t in self._frames or self.folder}
-        merged.update(frames)
-        return HireDatabase(self.spark, None, merged)
+        """A new database in which the given tables are replaced; the others
+        are still read from this database's folder or frames."""
+        return HireDatabase(self.spark, self.folder, {**self._frames, **frames})
 
 
 def open_database(spark: SparkSession, folder: str, current_rentals: str | None = None) -> HireDatabase:
