@@ -185,11 +185,18 @@ ALERT_COLUMNS = ("rental_id", "rental_end_date", "vehicle_type", "vehicle_colour
 
 
 def alert_states(db: HireDatabase, as_of: str | None = None):
-    """The per-batch step that decides each touched rental's alert state."""
+    """The per-batch step that decides each touched rental's alert state.
+
+    The customer lookup (one name per customer id) is computed once, before
+    the stream starts, and checkpointed to the shared folder.  In each
+    micro-batch the car and customer tables are first cut down to the keys
+    the batch names, with semi joins whose small batch side can be
+    broadcast, so a batch never shuffles the whole static tables.
+    """
+    cars = db.raw("vehicle").select("vehicle_id", "vehicle_type", "vehicle_colour", F.lit(True).alias("_car"))
+    customers = one_row_per_customer(db).withColumn("_customer", F.lit(True)).checkpoint()
 
     def decide(batch: DataFrame) -> DataFrame:
-        cars = db.raw("vehicle").select("vehicle_id", "vehicle_type", "vehicle_colour", F.lit(True).alias("_car"))
-        customers = one_row_per_customer(db).withColumn("_customer", F.lit(True))
         rows = batch.select(
             "rental_id",
             "recorded_at",
@@ -198,7 +205,9 @@ def alert_states(db: HireDatabase, as_of: str | None = None):
             "rental_status",
             iso_date("rental_end_date").alias("rental_end_date"),
         )
-        joined = rows.join(cars, "vehicle_id", "left").join(customers, "customer_id", "left")
+        named_cars = cars.join(rows.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+        named_customers = customers.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+        joined = rows.join(named_cars, "vehicle_id", "left").join(named_customers, "customer_id", "left")
         overdue = (
             (F.col("rental_end_date") < as_of_date(as_of))
             & ~F.coalesce(same_text("rental_status", "Returned"), F.lit(False))
