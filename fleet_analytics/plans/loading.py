@@ -40,6 +40,12 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     return read_typed_rentals(store.read("rental_transaction"))
 
 
+def open_loaded(store: TableStore) -> HireDatabase:
+    """The database a published load holds, ready for every report."""
+    tables = {t: store.read(t) for t in S.DATABASE_TABLES}
+    return HireDatabase.from_typed_tables(store.spark, tables)
+
+
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ten typed tables into a new folder; return the rental table."""
     store = TableStore(spark, new_job_folder(spark, "load_typed_tables"))

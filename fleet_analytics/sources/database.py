@@ -108,6 +108,20 @@ class HireDatabase:
             schema = S.raw_schema("rental_transaction")
             self._cache["__current_rentals__"] = spark.read.schema(schema).parquet(current_rentals)
 
+    @classmethod
+    def from_typed_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> HireDatabase:
+        """A database over loaded (typed) tables, such as a published load.
+
+        Typed dates and narrowed money read back as the raw forms every
+        operator accepts (ISO text, ``decimal(12,2)``), and the stored rental
+        table already holds one current row per rental, so it serves as the
+        current rentals directly, without the newest-version shuffle.
+        """
+        db = cls(spark, frames=tables)
+        rentals = db.raw("rental_transaction")
+        db._cache["__current_rentals__"] = rentals
+        return db
+
     def path(self, table: str) -> str:
         if self.folder is None:
             raise ValueError("database has no folder")

@@ -93,3 +93,19 @@ def test_load_stores_no_generated_column(spark, small_dir):
     typed = load_database(open_database(spark, small_dir), store)
     assert "rental_duration_in_days" in typed.columns
     assert "rental_duration_in_days" not in spark.read.parquet(store.current_path("rental_transaction")).columns
+
+
+def test_reports_run_on_loaded_tables(spark, small_dir):
+    from fleet_analytics.operators import reports as R
+    from fleet_analytics.operators import search as Q
+    from fleet_analytics.plans.loading import load_database, open_loaded
+    from fleet_analytics.sources.database import open_database
+    from tests.helpers import multiset, rows_of
+
+    raw = open_database(spark, small_dir)
+    store = TableStore(spark, new_job_folder(spark, "test_loaded"))
+    load_database(raw, store)
+    loaded = open_loaded(store)
+    for report in (R.popular_vehicles, R.revenue_summary, R.fleet_status_report, Q.customer_rentals, Q.available_sedans):
+        assert multiset(rows_of(report(loaded))) == multiset(rows_of(report(raw))), report.__name__
+    assert "Window" not in loaded.current_rentals()._jdf.queryExecution().executedPlan().toString()
