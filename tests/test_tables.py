@@ -109,3 +109,27 @@ def test_reports_run_on_loaded_tables(spark, small_dir):
     for report in (R.popular_vehicles, R.revenue_summary, R.fleet_status_report, Q.customer_rentals, Q.available_sedans):
         assert multiset(rows_of(report(loaded))) == multiset(rows_of(report(raw))), report.__name__
     assert "Window" not in loaded.current_rentals()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_sets_bad_rows_aside_and_loads_the_rest(spark):
+    from decimal import Decimal
+
+    from fleet_analytics.plans.loading import quarantine_database
+    from tests.seed import T0
+
+    addresses = SEED["address"] + [(4, "1 Long Road", "Durban", "KwaZulu-Natal", "20000")]
+    rentals = SEED["rental_transaction"] + [
+        (504, 201, 301, 101, "2024-02-30", None, Decimal("1.00"), Decimal("1000.00"), "Rented", T0)
+    ]
+    db = build(spark, address=addresses, rental_transaction=rentals)
+    store = TableStore(spark, new_job_folder(spark, "test_quarantine"))
+    report = {tuple(r) for r in quarantine_database(db, store).collect()}
+    assert report == {
+        ("address", "4", "postal_code", "20000"),
+        ("rental_transaction", "504", "rental_start_date", "2024-02-30"),
+        ("rental_transaction", "504", "late_fee_rate", "1000.00"),
+    }
+    assert sorted(r.address_id for r in store.read("address").collect()) == [1, 2, 3]
+    assert [r.address_id for r in store.read("quarantine_address").collect()] == [4]
+    assert sorted(r.rental_id for r in store.read("rental_transaction").collect()) == [501, 502, 503]
+    assert store.read("quarantine_vehicle").count() == 0
