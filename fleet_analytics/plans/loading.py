@@ -20,6 +20,7 @@ from fleet_analytics.sources.database import (
     read_typed_rentals,
     stored_rentals,
 )
+from fleet_analytics.sources.current_table import RENTAL_BLOCK_SIZE, merge_into_current_table
 from fleet_analytics.sources.store import TableStore, new_job_folder
 
 
@@ -191,25 +192,24 @@ def append_booking_batches(spark: SparkSession, folder: str) -> DataFrame:
     return append_bookings(db, store)
 
 
-def merge_rental_feed(store: TableStore, feed: DataFrame, table: str = "rental_current") -> DataFrame:
-    """Merge a rental change feed into the stored current-rental table.
+def merge_rental_feed(spark: SparkSession, table: str, feed: DataFrame, block_size: int = RENTAL_BLOCK_SIZE) -> DataFrame:
+    """Merge a rental change feed into the stored current-rental table at ``table``.
 
     New rental ids are inserted and older versions replaced by newer ones;
     an older version arriving later never wins, because the newest
     ``recorded_at`` decides.  Merging is associative, commutative and
     idempotent, so the final table doesn't depend on how the feed is split
-    into runs, in which order they run, or whether a run is repeated.
+    into runs, in which order they run, or whether a run is repeated.  Only
+    the id blocks the feed touches are read and rewritten.
     """
-    stored = store.read(table, S.raw_schema("rental_transaction"))
-    merged = feed if stored is None else stored.unionByName(feed)
-    store.save({table: current_rentals(merged)})
-    return store.read(table)
+    staging = new_job_folder(spark, "rental_merge_staging")
+    return merge_into_current_table(spark, table, feed, staging, block_size)
 
 
 def upsert_current_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole rental feed into a stored current-rental table."""
-    store = TableStore(spark, new_job_folder(spark, "upsert_current_rentals"))
-    return merge_rental_feed(store, open_database(spark, folder).raw("rental_transaction"))
+    table = new_job_folder(spark, "upsert_current_rentals") + "/rental_current"
+    return merge_rental_feed(spark, table, open_database(spark, folder).raw("rental_transaction"))
 
 
 UPSERT_CURRENT_RENTALS_SQL = f"WITH {CURRENT_RENTALS} SELECT * FROM cur"

@@ -106,7 +106,8 @@ class HireDatabase:
         self._cache: dict[str, DataFrame] = {}
         if current_rentals is not None:
             schema = S.raw_schema("rental_transaction")
-            self._cache["__current_rentals__"] = spark.read.schema(schema).parquet(current_rentals)
+            stored = spark.read.schema(schema).parquet(current_rentals)
+            self._cache["__current_rentals__"] = stored.select(*schema.fieldNames())
 
     @classmethod
     def from_typed_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> HireDatabase:

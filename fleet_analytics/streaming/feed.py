@@ -25,6 +25,7 @@ from fleet_analytics.functions.dates import as_of_date, iso_date
 from fleet_analytics.functions.text import same_text
 from fleet_analytics.operators.search import one_row_per_customer
 from fleet_analytics.operators.versions import latest_rows
+from fleet_analytics.sources.current_table import merge_into_current_table
 from fleet_analytics.sources.database import HireDatabase
 
 
@@ -249,13 +250,12 @@ def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
     return latest.where(F.col("alert")).select(*ALERT_COLUMNS)
 
 
-def compact_current_rentals(spark: SparkSession, table: str, store) -> str:
-    """Fold a stream's batch folders into one stored current-rental table.
+def compact_current_rentals(spark: SparkSession, stream_table: str, table: str, staging: str) -> DataFrame:
+    """Fold a stream's batch folders into the stored current-rental table.
 
-    The stream keeps appending a folder per micro-batch; compaction writes
-    the newest version of every rental once, as a published version of
-    ``store`` (a ``TableStore``), and returns its path.  Reports can read it
-    directly with ``open_database(..., current_rentals=path)``.
+    The stream appends a folder per micro-batch; compaction merges their
+    newest versions into the block-partitioned current table at ``table``
+    (``staging`` is a new shared folder).  Reports can then read it with
+    ``open_database(..., current_rentals=table)``.
     """
-    store.save({"rental_current": read_current_rentals(spark, table)})
-    return store.current_path("rental_current")
+    return merge_into_current_table(spark, table, read_current_rentals(spark, stream_table), staging)

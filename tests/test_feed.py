@@ -15,7 +15,7 @@ from fleet_analytics.operators import reports as R
 from fleet_analytics.operators import search as Q
 from fleet_analytics.plans.loading import merge_rental_feed
 from fleet_analytics.sources.database import open_database
-from fleet_analytics.sources.store import TableStore, new_job_folder
+from fleet_analytics.sources.store import new_job_folder
 from fleet_analytics.streaming import feed as S
 from tests.helpers import multiset, rows_of
 
@@ -28,13 +28,39 @@ def test_merge_runs_in_any_split_and_order(spark, small_dir):
     runs = [feed.where(F.col("_run") == i).drop("_run") for i in range(3)]
     expected = multiset(rows_of(db.current_rentals()))
     for order in ([0, 1, 2], [2, 0, 1]):
-        store = TableStore(spark, new_job_folder(spark, "test_merge"))
+        table = new_job_folder(spark, "test_merge") + "/rental_current"
         for i in order:
-            merged = merge_rental_feed(store, runs[i])
-        merged = merge_rental_feed(store, runs[order[0]])
+            merged = merge_rental_feed(spark, table, runs[i], block_size=100)
+        merged = merge_rental_feed(spark, table, runs[order[0]], block_size=100)
         assert multiset(rows_of(merged)) == expected
 
 
+def _block_files(table):
+    out = {}
+    for block in os.listdir(table):
+        if block.startswith("rental_block="):
+            out[block] = sorted(f for f in os.listdir(os.path.join(table, block)) if f.endswith(".parquet"))
+    return out
+
+
+def test_merge_rewrites_only_touched_blocks(spark, small_dir):
+    db = open_database(spark, small_dir)
+    feed = db.raw("rental_transaction")
+    table = new_job_folder(spark, "test_blocks") + "/rental_current"
+    merge_rental_feed(spark, table, feed, block_size=100)
+    local = table.replace("file:", "")
+    before = _block_files(local)
+    assert len(before) > 3
+    one_id = feed.agg(F.max("rental_id")).first()[0]
+    newer = feed.where(F.col("rental_id") == one_id).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
+    merged = merge_rental_feed(spark, table, newer.limit(1), block_size=100)
+    after = _block_files(local)
+    touched = f"rental_block={one_id // 100}"
+    assert {k: v for k, v in after.items() if k != touched} == {k: v for k, v in before.items() if k != touched}
+    assert after[touched] != before[touched]
+    assert merged.count() == db.current_rentals().count()
+
+
 def split_feed(small_dir, parts=4, seed=3):
     """Copy the feed into ``parts`` files of shuffled rows in a new landing folder."""
     table = pq.read_table(os.path.join(small_dir, "rental_transaction.parquet"))
@@ -75,9 +101,9 @@ def test_streams_survive_stop_and_restart(spark, small_dir):
 
 
 def test_reports_read_a_stored_current_table(spark, small_dir):
-    store = TableStore(spark, new_job_folder(spark, "test_stored_current"))
-    merge_rental_feed(store, open_database(spark, small_dir).raw("rental_transaction"))
-    stored = open_database(spark, small_dir, current_rentals=store.current_path("rental_current"))
+    table = new_job_folder(spark, "test_stored_current") + "/rental_current"
+    merge_rental_feed(spark, table, open_database(spark, small_dir).raw("rental_transaction"))
+    stored = open_database(spark, small_dir, current_rentals=table)
     derived = open_database(spark, small_dir)
     for report in (R.popular_vehicles, R.revenue_summary, R.revenue_per_customer):
         assert multiset(rows_of(report(stored))) == multiset(rows_of(report(derived)))
@@ -134,8 +160,31 @@ def test_later_version_withdraws_alert_and_moves_revenue(spark):
     revenue = {r.rental_date.isoformat(): r.total_revenue for r in S.read_daily_revenue(spark, f"{work}/rev").collect()}
     assert revenue == {"2024-05-02": D("5.00"), "2024-05-04": D("30.00")}
 
-    store = TableStore(spark, new_job_folder(spark, "test_compact"))
     S.keep_current_rentals(S.feed_stream(spark, landing), f"{work}/cur", f"{work}/ck-c").awaitTermination()
-    path = S.compact_current_rentals(spark, f"{work}/cur", store)
-    compacted = {r.rental_id: r.rental_status for r in spark.read.parquet(path).collect()}
+    table = new_job_folder(spark, "test_compact") + "/rental_current"
+    compacted = S.compact_current_rentals(spark, f"{work}/cur", table, new_job_folder(spark, "test_compact_staging"))
+    compacted = {r.rental_id: r.rental_status for r in compacted.collect()}
     assert compacted == {7: "Returned", 8: "Rented"}
+
+
+def test_merge_scans_only_touched_blocks(spark, small_dir):
+    from fleet_analytics.sources import current_table as C
+
+    feed = open_database(spark, small_dir).raw("rental_transaction")
+    table = new_job_folder(spark, "test_prune") + "/rental_current"
+    merge_rental_feed(spark, table, feed, block_size=100)
+    one = feed.orderBy("rental_id").limit(1)
+    staging = new_job_folder(spark, "test_prune_staging")
+    plans = []
+    original = C.current_rentals
+
+    def spy(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return original(rows)
+
+    C.current_rentals = spy
+    try:
+        C.merge_into_current_table(spark, table, one, staging, 100)
+    finally:
+        C.current_rentals = original
+    assert "PartitionFilters: [isnotnull(rental_block" in plans[0] and "rental_block" in plans[0].split("PartitionFilters", 1)[1][:200]
