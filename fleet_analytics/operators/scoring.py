@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,13 +122,18 @@ def rental_features(db: HireDatabase, as_of: str | None = None) -> DataFrame:
 
 
 def unreturned_model(training: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit the logistic model on labelled feature rows."""
+    """Fit the logistic model on labelled feature rows.
+
+    Logistic regression standardizes the features itself while fitting, so
+    no separate scaling pass over the data is needed.
+    """
     stages = [
         StringIndexer(inputCol="type_group", outputCol="type_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vector"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "type_vector"], outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "type_vector"], outputCol="features"),
+        LogisticRegression(
+            featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, standardization=True
+        ),
     ]
     return Pipeline(stages=stages).fit(training)
 
