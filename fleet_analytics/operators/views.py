@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
+from fleet_analytics import schema as S
 from fleet_analytics.operators import reports as R
 from fleet_analytics.operators import search as Q
 from fleet_analytics.sources.database import HireDatabase
@@ -28,6 +29,22 @@ VIEWS: dict[str, Callable[[HireDatabase], DataFrame]] = {
 }
 
 
+def register_tables(db: HireDatabase, prefix: str = "") -> list[str]:
+    """Register the ten typed tables as temporary views for Spark SQL.
+
+    ``rental_transaction`` is the typed current-rental table, with its
+    generated duration.  Text compares in binary in Spark SQL; to compare
+    ignoring case and accents, collate the column:
+    ``WHERE collate(vehicle_type, 'UNICODE_CI_AI') = 'sedan'``, or
+    ``contains(collate(employee_position, 'UNICODE_CI_AI'), 'manager')``.
+    """
+    names = []
+    for table in S.DATABASE_TABLES:
+        db.typed(table).createOrReplaceTempView(prefix + table)
+        names.append(prefix + table)
+    return names
+
+
 def register_views(db: HireDatabase, prefix: str = "") -> list[str]:
     """Register every standing report as a temporary view; return the names."""
     names = []
