@@ -2,10 +2,10 @@
 
 The feed arrives as Parquet files.  Every job reads it with the declared
 schema, keeps its progress and operator state in a checkpoint folder, and
-writes each micro-batch to its own ``batch_id=<n>`` folder, overwriting it
-when a batch is replayed after a failure.  Together this gives exactly-once
-results across stops and restarts: a batch either never committed (and is
-replayed, rewriting the same folder) or committed with its output.
+appends each micro-batch to its own ``batch_id=<n>`` folder followed by a
+commit marker.  Readers use one committed attempt per batch, so a batch
+replayed after a failure is neither lost nor counted twice, and no output
+is ever overwritten.
 
 Readers fold the batch folders into the current picture (newest version per
 rental, or summed deltas per day), so the tables stay correct whatever the
@@ -15,6 +15,7 @@ arrival order, re-sends or lateness of the feed rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,37 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _batch_writer(target: str, prepare=None):
-    """A foreachBatch sink writing each micro-batch to its own folder."""
+    """A foreachBatch sink that appends each micro-batch and then commits it.
+
+    Every attempt at a batch appends its rows under ``batch_id=<n>``, tagged
+    with a fresh attempt id, and only then writes a commit marker naming
+    that attempt.  A batch replayed after a failure is recomputed from the
+    same offsets and state, so any committed attempt holds the same rows;
+    readers keep one of them.  Nothing is overwritten or deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if prepare is None else prepare(batch)
-        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        out.withColumn("_attempt", F.lit(attempt)).write.mode("append").parquet(f"{target}/batch_id={batch_id}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{target}/_commits/{batch_id}-{attempt}")
 
     return write
 
 
+def read_committed(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a stream's output, one committed attempt per micro-batch."""
+    commits = (
+        spark.read.schema("batch_id long, attempt string")
+        .json(f"{target}/_commits/*")
+        .groupBy("batch_id")
+        .agg(F.min("attempt").alias("_attempt"))
+    )
+    rows = spark.read.parquet(target)
+    return rows.join(commits, ["batch_id", "_attempt"], "left_semi").drop("_attempt")
+
+
 def newest_versions(stream: DataFrame) -> DataFrame:
     """For every rental touched by a micro-batch, its newest version so far.
 
@@ -85,7 +108,7 @@ def keep_current_rentals(stream: DataFrame, table: str, checkpoint: str, once: b
 
 def read_current_rentals(spark: SparkSession, table: str) -> DataFrame:
     """The current-rental table: newest version per rental over all batches."""
-    rows = spark.read.parquet(table)
+    rows = read_committed(spark, table)
     return latest_rows(rows, "rental_id", "recorded_at").select(*[f.name for f in S.raw_schema("rental_transaction")])
 
 
@@ -171,7 +194,7 @@ def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
     A day whose current rentals all lack a cost has a NULL total; days left
     with no current rental disappear.
     """
-    totals = spark.read.parquet(table).groupBy("rental_day").agg(
+    totals = read_committed(spark, table).groupBy("rental_day").agg(
         F.sum("rentals").alias("rentals"), F.sum("cost").alias("cost"), F.sum("costed").alias("costed")
     )
     return totals.where(F.col("rentals") > 0).select(
@@ -245,7 +268,7 @@ def keep_overdue_alerts(
 
 def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts standing now: each rental's latest alert state, if raised."""
-    events = spark.read.parquet(table)
+    events = read_committed(spark, table)
     latest = latest_rows(events, "rental_id", "recorded_at")
     return latest.where(F.col("alert")).select(*ALERT_COLUMNS)
 

@@ -188,3 +188,14 @@ def test_merge_scans_only_touched_blocks(spark, small_dir):
     finally:
         C.current_rentals = original
     assert "PartitionFilters: [isnotnull(rental_block" in plans[0] and "rental_block" in plans[0].split("PartitionFilters", 1)[1][:200]
+
+
+def test_replayed_batch_counts_once(spark):
+    target = new_job_folder(spark, "test_replay") + "/out"
+    write = S._batch_writer(target)
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    write(batch, 0)
+    write(batch, 0)
+    write(spark.createDataFrame([(3, "c")], "k long, v string"), 1)
+    rows = sorted((r.batch_id, r.k) for r in S.read_committed(spark, target).collect())
+    assert rows == [(0, 1), (0, 2), (1, 3)]
