@@ -202,8 +202,7 @@ def merge_rental_feed(spark: SparkSession, table: str, feed: DataFrame, block_si
     into runs, in which order they run, or whether a run is repeated.  Only
     the id blocks the feed touches are read and rewritten.
     """
-    staging = new_job_folder(spark, "rental_merge_staging")
-    return merge_into_current_table(spark, table, feed, staging, block_size)
+    return merge_into_current_table(spark, table, feed, block_size)
 
 
 def upsert_current_rentals(spark: SparkSession, folder: str) -> DataFrame:

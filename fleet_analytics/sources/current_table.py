@@ -1,85 +1,109 @@
 """The stored current-rental table, kept in blocks of rental ids.
 
-The table holds the newest version of every rental, partitioned by
+The table holds the newest version of every rental, split into blocks by
 ``rental_block = floor(rental_id / block_size)``.  Rental ids are unique in
-the table, so no block can grow beyond ``block_size`` rows, and because new
+the table, so no block grows beyond ``block_size`` rows, and because new
 bookings get new ids and later versions follow soon after, a day's feed
 touches few blocks: the newest ones, plus old ones for the occasional late
-row.  A merge therefore reads and rewrites only the blocks its feed touches:
+row.
+
+The table is a ``TableStore``: every merge publishes a new version holding
+the rewritten blocks and a manifest with one row per block naming the
+version that holds its current copy.  A merge therefore reads and writes
+only the blocks its feed touches:
 
 1. the ids of the touched blocks are gathered (one number per block, at
-   most the table's block count) and the stored table is read with that
-   partition filter, so only those folders are scanned;
+   most the table's block count) and their current copies are read from the
+   folders the manifest names;
 2. their union with the feed is reduced to the newest version per rental
-   and written to a staging folder;
-3. the staged blocks replace their folders in the table with a dynamic
-   partition overwrite, leaving every other block as it is.
-
-Merging is idempotent and order-free (the newest ``recorded_at`` wins, and
-identical re-sends change nothing), so rerunning a merge that failed part
-way through step 3 completes it.
+   and written, partitioned by block, to a new version, together with the
+   updated manifest;
+3. the version is published only after both writes have succeeded.
+
+Nothing is overwritten or deleted, so a failed merge leaves the previous
+version in place, and merging is idempotent and order-free (the newest
+``recorded_at`` wins, identical re-sends change nothing).  Superseded block
+copies stay in their old versions until an operator removes them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleet_analytics import schema as S
 from fleet_analytics.operators.versions import current_rentals
+from fleet_analytics.sources.store import TableStore
 
 # Rental ids per stored block.
 RENTAL_BLOCK_SIZE = 100_000
 
 BLOCK = "rental_block"
+BLOCKS = "blocks"
+MANIFEST = "manifest"
+
 
+def _schema():
+    return S.raw_schema("rental_transaction")
 
-def _rental_columns() -> list[str]:
-    return [f.name for f in S.raw_schema("rental_transaction").fields]
 
+def _block_paths(store: TableStore, entries) -> list[str]:
+    return [f"{store.table_path(version, BLOCKS)}/{BLOCK}={block}" for block, version in entries]
 
-def _table_schema() -> T.StructType:
-    return T.StructType([*S.raw_schema("rental_transaction").fields, T.StructField(BLOCK, T.LongType())])
 
+def _read_blocks(store: TableStore, entries) -> DataFrame | None:
+    paths = _block_paths(store, entries)
+    if not paths:
+        return None
+    return store.spark.read.schema(_schema()).parquet(*paths)
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_table_schema()).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+
+def _manifest_entries(store: TableStore, blocks: list[int] | None = None) -> list[tuple[int, str]]:
+    """(block, version) pairs of the published manifest; one row per block."""
+    manifest = store.read(MANIFEST)
+    if manifest is None:
+        return []
+    if blocks is not None:
+        manifest = manifest.where(F.col(BLOCK).isin(blocks))
+    return [(r[BLOCK], r["version"]) for r in manifest.collect()]
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored current rentals, raw columns, one row per rental."""
-    return spark.read.schema(_table_schema()).parquet(table).select(*_rental_columns())
+    rows = _read_blocks(TableStore(spark, table), _manifest_entries(TableStore(spark, table)))
+    if rows is None:
+        return spark.createDataFrame([], _schema())
+    return rows
 
 
 def merge_into_current_table(
-    spark: SparkSession, table: str, feed: DataFrame, staging: str, block_size: int = RENTAL_BLOCK_SIZE
+    spark: SparkSession, table: str, feed: DataFrame, block_size: int = RENTAL_BLOCK_SIZE
 ) -> DataFrame:
-    """Merge a rental change feed into the stored current-rental table.
+    """Merge a rental change feed into the stored current-rental table at ``table``.
 
-    ``staging`` must be a new folder on shared storage.  Returns the whole
-    table read back.
+    Returns the whole table read back.
     """
-    incoming = feed.select(*_rental_columns()).withColumn(
-        BLOCK, F.floor(F.col("rental_id") / F.lit(block_size)).cast("long")
-    )
-    stored = _existing(spark, table)
-    rows = incoming
-    if stored is not None:
-        touched = [r[0] for r in incoming.select(BLOCK).distinct().collect()]
-        rows = stored.where(F.col(BLOCK).isin(touched)).unionByName(incoming)
-    current_rentals(rows).write.mode("errorifexists").partitionBy(BLOCK).parquet(staging)
-    (
-        spark.read.schema(_table_schema())
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BLOCK)
-        .parquet(table)
-    )
+    store = TableStore(spark, table)
+    incoming = feed.select(*_schema().fieldNames())
+    block_of = F.floor(F.col("rental_id") / F.lit(block_size)).cast("long")
+    touched = sorted(r[0] for r in incoming.select(block_of.alias(BLOCK)).distinct().collect())
+    previous = _manifest_entries(store)
+    stored = _read_blocks(store, [(b, v) for b, v in previous if b in set(touched)])
+    rows = incoming if stored is None else stored.unionByName(incoming)
+    version = store.new_version()
+    store.write(version, BLOCKS, current_rentals(rows).withColumn(BLOCK, block_of), partition_by=[BLOCK])
+    kept = [(b, v) for b, v in previous if b not in set(touched)]
+    manifest = spark.createDataFrame([*kept, *[(b, version) for b in touched]], f"{BLOCK} long, version string")
+    store.write(version, MANIFEST, manifest)
+    store.publish(version, [BLOCKS, MANIFEST])
     return read_current_table(spark, table)
+
+
+def block_versions(spark: SparkSession, table: str) -> dict[str, list[int]]:
+    """Which published version holds the current copy of each block."""
+    out: dict[str, list[int]] = defaultdict(list)
+    for block, version in _manifest_entries(TableStore(spark, table)):
+        out[version].append(block)
+    return dict(out)

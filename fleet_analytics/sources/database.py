@@ -87,10 +87,10 @@ class HireDatabase:
     (``<folder>/<table>.parquet``) or a mapping of DataFrames, as tests and
     multi-step jobs supply.  Nothing is read until a query runs.
 
-    ``current_rentals`` may name a stored current-rental table (one row per
-    rental, raw columns), such as the one the feed merge or the feed stream
-    keeps; reports then read it instead of picking the newest versions from
-    the whole feed on every query.
+    ``current_rentals`` may give a stored current-rental table (one row per
+    rental, raw columns) as a path or a DataFrame, such as the table the feed
+    merge keeps; reports then read it instead of picking the newest versions
+    from the whole feed on every query.
     """
 
     def __init__(
@@ -98,7 +98,7 @@ class HireDatabase:
         spark: SparkSession,
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
-        current_rentals: str | None = None,
+        current_rentals: str | DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
@@ -106,8 +106,9 @@ class HireDatabase:
         self._cache: dict[str, DataFrame] = {}
         if current_rentals is not None:
             schema = S.raw_schema("rental_transaction")
-            stored = spark.read.schema(schema).parquet(current_rentals)
-            self._cache["__current_rentals__"] = stored.select(*schema.fieldNames())
+            if isinstance(current_rentals, str):
+                current_rentals = spark.read.schema(schema).parquet(current_rentals)
+            self._cache["__current_rentals__"] = current_rentals.select(*schema.fieldNames())
 
     @classmethod
     def from_typed_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> HireDatabase:
@@ -185,10 +186,10 @@ class HireDatabase:
         return HireDatabase(self.spark, self.folder, {**self._frames, **frames})
 
 
-def open_database(spark: SparkSession, folder: str, current_rentals: str | None = None) -> HireDatabase:
+def open_database(spark: SparkSession, folder: str, current_rentals: str | DataFrame | None = None) -> HireDatabase:
     """Open the hire database stored in ``folder``.
 
-    ``current_rentals`` optionally names a stored current-rental table to
-    read instead of deriving it from the feed.
+    ``current_rentals`` optionally gives a stored current-rental table (a
+    path or a DataFrame) to read instead of deriving it from the feed.
     """
     return HireDatabase(spark, folder, current_rentals=current_rentals)

@@ -273,12 +273,12 @@ def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
     return latest.where(F.col("alert")).select(*ALERT_COLUMNS)
 
 
-def compact_current_rentals(spark: SparkSession, stream_table: str, table: str, staging: str) -> DataFrame:
-    """Fold a stream's batch folders into the stored current-rental table.
+def compact_current_rentals(spark: SparkSession, stream_table: str, table: str) -> DataFrame:
+    """Fold a stream's micro-batches into the stored current-rental table.
 
     The stream appends a folder per micro-batch; compaction merges their
-    newest versions into the block-partitioned current table at ``table``
-    (``staging`` is a new shared folder).  Reports can then read it with
-    ``open_database(..., current_rentals=table)``.
+    newest versions into the block-partitioned current table at ``table``.
+    Reports can then read it with
+    ``open_database(..., current_rentals=read_current_table(spark, table))``.
     """
-    return merge_into_current_table(spark, table, read_current_rentals(spark, stream_table), staging)
+    return merge_into_current_table(spark, table, read_current_rentals(spark, stream_table))

@@ -35,30 +35,24 @@ def test_merge_runs_in_any_split_and_order(spark, small_dir):
         assert multiset(rows_of(merged)) == expected
 
 
-def _block_files(table):
-    out = {}
-    for block in os.listdir(table):
-        if block.startswith("rental_block="):
-            out[block] = sorted(f for f in os.listdir(os.path.join(table, block)) if f.endswith(".parquet"))
-    return out
-
-
 def test_merge_rewrites_only_touched_blocks(spark, small_dir):
+    from fleet_analytics.sources.current_table import block_versions
+
     db = open_database(spark, small_dir)
     feed = db.raw("rental_transaction")
     table = new_job_folder(spark, "test_blocks") + "/rental_current"
     merge_rental_feed(spark, table, feed, block_size=100)
-    local = table.replace("file:", "")
-    before = _block_files(local)
-    assert len(before) > 3
+    before = block_versions(spark, table)
+    assert len(before) == 1 and len(next(iter(before.values()))) > 3
     one_id = feed.agg(F.max("rental_id")).first()[0]
     newer = feed.where(F.col("rental_id") == one_id).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
     merged = merge_rental_feed(spark, table, newer.limit(1), block_size=100)
-    after = _block_files(local)
-    touched = f"rental_block={one_id // 100}"
-    assert {k: v for k, v in after.items() if k != touched} == {k: v for k, v in before.items() if k != touched}
-    assert after[touched] != before[touched]
+    after = block_versions(spark, table)
+    first = next(iter(before))
+    assert sorted(after[first]) == sorted(b for b in before[first] if b != one_id // 100)
+    assert [blocks for version, blocks in after.items() if version != first] == [[one_id // 100]]
     assert merged.count() == db.current_rentals().count()
+    assert merged.where(F.col("rental_id") == one_id).first().recorded_at > feed.where(F.col("rental_id") == one_id).agg(F.max("recorded_at")).first()[0]
 
 
 def split_feed(small_dir, parts=4, seed=3):
@@ -101,9 +95,11 @@ def test_streams_survive_stop_and_restart(spark, small_dir):
 
 
 def test_reports_read_a_stored_current_table(spark, small_dir):
+    from fleet_analytics.sources.current_table import read_current_table
+
     table = new_job_folder(spark, "test_stored_current") + "/rental_current"
     merge_rental_feed(spark, table, open_database(spark, small_dir).raw("rental_transaction"))
-    stored = open_database(spark, small_dir, current_rentals=table)
+    stored = open_database(spark, small_dir, current_rentals=read_current_table(spark, table))
     derived = open_database(spark, small_dir)
     for report in (R.popular_vehicles, R.revenue_summary, R.revenue_per_customer):
         assert multiset(rows_of(report(stored))) == multiset(rows_of(report(derived)))
@@ -162,34 +158,11 @@ def test_later_version_withdraws_alert_and_moves_revenue(spark):
 
     S.keep_current_rentals(S.feed_stream(spark, landing), f"{work}/cur", f"{work}/ck-c").awaitTermination()
     table = new_job_folder(spark, "test_compact") + "/rental_current"
-    compacted = S.compact_current_rentals(spark, f"{work}/cur", table, new_job_folder(spark, "test_compact_staging"))
+    compacted = S.compact_current_rentals(spark, f"{work}/cur", table)
     compacted = {r.rental_id: r.rental_status for r in compacted.collect()}
     assert compacted == {7: "Returned", 8: "Rented"}
 
 
-def test_merge_scans_only_touched_blocks(spark, small_dir):
-    from fleet_analytics.sources import current_table as C
-
-    feed = open_database(spark, small_dir).raw("rental_transaction")
-    table = new_job_folder(spark, "test_prune") + "/rental_current"
-    merge_rental_feed(spark, table, feed, block_size=100)
-    one = feed.orderBy("rental_id").limit(1)
-    staging = new_job_folder(spark, "test_prune_staging")
-    plans = []
-    original = C.current_rentals
-
-    def spy(rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return original(rows)
-
-    C.current_rentals = spy
-    try:
-        C.merge_into_current_table(spark, table, one, staging, 100)
-    finally:
-        C.current_rentals = original
-    assert "PartitionFilters: [isnotnull(rental_block" in plans[0] and "rental_block" in plans[0].split("PartitionFilters", 1)[1][:200]
-
-
 def test_replayed_batch_counts_once(spark):
     target = new_job_folder(spark, "test_replay") + "/out"
     write = S._batch_writer(target)
