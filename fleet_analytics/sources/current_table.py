@@ -60,19 +60,18 @@ def _read_blocks(store: TableStore, entries) -> DataFrame | None:
     return store.spark.read.schema(_schema()).parquet(*paths)
 
 
-def _manifest_entries(store: TableStore, blocks: list[int] | None = None) -> list[tuple[int, str]]:
+def _manifest_entries(store: TableStore) -> list[tuple[int, str]]:
     """(block, version) pairs of the published manifest; one row per block."""
     manifest = store.read(MANIFEST)
     if manifest is None:
         return []
-    if blocks is not None:
-        manifest = manifest.where(F.col(BLOCK).isin(blocks))
     return [(r[BLOCK], r["version"]) for r in manifest.collect()]
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored current rentals, raw columns, one row per rental."""
-    rows = _read_blocks(TableStore(spark, table), _manifest_entries(TableStore(spark, table)))
+    store = TableStore(spark, table)
+    rows = _read_blocks(store, _manifest_entries(store))
     if rows is None:
         return spark.createDataFrame([], _schema())
     return rows
@@ -88,17 +87,26 @@ def merge_into_current_table(
     store = TableStore(spark, table)
     incoming = feed.select(*_schema().fieldNames())
     block_of = F.floor(F.col("rental_id") / F.lit(block_size)).cast("long")
-    touched = sorted(r[0] for r in incoming.select(block_of.alias(BLOCK)).distinct().collect())
     previous = _manifest_entries(store)
-    stored = _read_blocks(store, [(b, v) for b, v in previous if b in set(touched)])
-    rows = incoming if stored is None else stored.unionByName(incoming)
     version = store.new_version()
-    store.write(version, BLOCKS, current_rentals(rows).withColumn(BLOCK, block_of), partition_by=[BLOCK])
-    kept = [(b, v) for b, v in previous if b not in set(touched)]
-    manifest = spark.createDataFrame([*kept, *[(b, version) for b in touched]], f"{BLOCK} long, version string")
-    store.write(version, MANIFEST, manifest)
+    manifest_schema = f"{BLOCK} long, version string"
+    if previous:
+        touched = {r[0] for r in incoming.select(block_of.alias(BLOCK)).distinct().collect()}
+        stored = _read_blocks(store, [(b, v) for b, v in previous if b in touched])
+        rows = incoming if stored is None else stored.unionByName(incoming)
+        entries = [(b, v) for b, v in previous if b not in touched] + [(b, version) for b in sorted(touched)]
+        manifest = spark.createDataFrame(entries, manifest_schema)
+    else:
+        rows = incoming
+    path = store.write(version, BLOCKS, current_rentals(rows).withColumn(BLOCK, block_of), partition_by=[BLOCK])
+    if not previous:
+        # A first merge writes every block it holds; the manifest lists them.
+        written = spark.read.parquet(path).select(BLOCK).distinct()
+        manifest = written.select(BLOCK, F.lit(version).alias("version"))
+    manifest_path = store.write(version, MANIFEST, manifest)
     store.publish(version, [BLOCKS, MANIFEST])
-    return read_current_table(spark, table)
+    entries = [(r[BLOCK], r["version"]) for r in spark.read.parquet(manifest_path).collect()]
+    return _read_blocks(store, entries) or spark.createDataFrame([], _schema())
 
 
 def block_versions(spark: SparkSession, table: str) -> dict[str, list[int]]:
