@@ -38,7 +38,7 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     store.write(version, "domain_violations", check_domains(db))
     store.write_all(version, {table: db.stored(table) for table in S.DATABASE_TABLES})
     store.publish(version, ["domain_violations", *S.DATABASE_TABLES])
-    return read_typed_rentals(store.read("rental_transaction"))
+    return read_typed_rentals(store.read_version(version, "rental_transaction"))
 
 
 def open_loaded(store: TableStore) -> HireDatabase:
@@ -115,7 +115,7 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
         )
     store.write(version, "quarantine_report", union_all(reports).distinct())
     store.publish(version, ["quarantine_report", *QUARANTINED_TABLES, *[f"quarantine_{t}" for t in QUARANTINED_TABLES]])
-    return store.read("quarantine_report")
+    return store.read_version(version, "quarantine_report")
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +176,7 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     store.write(version, "booking_appended", accepted)
     store.write(version, "booking_rejections", status.where(~F.col("accepted")).select("batch_id", "reason"))
     store.publish(version, ["booking_status", "booking_appended", "booking_rejections"])
-    appended = store.read("booking_appended")
+    appended = store.read_version(version, "booking_appended")
     target = store.current_path(rentals_table)
     if target is not None:
         rows = appended.select(*STORED_RENTAL_COLUMNS)
@@ -227,8 +227,8 @@ def lay_out_by_start_day(store: TableStore, rentals: DataFrame, table: str = "re
         .repartitionByRange("rental_start_day")
         .sortWithinPartitions("rental_start_day")
     )
-    store.save({table: laid})
-    return store.read(table)
+    version = store.save({table: laid})
+    return store.read_version(version, table)
 
 
 def clustered_rental_layout(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,10 @@ class TableStore:
                 return self.table_path(version, table)
         return None
 
+    def read_version(self, version: str, table: str, schema=None) -> DataFrame:
+        """Read ``table`` from a version this job has just written and published."""
+        return read_parquet(self.spark, self.table_path(version, table), schema)
+
     def read(self, table: str, schema=None) -> DataFrame | None:
         path = self.current_path(table)
         return None if path is None else read_parquet(self.spark, path, schema)
