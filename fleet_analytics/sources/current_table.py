@@ -109,6 +109,24 @@ def merge_into_current_table(
     return _read_blocks(store, entries) or spark.createDataFrame([], _schema())
 
 
+def superseded_block_paths(spark: SparkSession, table: str) -> list[str]:
+    """Block folders that no longer hold a block's current copy.
+
+    Every version's manifest names the blocks that version wrote; those not
+    named by the newest manifest have been replaced by later merges.  Older
+    manifests are superseded too.  Nothing is removed here.
+    """
+    store = TableStore(spark, table)
+    current = set(_manifest_entries(store))
+    stale = []
+    for version, _ in store.published_versions():
+        manifest = store.read_version(version, MANIFEST).where(F.col("version") == version)
+        for row in manifest.collect():
+            if (row[BLOCK], version) not in current:
+                stale.extend(_block_paths(store, [(row[BLOCK], version)]))
+    return stale + [p for p in store.superseded_paths() if p.endswith(f"/{MANIFEST}")]
+
+
 def block_versions(spark: SparkSession, table: str) -> dict[str, list[int]]:
     """Which published version holds the current copy of each block."""
     out: dict[str, list[int]] = defaultdict(list)

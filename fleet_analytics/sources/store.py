@@ -122,6 +122,20 @@ class TableStore:
         path = self.current_path(table)
         return None if path is None else read_parquet(self.spark, path, schema)
 
+    def superseded_paths(self) -> list[str]:
+        """Folders of published tables that a newer published version replaces.
+
+        Jobs never delete; this lists what an operator may remove once no
+        reader uses it.  It removes nothing itself.
+        """
+        newest: dict[str, str] = {}
+        written: list[tuple[str, str]] = []
+        for version, tables in self.published_versions():
+            for table in tables:
+                written.append((version, table))
+                newest[table] = version
+        return [self.table_path(v, t) for v, t in written if newest[t] != v]
+
     def save(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> str:
         """Write every table to a new version, then publish it as a whole."""
         version = self.new_version()

@@ -172,3 +172,20 @@ def test_replayed_batch_counts_once(spark):
     write(spark.createDataFrame([(3, "c")], "k long, v string"), 1)
     rows = sorted((r.batch_id, r.k) for r in S.read_committed(spark, target).collect())
     assert rows == [(0, 1), (0, 2), (1, 3)]
+
+
+def test_superseded_blocks_are_listed_not_removed(spark, small_dir):
+    from fleet_analytics.sources.current_table import superseded_block_paths
+
+    feed = open_database(spark, small_dir).raw("rental_transaction")
+    table = new_job_folder(spark, "test_superseded") + "/rental_current"
+    merge_rental_feed(spark, table, feed, block_size=100)
+    assert superseded_block_paths(spark, table) == []
+    one_id = feed.agg(F.max("rental_id")).first()[0]
+    newer = feed.where(F.col("rental_id") == one_id).withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
+    merge_rental_feed(spark, table, newer.limit(1), block_size=100)
+    stale = superseded_block_paths(spark, table)
+    block_dirs = [p for p in stale if "/blocks/" in p]
+    assert len(block_dirs) == 1 and block_dirs[0].endswith(f"rental_block={one_id // 100}")
+    assert len([p for p in stale if p.endswith("/manifest")]) == 1
+    assert os.path.isdir(block_dirs[0].replace("file:", ""))
