@@ -83,6 +83,9 @@ def test_store_publishes_versions_atomically(spark):
     store.write(version, "vehicle", spark.createDataFrame([(3,)], "vehicle_id long"))
     assert [r.vehicle_id for r in store.read("vehicle").collect()] == [2]
     assert os.path.basename(store.current_path("vehicle")) == "vehicle"
+    stale = store.superseded_paths()
+    assert len(stale) == 1 and stale[0] != store.current_path("vehicle")
+    assert [r.vehicle_id for r in spark.read.parquet(stale[0]).collect()] == [1]
 
 
 def test_load_stores_no_generated_column(spark, small_dir):
