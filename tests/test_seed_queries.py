@@ -197,3 +197,18 @@ def test_expired_cards(spark):
     ]
     db = build(spark, card=cards, banking_information=banking)
     assert ids(R.expired_cards(db, AS_OF), "customer_id") == [1]
+
+
+def test_repeated_rows_in_lookup_tables(spark):
+    # Car 301 has two availability rows; customer 201 is delivered twice.
+    availability = SEED["vehicle_availability"] + [(405, 301, "Good", "AVAILABLE")]
+    customers = SEED["rental_customer"] + [
+        (201, "Alicia", "Brown", None, None, None, "1980-05-15", None, None),
+    ]
+    db = build(spark, vehicle_availability=availability, rental_customer=customers)
+    assert [r.vehicle_id for r in Q.search_vehicles(db).collect()] == [301, 301]
+    assert ids(Q.available_vehicles(db), "vehicle_id") == [301, 302]
+    assert ids(Q.customer_rentals(db), "rental_id") == [501, 502, 503]
+    names = {r.rental_id: r.customer_name for r in Q.overdue_rentals(db, AS_OF).collect()}
+    assert names[501] == "Alice"
+    assert sorted(r.customer_id for r in Q.search_customers(db).collect()) == [201, 201, 202]
