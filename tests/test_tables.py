@@ -136,3 +136,22 @@ def test_quarantine_sets_bad_rows_aside_and_loads_the_rest(spark):
     assert [r.address_id for r in store.read("quarantine_address").collect()] == [4]
     assert sorted(r.rental_id for r in store.read("rental_transaction").collect()) == [501, 502, 503]
     assert store.read("quarantine_vehicle").count() == 0
+
+
+def test_append_rows_fills_rental_defaults(spark):
+    from decimal import Decimal
+
+    db = build(spark)
+    path = new_job_folder(spark, "test_append_rentals") + "/rental_transaction"
+    write_parquet(db.raw("rental_transaction"), path)
+    batch = spark.createDataFrame(
+        [(504, 201, 302, 101, "2024-06-02", "2024-06-04", Decimal("150.00"))],
+        "rental_id long, customer_id long, vehicle_id long, agent_id long, rental_start_date string, "
+        "rental_end_date string, rental_cost decimal(12,2)",
+    )
+    assert append_rows(db, "rental_transaction", batch, path).count() == 0
+    added = spark.read.parquet(path).where(F.col("rental_id") == 504).first()
+    assert (added.late_fee_rate, added.rental_status, added.recorded_at) == (Decimal("100.00"), "Rented", None)
+    explicit = batch.withColumn("rental_id", F.lit(505).cast("long")).withColumn("rental_status", F.lit(None).cast("string"))
+    assert append_rows(db, "rental_transaction", explicit, path).count() == 0
+    assert spark.read.parquet(path).where(F.col("rental_id") == 505).first().rental_status is None
