@@ -80,3 +80,27 @@ def late_arriving_rentals(feed: DataFrame, days: int = 30) -> DataFrame:
         .where(F.col("days_late") > days)
         .distinct()
     )
+
+
+def canonical_spellings(df: DataFrame, column: str, prefer: str = "most_common") -> DataFrame:
+    """Rewrite ``column`` so every spelling of a value takes one canonical form.
+
+    Spellings that differ only in case or accents form a group (spaces
+    count).  The canonical form is the group's most common spelling (ties
+    broken by the smaller spelling), or with ``prefer='smallest'`` its
+    smallest spelling in code-point order, as the reports label groups.
+    The spelling map is built from per-spelling counts, so it is as small
+    as the column's vocabulary; NULL stays NULL.
+    """
+    if prefer not in ("most_common", "smallest"):
+        raise ValueError("prefer must be 'most_common' or 'smallest'")
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(ci(column))
+    if prefer == "smallest":
+        canonical = F.min(column).over(group)
+    else:
+        ranked = Window.partitionBy(ci(column)).orderBy(F.col("_n").desc(), F.col(column))
+        canonical = F.first(column).over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    mapping = counts.select(F.col(column).alias("_spelling"), canonical.alias("_canonical"))
+    joined = df.join(mapping, df[column] == mapping["_spelling"], "left")
+    return joined.withColumn(column, F.coalesce("_canonical", F.col(column))).select(*df.columns)

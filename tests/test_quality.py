@@ -56,3 +56,15 @@ def test_late_rows_by_utc_capture_day(spark):
     db = build(spark, rental_transaction=rows)
     got = {(r.rental_id, r.days_late) for r in Q.late_arriving_rentals(db.raw("rental_transaction"), 30).collect()}
     assert got == {(2, 31)}
+
+
+def test_canonical_spellings(spark):
+    rows = [rental(i, s) for i, s in enumerate(
+        ["Returned", "Returned", "returned", "RETURNED", "Returned ", "Rented", None, "Coupé", "coupe", "coupe"])]
+    feed = build(spark, rental_transaction=rows).raw("rental_transaction")
+    common = {r.rental_id: r.rental_status for r in Q.canonical_spellings(feed, "rental_status").collect()}
+    assert common == {0: "Returned", 1: "Returned", 2: "Returned", 3: "Returned", 4: "Returned ", 5: "Rented",
+                      6: None, 7: "coupe", 8: "coupe", 9: "coupe"}
+    smallest = {r.rental_id: r.rental_status for r in Q.canonical_spellings(feed, "rental_status", "smallest").collect()}
+    assert smallest[0] == "RETURNED" and smallest[7] == "Coupé" and smallest[6] is None
+    assert Q.canonical_spellings(feed, "rental_status").columns == feed.columns
