@@ -89,9 +89,7 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
     """
     version = store.new_version()
     flagged = {t: db.raw(t).withColumn("_failing", _failing_values(t)) for t in QUARANTINED_TABLES}
-    bad_paths = store.write_all(
-        version, {f"quarantine_{t}": df.where(F.size("_failing") > 0) for t, df in flagged.items()}
-    )
+    quarantined = {f"quarantine_{t}": df.where(F.size("_failing") > 0) for t, df in flagged.items()}
     clean = {}
     for table, df in flagged.items():
         rows = df.where(F.size("_failing") == 0).drop("_failing")
@@ -101,7 +99,9 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
             clean[table] = B.typed_bookings(rows)
         else:
             clean[table] = HireDatabase(db.spark, frames={table: rows}).typed(table)
-    store.write_all(version, clean)
+    # The quarantined and the clean tables are independent writes; submitting
+    # them together lets the scheduler overlap all of them.
+    bad_paths = store.write_all(version, {**quarantined, **clean})
     reports = []
     for table in QUARANTINED_TABLES:
         key = S.TABLES[table][0].name
