@@ -28,15 +28,15 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     """Full refresh of the ten typed tables from the raw tables.
 
     Every raw table is read with its declared schema.  The domain check runs
-    on the raw values first and is written with the load; then each table is
-    cast to its targets and written to a new version, which is published
-    only after every write has succeeded.  No business rule is applied.  The
+    on the raw values and is written with the load, beside each table cast
+    to its targets; all of them are written concurrently to a new version,
+    which is published only after every write has succeeded.  No business rule is applied.  The
     rental duration is a generated column: it is not stored, and is added
     when the table is read.  Returns the typed rental table read back.
     """
     version = store.new_version()
-    store.write(version, "domain_violations", check_domains(db))
-    store.write_all(version, {table: db.stored(table) for table in S.DATABASE_TABLES})
+    tables = {table: db.stored(table) for table in S.DATABASE_TABLES}
+    store.write_all(version, {"domain_violations": check_domains(db), **tables})
     store.publish(version, ["domain_violations", *S.DATABASE_TABLES])
     return read_typed_rentals(store.read_version(version, "rental_transaction"))
 
@@ -173,8 +173,8 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     status = store.spark.read.parquet(store.table_path(version, "booking_status"))
     accepted_batches = status.where(F.col("accepted")).select("batch_id")
     accepted = B.typed_bookings(bookings).join(accepted_batches, "batch_id", "left_semi").select(*B.BOOKING_COLUMNS)
-    store.write(version, "booking_appended", accepted)
-    store.write(version, "booking_rejections", status.where(~F.col("accepted")).select("batch_id", "reason"))
+    rejections = status.where(~F.col("accepted")).select("batch_id", "reason")
+    store.write_all(version, {"booking_appended": accepted, "booking_rejections": rejections})
     store.publish(version, ["booking_status", "booking_appended", "booking_rejections"])
     appended = store.read_version(version, "booking_appended")
     target = store.current_path(rentals_table)
