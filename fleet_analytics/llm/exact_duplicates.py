@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, stored
+from fleet_analytics.operators.versions import own_shuffle
 
 BLOCK_BYTES = 8192
 
@@ -84,7 +85,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     just one.  Null ids come last.  Only ``doc_id`` and ``text`` are read.
     """
     named = named_texts(docs, block_bytes)
-    groups = named.groupBy("level", "name").agg(
+    groups = named.groupBy("level", "name", own_shuffle("name")).agg(
         F.max(F.struct("doc_id", "row")).alias("best"), F.count(F.lit(1)).alias("group_size")
     )
     return named.join(groups, ["level", "name"]).select(

@@ -152,6 +152,12 @@ def mix(
     return joined.withColumn("probability", probability).withColumn("sampled", draw < F.col("probability"))
 
 
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """The sampled documents with their own columns, whatever those are called."""
+    own = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("document"))
+    return mix(own).where("sampled").select("document.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its calibrated weight, probability and draw."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
