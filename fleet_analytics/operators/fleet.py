@@ -3,18 +3,26 @@ a service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_analytics.functions.dates import as_of_date, iso_date
+from fleet_analytics.functions.text import same_text
 from fleet_analytics.sources.database import HireDatabase
 
 
+def _went_out() -> Column:
+    """True unless the rental is cancelled or only reserved; an unknown status counts."""
+    kept_back = same_text("rental_status", "Cancelled") | same_text("rental_status", "Reserved")
+    return ~F.coalesce(kept_back, F.lit(False))
+
+
 def vehicle_utilization(db: HireDatabase) -> DataFrame:
     """Days each car spends on hire per calendar month.
 
     A current rental with a known car and valid dates occupies the half-open
     day range [start, end), the same days its generated duration counts.
+    Cancelled and reserved rentals never left the yard and don't count.
     Each rental is spread over the months it touches (a short array per
     rental), the days of overlap are summed per car and month with a
     map-side combined aggregate, and set against the month's length.
@@ -23,7 +31,7 @@ def vehicle_utilization(db: HireDatabase) -> DataFrame:
     """
     rentals = (
         db.current_rentals()
-        .where(F.col("vehicle_id").isNotNull())
+        .where(F.col("vehicle_id").isNotNull() & _went_out())
         .select(
             "vehicle_id",
             iso_date("rental_start_date").alias("start"),
@@ -52,10 +60,11 @@ def vehicle_utilization(db: HireDatabase) -> DataFrame:
 def maintenance_due(db: HireDatabase, as_of: str | None = None, max_days: int = 180) -> DataFrame:
     """Cars never serviced, or last serviced more than ``max_days`` before ``as_of``.
 
-    Services are reduced to each car's latest valid service date first; the
-    rentals since then are counted by joining the current rentals to that
-    car-sized table, so the feed is never grouped whole by car before it has
-    been cut down to the rentals that matter.
+    Services are reduced to each car's latest valid service date first.
+    Rentals are counted per car and start day before they meet those, so no car
+    brings more rows to the join than it has days.  Rentals that start after
+    ``as_of`` haven't happened yet and don't count, nor do cancelled and
+    reserved ones.
     """
     day = as_of_date(as_of)
     last = (
@@ -67,13 +76,13 @@ def maintenance_due(db: HireDatabase, as_of: str | None = None, max_days: int =
     due = cars.where(
         F.col("last_service_date").isNull() | (F.datediff(day, "last_service_date") > F.lit(max_days))
     )
-    starts = db.current_rentals().select("vehicle_id", iso_date("rental_start_date").alias("start"))
+    started = db.current_rentals().where(_went_out()).select("vehicle_id", iso_date("rental_start_date").alias("start"))
+    starts = started.where(F.col("start") <= day).groupBy("vehicle_id", "start").agg(F.count(F.lit(1)).alias("rentals"))
     since = (
         starts.join(due.select("vehicle_id", "last_service_date"), "vehicle_id")
-        .where(F.col("start").isNotNull())
         .where(F.col("last_service_date").isNull() | (F.col("start") > F.col("last_service_date")))
         .groupBy("vehicle_id")
-        .agg(F.count(F.lit(1)).alias("rentals_since_service"))
+        .agg(F.sum("rentals").alias("rentals_since_service"))
     )
     return due.join(since, "vehicle_id", "left").select(
         "vehicle_id",

@@ -104,18 +104,35 @@ def total_revenue(db: HireDatabase) -> DataFrame:
     return db.current_rentals().agg(F.sum("rental_cost").cast(REVENUE).alias("total_revenue"))
 
 
+def revenue_in_period(db: HireDatabase, from_day: str, to_day: str) -> DataFrame:
+    """Rentals that start from ``from_day`` to ``to_day``, both included, and their recorded cost.
+
+    One row, also when no rental starts in the period or it ends before it
+    begins: a count of 0 and no revenue.
+    """
+    start = iso_date("rental_start_date")
+    first, last = F.lit(from_day).cast("date"), F.lit(to_day).cast("date")
+    return (
+        db.current_rentals()
+        .where((start >= first) & (start <= last))
+        .agg(F.count(F.lit(1)).alias("rental_count"), F.sum("rental_cost").cast(REVENUE).alias("total_revenue"))
+        .select(first.alias("from_day"), last.alias("to_day"), "rental_count", "total_revenue")
+    )
+
+
 def vehicle_price_stats(db: HireDatabase) -> DataFrame:
     """Fleet-wide car count and average, highest and lowest rental price.
 
     The count includes cars without a price.  The average is the exact
-    decimal mean rounded half up to six places.
+    decimal mean rounded half up to six places.  Every price counts in full;
+    only the results are fitted to their types.
     """
-    price = to_decimal("vehicle_rental_price", 10, 2)
+    price = F.col("vehicle_rental_price")
     return db.raw("vehicle").agg(
         F.count(F.lit(1)).alias("vehicle_count"),
-        F.avg(price).alias("avg_price"),
-        F.max(price).alias("max_price"),
-        F.min(price).alias("min_price"),
+        to_decimal(F.avg(price), 14, 6).alias("avg_price"),
+        to_decimal(F.max(price), 10, 2).alias("max_price"),
+        to_decimal(F.min(price), 10, 2).alias("min_price"),
     )
 
 
@@ -127,15 +144,14 @@ def rentals_with_avg_cost(db: HireDatabase) -> DataFrame:
     one task instead.  The column keeps its established name ``avg_salary``.
     """
     current = db.current_rentals()
-    cost = to_decimal("rental_cost", 10, 2)
-    average = current.agg(F.avg(cost).alias("avg_cost")).scalar()
+    average = current.agg(to_decimal(F.avg("rental_cost"), 14, 6).alias("avg_cost")).scalar()
     return current.select("rental_id", "customer_id", average.alias("avg_salary"))
 
 
 def rounded_prices(db: HireDatabase, scale: int = 2) -> DataFrame:
     """Each car's rental price rounded half away from zero to ``scale`` places."""
-    price = to_decimal("vehicle_rental_price", 10, 2)
-    return db.raw("vehicle").select("vehicle_id", F.round(price, scale).alias("rounded_amount"))
+    rounded = F.round("vehicle_rental_price", scale)
+    return db.raw("vehicle").select("vehicle_id", to_decimal(rounded, 11, 2).alias("rounded_amount"))
 
 
 def rentals_in_year(db: HireDatabase, year: int = 2019) -> DataFrame:

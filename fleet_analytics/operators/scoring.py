@@ -5,8 +5,13 @@ The model learns from finished rentals, whose current status is either
 'Rented'.  Features are computed with Spark built-ins: the planned duration,
 how long ago the rental was due, cost and fee rate, the car's type group,
 and the customer's and car's own history of unreturned rentals (smoothed
-toward the overall rate, and leaving the row's own label out when it is a
-training row, so the history never leaks the label it predicts).
+toward the overall rate).
+
+Rentals are split in two halves by a hash of their id, and a rental's history is
+always that of the other half, when training and when scoring.  Its own outcome
+thus never enters its features.  Leaving out only the rental itself would not do:
+an unreturned rental would then always see a slightly better history than a
+returned one of the same customer, and the model would learn that backwards.
 
 Training is Spark ML logistic regression, fitted with distributed
 aggregates; only the fitted coefficients come back to the driver.
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from fleet_analytics.functions.dates import as_of_date, iso_date
 from fleet_analytics.functions.money import to_decimal
 from fleet_analytics.functions.text import ci, same_text
+from fleet_analytics.operators.versions import own_shuffle
 from fleet_analytics.sources.database import HireDatabase
 
 # Weight of the overall rate when smoothing a customer's or car's own rate:
@@ -60,28 +66,28 @@ def _type_groups(vehicles: DataFrame) -> DataFrame:
 
 
 def _history(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Per ``key``: finished rentals and unreturned ones (a map-side combined aggregate)."""
+    """Per ``key`` and half: the other half's finished and unreturned rentals."""
     return (
         rows.where(F.col(key).isNotNull() & F.col("label").isNotNull())
-        .groupBy(key)
+        .groupBy(key, (1 - F.col("half")).alias("half"), own_shuffle(key))
         .agg(F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("label").alias(f"{prefix}_bad"))
+        .select(key, "half", f"{prefix}_n", f"{prefix}_bad")
     )
 
 
 def _smoothed(prefix: str, prior: Column) -> Column:
-    """Own rate smoothed toward ``prior``, without the row's own label."""
-    own = F.coalesce(F.col("label"), F.lit(0.0))
-    own_n = F.when(F.col("label").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))
-    n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)) - own_n
-    bad = F.coalesce(F.col(f"{prefix}_bad"), F.lit(0.0)) - own
+    """The history's unreturned rate smoothed toward ``prior``."""
+    n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0))
+    bad = F.coalesce(F.col(f"{prefix}_bad"), F.lit(0.0))
     return (bad + prior * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT)
 
 
 def rental_features(db: HireDatabase, as_of: str | None = None) -> DataFrame:
     """One row per current rental: its label (NULL when not finished), whether
     it is open, and the numeric and categorical features."""
-    rentals = db.current_rentals().select(
+    rentals = db.materialize_current_rentals().current_rentals().select(
         "rental_id",
+        F.pmod(F.xxhash64("rental_id"), F.lit(2)).alias("half"),
         "customer_id",
         "vehicle_id",
         iso_date("rental_start_date").alias("start"),
@@ -95,8 +101,8 @@ def rental_features(db: HireDatabase, as_of: str | None = None) -> DataFrame:
     customers = _history(rentals, "customer_id", "c")
     cars = _history(rentals, "vehicle_id", "v")
     joined = (
-        rentals.join(customers, "customer_id", "left")
-        .join(cars, "vehicle_id", "left")
+        rentals.join(customers, ["customer_id", "half"], "left")
+        .join(cars, ["vehicle_id", "half"], "left")
         .join(_type_groups(db.raw("vehicle")), "vehicle_id", "left")
     )
     planned = F.datediff("rental_end_date", "start")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleet_analytics.functions.dates import as_of_date, iso_date
 from fleet_analytics.functions.text import ci, same_text
+from fleet_analytics.operators.versions import own_shuffle
 from fleet_analytics.sources.database import HireDatabase
 
 AVAILABLE = "Available"
@@ -68,7 +69,7 @@ def one_row_per_customer(db: HireDatabase) -> DataFrame:
     smallest (name, surname), NULLs first, stands for the customer, so the
     choice is deterministic.
     """
-    w = Window.partitionBy("customer_id").orderBy(
+    w = Window.partitionBy("customer_id", own_shuffle("customer_id")).orderBy(
         F.col("customer_name").asc_nulls_first(), F.col("customer_surname").asc_nulls_first()
     )
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +19,20 @@ def scan_table(db: HireDatabase, table: str) -> DataFrame:
     return db.typed(table)
 
 
-def insert_problems(db: HireDatabase, table: str, batch: DataFrame) -> DataFrame:
+def insert_problems(db: HireDatabase, table: str, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Why an insert batch must be rejected: one row per (problem, detail).
 
     A batch names its columns; omitted ones take NULL or, for rentals, the
     table's defaults.  It is rejected when a value doesn't fit its column,
     a key repeats inside the batch or is already stored, or a reference
     names a row that doesn't exist.  Empty output means the batch is clean.
+    ``stored`` gives further stored rows of the table whose keys are taken.
     """
     rows = _complete(table, batch)
     key = list(S.PRIMARY_KEYS[table])
+    taken = _stored(db, table).select(*key)
+    if stored is not None:
+        taken = taken.union(stored.select(*key))
     problems = [
         rows.select(F.explode(failing_columns(table)).alias("detail")).distinct().select(
             F.lit("domain").alias("problem"), "detail"
@@ -35,7 +40,7 @@ def insert_problems(db: HireDatabase, table: str, batch: DataFrame) -> DataFrame
         rows.groupBy(*key).count().where(F.col("count") > 1).select(
             F.lit("key repeated in batch").alias("problem"), _key_text(key)
         ),
-        rows.join(_stored(db, table).select(*key), key, "left_semi").select(
+        rows.join(taken, key, "left_semi").select(
             F.lit("key already stored").alias("problem"), _key_text(key)
         ),
     ]
@@ -79,9 +84,20 @@ def append_rows(db: HireDatabase, table: str, batch: DataFrame, path: str) -> Da
     """Append a validated batch to the stored table at ``path``.
 
     Returns the problems found; when there is any, nothing is written (one
-    bad row rejects the whole batch).
+    bad row rejects the whole batch).  Keys are checked against the files that
+    ``path`` holds now, so appending the same batch twice stores it once.
     """
-    problems = insert_problems(db, table, batch)
+    problems = insert_problems(db, table, batch, _read_now(db, table, path)).checkpoint()
     if problems.limit(1).count() == 0:
         _complete(table, batch).write.mode("append").parquet(path)
     return problems
+
+
+def _read_now(db: HireDatabase, table: str, path: str) -> DataFrame | None:
+    """The table's files as they are at this moment; nothing where there are none yet."""
+    try:
+        return db.spark.read.schema(S.raw_schema(table)).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -8,10 +8,21 @@ may stand for the version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def own_shuffle(key: str) -> Column:
+    """An extra grouping key that changes no group but how Spark deals the rows.
+
+    A lookup grouped by ``key`` alone is already dealt as a join on ``key``
+    needs it, and Spark then can't split a hot key of the other side.  Grouped
+    by ``key`` and this value, the lookup is dealt anew for the join, like the
+    other side, and adaptive execution splits the hot partition.
+    """
+    return F.xxhash64(key)
+
+
 def latest_rows(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
     """Keep, for every ``key``, the row with the greatest ``order``.
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_analytics.operators import fleet as L
 from fleet_analytics.plans.reports import REPORT_DAY
-from fleet_analytics.plans.sql_text import AS_OF, CURRENT_RENTALS, iso_date
+from fleet_analytics.plans.sql_text import AS_OF, CURRENT_RENTALS, ci, iso_date
 from fleet_analytics.sources.database import open_database
 
 
+WENT_OUT = f"coalesce({ci('rental_status')} NOT IN ('cancelled', 'reserved'), true)"
+
+
 def vehicle_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Days on hire per car and month."""
     return L.vehicle_utilization(open_database(spark, folder))
@@ -18,7 +21,7 @@ def vehicle_utilization(spark: SparkSession, folder: str) -> DataFrame:
 VEHICLE_UTILIZATION_SQL = f"""
 WITH {CURRENT_RENTALS},
 r AS (SELECT vehicle_id, {iso_date('rental_start_date')} AS s, {iso_date('rental_end_date')} AS e
-      FROM cur WHERE vehicle_id IS NOT NULL),
+      FROM cur WHERE vehicle_id IS NOT NULL AND {WENT_OUT}),
 m AS (SELECT vehicle_id, s, e,
              CAST(unnest(generate_series(date_trunc('month', s), date_trunc('month', e - 1), INTERVAL 1 MONTH)) AS DATE) AS month
       FROM r WHERE e > s),
@@ -46,7 +49,7 @@ due AS (SELECT v.vehicle_id, v.vehicle_type, last.d AS last_service_date
 SELECT due.vehicle_id, due.vehicle_type, due.last_service_date,
        CAST(datediff('day', due.last_service_date, {AS_OF}) AS INTEGER) AS days_since_service,
        (SELECT count(*) FROM cur r
-        WHERE r.vehicle_id = due.vehicle_id AND {iso_date('r.rental_start_date')} IS NOT NULL
+        WHERE r.vehicle_id = due.vehicle_id AND {iso_date('r.rental_start_date')} <= {AS_OF} AND {WENT_OUT}
           AND (due.last_service_date IS NULL OR {iso_date('r.rental_start_date')} > due.last_service_date))
        AS rentals_since_service
 FROM due

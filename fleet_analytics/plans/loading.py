@@ -28,15 +28,16 @@ def load_database(db: HireDatabase, store: TableStore) -> DataFrame:
     """Full refresh of the ten typed tables from the raw tables.
 
     Every raw table is read with its declared schema.  The domain check runs
-    on the raw values and is written with the load, beside each table cast
-    to its targets; all of them are written concurrently to a new version,
+    on the raw values and is written first; then each table is cast to its
+    targets, and all of them are written concurrently to the same new version,
     which is published only after every write has succeeded.  No business rule is applied.  The
     rental duration is a generated column: it is not stored, and is added
     when the table is read.  Returns the typed rental table read back.
     """
     version = store.new_version()
     tables = {table: db.stored(table) for table in S.DATABASE_TABLES}
-    store.write_all(version, {"domain_violations": check_domains(db), **tables})
+    store.write(version, "domain_violations", check_domains(db))
+    store.write_all(version, tables)
     store.publish(version, ["domain_violations", *S.DATABASE_TABLES])
     return read_typed_rentals(store.read_version(version, "rental_transaction"))
 
@@ -92,9 +93,11 @@ def quarantine_database(db: HireDatabase, store: TableStore) -> DataFrame:
     quarantined = {f"quarantine_{t}": df.where(F.size("_failing") > 0) for t, df in flagged.items()}
     clean = {}
     for table, df in flagged.items():
+        if table == "rental_transaction":
+            df = current_rentals(df)  # first, so that no older version stands in for a bad current one
         rows = df.where(F.size("_failing") == 0).drop("_failing")
         if table == "rental_transaction":
-            clean[table] = stored_rentals(current_rentals(rows))
+            clean[table] = stored_rentals(rows)
         elif table == "rental_booking":
             clean[table] = B.typed_bookings(rows)
         else:
@@ -157,12 +160,18 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     """Append the accepted booking batches to the stored typed rental table.
 
     Rejected batches leave the table unchanged and are recorded with their
-    reasons in ``booking_rejections``.  Returns the appended rows.
+    reasons in ``booking_rejections``.  Rental ids are checked against the raw
+    feed and against the stored table as it is now, so inserting the same
+    batches again changes nothing.  Returns the appended rows.
     """
     bookings = db.raw("rental_booking")
+    target = store.current_path(rentals_table)
+    known = db.raw("rental_transaction").select("rental_id")
+    if target is not None:
+        known = known.union(db.spark.read.parquet(target).select("rental_id"))
     problems = B.batch_problems(
         bookings,
-        db.raw("rental_transaction").select("rental_id"),
+        known,
         db.raw("rental_customer"),
         db.raw("vehicle"),
         db.raw("employee"),
@@ -177,7 +186,6 @@ def append_bookings(db: HireDatabase, store: TableStore, rentals_table: str = "r
     store.write_all(version, {"booking_appended": accepted, "booking_rejections": rejections})
     store.publish(version, ["booking_status", "booking_appended", "booking_rejections"])
     appended = store.read_version(version, "booking_appended")
-    target = store.current_path(rentals_table)
     if target is not None:
         rows = appended.select(*STORED_RENTAL_COLUMNS)
         rows.write.mode("append").parquet(target)

@@ -79,6 +79,19 @@ SELECT CAST(sum(rental_cost) AS DECIMAL(20,2)) AS total_revenue FROM cur
 """
 
 
+def revenue_in_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals and recorded revenue of the first quarter of 2024."""
+    return R.revenue_in_period(open_database(spark, folder), "2024-01-01", "2024-03-31")
+
+
+REVENUE_IN_PERIOD_SQL = f"""
+WITH {CURRENT_RENTALS}
+SELECT DATE '2024-01-01' AS from_day, DATE '2024-03-31' AS to_day, count(*) AS rental_count,
+       CAST(sum(rental_cost) AS DECIMAL(20,2)) AS total_revenue
+FROM cur WHERE {iso_date('rental_start_date')} BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+
 def vehicle_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet-wide car count and rental price statistics."""
     return R.vehicle_price_stats(open_database(spark, folder))
@@ -98,9 +111,9 @@ def _exact_mean(x: str) -> str:
 
 
 VEHICLE_PRICE_STATS_SQL = f"""
-WITH p AS (SELECT TRY_CAST(vehicle_rental_price AS DECIMAL(10,2)) AS price FROM vehicle)
+WITH p AS (SELECT vehicle_rental_price AS price FROM vehicle)
 SELECT count(*) AS vehicle_count, {_exact_mean('price')} AS avg_price,
-       max(price) AS max_price, min(price) AS min_price
+       TRY_CAST(max(price) AS DECIMAL(10,2)) AS max_price, TRY_CAST(min(price) AS DECIMAL(10,2)) AS min_price
 FROM p
 """
 
@@ -112,7 +125,7 @@ def rentals_with_avg_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 RENTALS_WITH_AVG_COST_SQL = f"""
 WITH {CURRENT_RENTALS},
-avg_cost AS (SELECT {_exact_mean('TRY_CAST(rental_cost AS DECIMAL(10,2))')} AS a FROM cur)
+avg_cost AS (SELECT {_exact_mean('rental_cost')} AS a FROM cur)
 SELECT rental_id, customer_id, (SELECT a FROM avg_cost) AS avg_salary FROM cur
 """
 
@@ -123,7 +136,7 @@ def rounded_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUNDED_PRICES_SQL = """
-SELECT vehicle_id, CAST(round(TRY_CAST(vehicle_rental_price AS DECIMAL(10,2)), 2) AS DECIMAL(11,2)) AS rounded_amount
+SELECT vehicle_id, TRY_CAST(round(vehicle_rental_price, 2) AS DECIMAL(11,2)) AS rounded_amount
 FROM vehicle
 """
 

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_analytics.functions.text import same_text
 from fleet_analytics.operators import search as Q
-from fleet_analytics.operators.views import query_view
+from fleet_analytics.operators.views import publish_sql_names as publish_names, query_view
 from fleet_analytics.plans.reports import REPORT_DAY
 from fleet_analytics.plans.sql_text import AS_OF, CURRENT_RENTALS, ONE_ROW_PER_CUSTOMER, ci, iso_date
 from fleet_analytics.sources.database import open_database
 
 
+def publish_sql_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish tables and reports under their SQL names; list them with their rows."""
+    return publish_names(open_database(spark, folder))
+
+
 def scan_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """The typed vehicle table."""
     return Q.scan_vehicles(open_database(spark, folder))

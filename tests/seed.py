@@ -1,7 +1,7 @@
 """A small hire database built row by row, with results known by hand.
 
-Names, phone numbers, e-mail addresses, card and account numbers below are
-made up for the tests.
+The rows are the hire database's example data.  Its names, phone numbers, e-mail
+addresses, card and account numbers are invented and belong to nobody.
 """
 
 from __future__ import annotations

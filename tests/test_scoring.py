@@ -46,6 +46,37 @@ def test_held_out_accuracy_on_planted_signal(spark):
     assert auc > 0.85
 
 
+def customer_rentals(share_unreturned, customers=60, each=40, seed=5):
+    """Rentals of many customers, each with its own share of unreturned cars."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(customers * each):
+        who = i % customers
+        status = "Not returned" if rng.random() < share_unreturned(who) else "Returned"
+        rows.append((10_000 + i, 1000 + who, 301 + i % 3, 101, "2023-05-01", "2023-05-04", Decimal("100.00"), Decimal("100.00"), status, T))
+    return rows
+
+
+def history_weights(spark, rows):
+    db = build(spark, rental_transaction=rows)
+    features = S.rental_features(db, "2024-06-01").where(F.col("label").isNotNull()).checkpoint()
+    model = S.unreturned_model(features)
+    weights = dict(zip(S.NUMERIC_FEATURES, model.stages[-1].coefficients))
+    spread = features.agg(F.stddev("customer_rate")).first()[0]
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(S.score(model, features))
+    return weights["customer_rate"] * spread, auc
+
+
+def test_a_worse_history_gives_a_higher_score(spark):
+    weight, auc = history_weights(spark, customer_rentals(lambda who: 0.6 if who % 4 == 0 else 0.05))
+    assert weight > 0.5 and auc > 0.75
+
+
+def test_history_without_signal_weighs_little(spark):
+    weight, _ = history_weights(spark, customer_rentals(lambda who: 0.15))
+    assert abs(weight) < 0.2
+
+
 def test_scores_every_open_rental(spark):
     db = build(spark, rental_transaction=planted_rentals(500))
     scored = S.predict_unreturned_rentals(db, "2024-06-01")

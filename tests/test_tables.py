@@ -39,6 +39,15 @@ def test_append_rejects_whole_batch_with_one_bad_row(spark):
     assert back.where(F.col("vehicle_id") == 304).first().vehicle_make is None
 
 
+def test_the_same_rows_are_appended_once(spark):
+    db = build(spark)
+    path = new_job_folder(spark, "test_append_twice") + "/vehicle"
+    batch = spark.createDataFrame([(304, "Green", "Van")], "vehicle_id long, vehicle_colour string, vehicle_type string")
+    assert append_rows(db, "vehicle", batch, path).count() == 0
+    assert [(r.problem, r.detail) for r in append_rows(db, "vehicle", batch, path).collect()] == [("key already stored", "304")]
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_insert_problems_cover_domains_duplicates_and_references(spark):
     db = build(spark)
     batch = spark.createDataFrame(
