@@ -9,7 +9,7 @@ from fleet_analytics.plans.search import OVERDUE_OPEN_RENTALS_SQL
 from fleet_analytics.plans.reports import REVENUE_SUMMARY_SQL
 from fleet_analytics.plans.loading import UPSERT_CURRENT_RENTALS_SQL
 from fleet_analytics.sources.database import open_database
-from fleet_analytics.sources.store import new_job_folder
+from fleet_analytics.sources.store import TableStore, new_job_folder
 from fleet_analytics.streaming import feed as S
 
 
@@ -30,8 +30,8 @@ STREAM_RENTAL_FEED_SQL = UPSERT_CURRENT_RENTALS_SQL
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily revenue current from the feed stream; return it when drained."""
     work = new_job_folder(spark, "stream_daily_revenue")
-    S.keep_daily_revenue(_feed(spark, folder), f"{work}/deltas", f"{work}/checkpoint").awaitTermination()
-    return S.read_daily_revenue(spark, f"{work}/deltas")
+    S.keep_daily_revenue(_feed(spark, folder), f"{work}/rentals", f"{work}/checkpoint").awaitTermination()
+    return S.publish_daily_revenue(spark, f"{work}/rentals", TableStore(spark, f"{work}/report"))
 
 
 STREAM_DAILY_REVENUE_SQL = f"SELECT rental_date, total_revenue FROM ({REVENUE_SUMMARY_SQL})"

@@ -38,7 +38,7 @@ from fleet_analytics.operators.versions import current_rentals
 from fleet_analytics.sources.store import TableStore
 
 # Rental ids per stored block.
-RENTAL_BLOCK_SIZE = 100_000
+RENTAL_BLOCK_SIZE = 10_000_000
 
 BLOCK = "rental_block"
 BLOCKS = "blocks"
@@ -98,7 +98,9 @@ def merge_into_current_table(
         manifest = spark.createDataFrame(entries, manifest_schema)
     else:
         rows = incoming
-    path = store.write(version, BLOCKS, current_rentals(rows).withColumn(BLOCK, block_of), partition_by=[BLOCK])
+    # Dealt by id, each task holds few blocks, so a block is few files.
+    newest = current_rentals(rows).withColumn(BLOCK, block_of).repartitionByRange("rental_id")
+    path = store.write(version, BLOCKS, newest, partition_by=[BLOCK])
     if not previous:
         # A first merge writes every block it holds; the manifest lists them.
         written = spark.read.parquet(path).select(BLOCK).distinct()

@@ -1,14 +1,14 @@
 """Structured Streaming jobs over the rental change feed.
 
 The feed arrives as Parquet files.  Every job reads it with the declared
-schema, keeps its progress and operator state in a checkpoint folder, and
+schema, keeps its progress in a checkpoint folder, and
 appends each micro-batch to its own ``batch_id=<n>`` folder followed by a
 commit marker.  Readers use one committed attempt per batch, so a batch
 replayed after a failure is neither lost nor counted twice, and no output
 is ever overwritten.
 
-Readers fold the batch folders into the current picture (newest version per
-rental, or summed deltas per day), so the tables stay correct whatever the
+Readers fold the batch folders into the current picture, the newest version per
+rental, so the tables stay correct whatever the
 arrival order, re-sends or lateness of the feed rows.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,8 +26,9 @@ from fleet_analytics.functions.dates import as_of_date, iso_date
 from fleet_analytics.functions.text import same_text
 from fleet_analytics.operators.search import one_row_per_customer
 from fleet_analytics.operators.versions import latest_rows
-from fleet_analytics.sources.current_table import merge_into_current_table
+from fleet_analytics.sources.current_table import merge_into_current_table, read_current_table
 from fleet_analytics.sources.database import HireDatabase
+from fleet_analytics.sources.store import TableStore
 
 
 def one_file_glob(path: str) -> str:
@@ -72,135 +73,74 @@ def _batch_writer(target: str, prepare=None):
     return write
 
 
-def read_committed(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a stream's output, one committed attempt per micro-batch."""
+def read_committed(spark: SparkSession, target: str, after_batch: int = -1) -> DataFrame:
+    """The rows of a stream's output, one committed attempt per micro-batch.
+
+    Only batches after ``after_batch`` are read.
+    """
     commits = (
         spark.read.schema("batch_id long, attempt string")
         .json(f"{target}/_commits/*")
+        .where(F.col("batch_id") > after_batch)
         .groupBy("batch_id")
         .agg(F.min("attempt").alias("_attempt"))
     )
-    rows = spark.read.parquet(target)
+    rows = spark.read.parquet(target).where(F.col("batch_id") > after_batch)
     return rows.join(commits, ["batch_id", "_attempt"], "left_semi").drop("_attempt")
 
 
-def newest_versions(stream: DataFrame) -> DataFrame:
-    """For every rental touched by a micro-batch, its newest version so far.
+def newest_versions(batch: DataFrame) -> DataFrame:
+    """For every rental of a micro-batch, its newest version in that batch.
 
-    A streaming aggregation in update mode: the state store keeps one
-    buffer per rental, and each batch emits only the rentals it touched.
+    Nothing is remembered between batches: readers pick the newest version over
+    all of them, so neither arrival order nor the clock matters, and the stream
+    has no state that grows with the rentals.
     """
-    return stream.groupBy("rental_id").agg(F.max_by(F.struct(*stream.columns), "recorded_at").alias("_v")).select("_v.*")
+    return latest_rows(batch, "rental_id", "recorded_at")
 
 
-def keep_current_rentals(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Maintain the current-rental table from the feed stream."""
-    writer = (
-        newest_versions(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table))
-        .option("checkpointLocation", checkpoint)
-    )
+def _keep(stream: DataFrame, table: str, checkpoint: str, once: bool, prepare) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(_batch_writer(table, prepare)).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_current_rentals(spark: SparkSession, table: str) -> DataFrame:
-    """The current-rental table: newest version per rental over all batches."""
-    rows = read_committed(spark, table)
-    return latest_rows(rows, "rental_id", "recorded_at").select(*[f.name for f in S.raw_schema("rental_transaction")])
-
+def keep_current_rentals(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain the current-rental table from the feed stream."""
+    return _keep(stream, table, checkpoint, once, newest_versions)
 
-# Daily revenue ------------------------------------------------------------
 
+def read_current_rentals(spark: SparkSession, table: str, after_batch: int = -1) -> DataFrame:
+    """The newest version per rental over all batches, or over those after ``after_batch``."""
+    rows = read_committed(spark, table, after_batch)
+    return latest_rows(rows, "rental_id", "recorded_at").select(*[f.name for f in S.raw_schema("rental_transaction")])
 
-def revenue_versions(stream: DataFrame) -> DataFrame:
-    """Every distinct version of each touched rental, with its arrival batch.
 
-    A streaming aggregation in update mode keyed by rental: the state keeps
-    the rental's distinct versions (a booking and a closing row, typically),
-    each tagged with the timestamp of the micro-batch it first arrived in.
-    Re-sent copies are dropped by a streaming deduplication on
-    ``(rental_id, recorded_at)`` first, so a version re-sent in many batches
-    still occupies one entry.
-    ``current_timestamp()`` is fixed per micro-batch and recorded in the
-    offset log, so a replayed batch tags its rows identically.
-    """
-    version = F.struct(
-        F.unix_micros("recorded_at").alias("recorded_us"),
-        F.unix_date(iso_date("rental_start_date")).alias("rental_day"),
-        F.col("rental_cost").alias("rental_cost"),
-        F.col("_arrived").alias("arrived"),
-    )
-    arrivals = stream.dropDuplicates(["rental_id", "recorded_at"]).withColumn("_arrived", F.current_timestamp())
-    return arrivals.groupBy("rental_id").agg(F.collect_set(version).alias("versions"))
+def keep_daily_revenue(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain what the daily revenue report needs of each rental."""
 
+    def day_and_cost(batch: DataFrame) -> DataFrame:
+        day = iso_date("rental_start_date").alias("rental_date")
+        return newest_versions(batch).select("rental_id", "recorded_at", day, "rental_cost")
 
-def _newest(versions) -> Column:
-    """The newest version of an array of versions (NULL when empty)."""
-    return F.array_max(
-        F.transform(versions, lambda v: F.struct(v["recorded_us"], v["rental_day"], v["rental_cost"]))
-    )
+    return _keep(stream, table, checkpoint, once, day_and_cost)
 
 
-def revenue_deltas(batch: DataFrame) -> DataFrame:
-    """Per-day changes of one micro-batch's touched rentals.
+def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """Daily revenue over current rentals.
 
-    The versions that arrived before this batch give the version counted so
-    far; all versions give the newest.  When the newest is newer, its day
-    gains the rental and its cost, and the previously counted day loses
-    them.  An older or re-sent version changes nothing.
+    A newer version replaces the older one, also when it moves the rental to
+    another day.  A day whose current rentals all lack a cost has a NULL total.
     """
-    batch_ts = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    earlier = F.filter("versions", lambda v: v["arrived"] < batch_ts)
-    tagged = batch.select(_newest(F.col("versions")).alias("new"), _newest(earlier).alias("old"))
-    changed = tagged.where(F.col("old").isNull() | (F.col("new.recorded_us") > F.col("old.recorded_us")))
-
-    def delta(side: str, sign: int) -> Column:
-        cost = F.col(f"{side}.rental_cost")
-        return F.when(
-            F.col(side).isNotNull(),
-            F.struct(
-                F.col(f"{side}.rental_day").alias("rental_day"),
-                F.lit(sign).cast("long").alias("rentals"),
-                (cost * F.lit(sign)).cast("decimal(12,2)").alias("cost"),
-                F.when(cost.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("costed"),
-            ),
-        )
-
-    moves = changed.select(F.explode(F.array_compact(F.array(delta("new", 1), delta("old", -1)))).alias("d"))
-    return moves.groupBy("d.rental_day").agg(
-        F.sum("d.rentals").alias("rentals"), F.sum("d.cost").alias("cost"), F.sum("d.costed").alias("costed")
-    )
+    current = latest_rows(read_committed(spark, table), "rental_id", "recorded_at")
+    return current.groupBy("rental_date").agg(F.sum("rental_cost").cast("decimal(20,2)").alias("total_revenue"))
 
 
-def keep_daily_revenue(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Maintain per-day revenue deltas; ``read_daily_revenue`` folds them."""
-    writer = (
-        revenue_versions(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table, revenue_deltas))
-        .option("checkpointLocation", checkpoint)
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
-    """Daily revenue over current rentals from the stored deltas.
-
-    A day whose current rentals all lack a cost has a NULL total; days left
-    with no current rental disappear.
-    """
-    totals = read_committed(spark, table).groupBy("rental_day").agg(
-        F.sum("rentals").alias("rentals"), F.sum("cost").alias("cost"), F.sum("costed").alias("costed")
-    )
-    return totals.where(F.col("rentals") > 0).select(
-        F.date_from_unix_date("rental_day").alias("rental_date"),
-        F.when(F.col("costed") > 0, F.col("cost")).cast("decimal(20,2)").alias("total_revenue"),
-    )
+def publish_daily_revenue(spark: SparkSession, table: str, store: TableStore) -> DataFrame:
+    """Write the report as a new version of ``daily_revenue``, for readers without this library."""
+    version = store.save({"daily_revenue": read_daily_revenue(spark, table)})
+    return store.read_version(version, "daily_revenue")
 
 
 # Overdue alerts -------------------------------------------------------------
@@ -255,15 +195,8 @@ def keep_overdue_alerts(
     version closed it.  Cars and customers are static lookups joined inside
     the batch.
     """
-    writer = (
-        newest_versions(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table, alert_states(db, as_of)))
-        .option("checkpointLocation", checkpoint)
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    decide = alert_states(db, as_of)
+    return _keep(stream, table, checkpoint, once, lambda batch: decide(newest_versions(batch)))
 
 
 def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
@@ -276,9 +209,20 @@ def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
 def compact_current_rentals(spark: SparkSession, stream_table: str, table: str) -> DataFrame:
     """Fold a stream's micro-batches into the stored current-rental table.
 
-    The stream appends a folder per micro-batch; compaction merges their
-    newest versions into the block-partitioned current table at ``table``.
+    The stream appends a folder per micro-batch; compaction merges the batches
+    since the last compaction into the block-partitioned current table at ``table``,
+    and notes the last one there.  If it fails in between, the next run merges the
+    same batches again, which changes nothing.
     Reports can then read it with
     ``open_database(..., current_rentals=read_current_table(spark, table))``.
     """
-    return merge_into_current_table(spark, table, read_current_rentals(spark, stream_table))
+    store = TableStore(spark, table)
+    position = store.read("stream_position")
+    after = -1 if position is None else position.first().batch_id
+    commits = spark.read.schema("batch_id long, attempt string").json(f"{stream_table}/_commits/*")
+    last = commits.agg(F.max("batch_id")).first()[0]
+    if last is None or last <= after:
+        return read_current_table(spark, table)
+    merged = merge_into_current_table(spark, table, read_current_rentals(spark, stream_table, after))
+    store.save({"stream_position": spark.createDataFrame([(last,)], "batch_id long")})
+    return merged

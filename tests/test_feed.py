@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleet_analytics.operators import reports as R
 from fleet_analytics.operators import search as Q
 from fleet_analytics.plans.loading import merge_rental_feed
+from fleet_analytics.sources.current_table import block_versions
 from fleet_analytics.sources.database import open_database
 from fleet_analytics.sources.store import new_job_folder
 from fleet_analytics.streaming import feed as S
@@ -36,8 +37,6 @@ def test_merge_runs_in_any_split_and_order(spark, small_dir):
 
 
 def test_merge_rewrites_only_touched_blocks(spark, small_dir):
-    from fleet_analytics.sources.current_table import block_versions
-
     db = open_database(spark, small_dir)
     feed = db.raw("rental_transaction")
     table = new_job_folder(spark, "test_blocks") + "/rental_current"
@@ -162,6 +161,20 @@ def test_later_version_withdraws_alert_and_moves_revenue(spark):
     compacted = {r.rental_id: r.rental_status for r in compacted.collect()}
     assert compacted == {7: "Returned", 8: "Rented"}
 
+    _write_feed_file(spark, f"{landing}/c.parquet", [(10**8, 201, 301, 101, None, None, None, None, "Rented", T0)])
+    S.keep_current_rentals(S.feed_stream(spark, landing), f"{work}/cur", f"{work}/ck-c").awaitTermination()
+    assert S.compact_current_rentals(spark, f"{work}/cur", table).count() == 3
+    blocks = [len(b) for b in block_versions(spark, table).values()]
+    assert blocks == [1, 1]  # the second run rewrote only the new rental's block
+    assert S.compact_current_rentals(spark, f"{work}/cur", table).count() == 3
+
+
+def test_a_block_is_about_one_file(spark, small_dir):
+    table = new_job_folder(spark, "test_files") + "/rental_current"
+    merged = merge_rental_feed(spark, table, open_database(spark, small_dir).raw("rental_transaction"), block_size=100)
+    blocks = sum(len(b) for b in block_versions(spark, table).values())
+    assert len(merged.inputFiles()) <= blocks + 8
+
 
 def test_replayed_batch_counts_once(spark):
     target = new_job_folder(spark, "test_replay") + "/out"

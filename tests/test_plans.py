@@ -67,11 +67,10 @@ def test_date_range_filter_reaches_the_clustered_scan(spark, small_dir):
     assert "PushedFilters" in text and "rental_start_day" in text.split("PushedFilters", 1)[1].split("]", 1)[0]
 
 
-def test_stream_plans_stay_in_the_jvm(spark, small_dir):
+def test_stream_batches_stay_in_the_jvm(spark, small_dir):
     from fleet_analytics.streaming import feed as S
 
-    stream = S.feed_stream(spark, S.one_file_glob(f"{small_dir}/rental_transaction.parquet"))
-    for df in (S.newest_versions(stream), S.revenue_versions(stream)):
-        text = df._jdf.queryExecution().analyzed().toString()
-        for op in ("PythonUDF", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython"):
-            assert op not in text
+    batch = S.newest_versions(open_database(spark, small_dir).raw("rental_transaction"))
+    text = batch._jdf.queryExecution().analyzed().toString()
+    for op in ("PythonUDF", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython"):
+        assert op not in text
