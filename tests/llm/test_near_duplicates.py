@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_analytics.llm.near_duplicates import aligned_similarity, components, drop_near_duplicates, near_duplicates
+from fleet_analytics.llm.near_duplicates import SHINGLE_WORDS, aligned_similarity, components, drop_near_duplicates, near_duplicates
+from fleet_analytics.llm.words import ngrams
 from tests.llm.helpers import documents, edited, prose
 
 
@@ -62,9 +63,11 @@ def test_components_of_chains_and_stars(spark):
 
 @pytest.mark.parametrize("every, similar", [(50, True), (4, False)])
 def test_alignment_follows_edits_and_order(every, similar):
-    a = np.arange(500, dtype=np.uint64)
-    b = a.copy()
-    b[::every] += np.uint64(10_000)
+    runs = lambda words: ngrams(words, np.array([0, len(words)]), SHINGLE_WORDS)[0]
+    words = np.arange(500, dtype=np.uint64)
+    changed = words.copy()
+    changed[::every] += np.uint64(10_000)
+    a, b = runs(words), runs(changed)
     assert aligned_similarity(a, a) == 1.0
     assert (aligned_similarity(a, b) >= 0.8) == similar
     assert aligned_similarity(a, a[::-1].copy()) < 0.1

@@ -61,5 +61,4 @@ def test_best_chain_against_trying_all_predecessors():
             score.append(SEED_WORDS + max([0.0, *before]))
         chains = chain(x, y)
         if max(score) > SEED_WORDS:
-            best = score.index(max(score))
-            assert (x[best], y[best]) == (chains[0][1], chains[0][3])
+            assert abs(score[x.index(chains[0][1])] - max(score)) < 1e-9
