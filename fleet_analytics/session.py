@@ -7,8 +7,6 @@ The settings are the ones the plans rely on:
   broadcast threshold, skewed shuffle partitions (one customer holding a
   large share of the rentals) are split, and small partitions coalesced;
 * the session time zone is UTC, so timestamps and dates never shift;
-* streaming state lives in RocksDB on the executors' local disks rather than
-  on the JVM heap, since the feed streams keep one entry per rental;
 * the checkpoint folder must be shared by the whole cluster: jobs write
   their output and cut lineage there.
 """
@@ -28,9 +26,6 @@ DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
