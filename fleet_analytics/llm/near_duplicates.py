@@ -5,13 +5,13 @@ so that repeats count.  Each sketch hashes the labelled shingles, takes the few
 lowest and joins them in the order the text has them.  Texts share a sketch the
 more likely the more shingles they share in the same order.
 
-Texts that share a sketch are compared by a banded alignment of their shingles.
-The classes are the connected parts of what the comparison confirms.  Equal texts
+Texts that share a sketch are compared word by word along a banded alignment of
+their shingles.  The classes are the connected parts of what the comparison confirms.  Equal texts
 are one node throughout, so a group of copies costs no more than one text.
 
-In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  A
-larger one is split by further sketches, and all of its texts are compared with
-the bucket's first one, so the number of pairs follows the number of texts.
+In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  In a
+larger one all are compared with one leading text, and those unlike it again within
+smaller buckets, so the number of pairs follows the number of texts.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, spare_name, stored
 from fleet_analytics.llm.words import hash_words, mix, ngrams, text_batches
+from fleet_analytics.operators.versions import own_shuffle
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -97,69 +98,107 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def text_key(column: str = "text"):
+def text_key(column: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(column, F.lit(""))))
 
 
-def bucket_pairs(members: DataFrame, leader) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the members of buckets too large to compare all with all.
+def ordered_pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    ``members`` has ``bucket`` and ``text_key``; ``leader`` picks a large bucket's
-    text that all others are compared with.
+
+def sized(members: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold more than one text, with the bucket's ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(sizes, "bucket")
+
+
+def small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs within each small bucket, but for those that both are ``linked``."""
+    member = F.struct("text_key", "linked")
+    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set(member)).alias("all"))
+    first = small.select(F.posexplode("all").alias("i", "a"), "all")
+    pairs = first.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
+    return pairs.where("NOT (a.linked AND b.linked)").select("a.text_key", "b.text_key").toDF("a", "b")
+
+
+def led(members: DataFrame) -> DataFrame:
+    """Members of large buckets with the ``leader`` they are compared with.
+
+    It is the text that is in most large buckets.  A group of near copies thus has
+    the same few leaders in all of its buckets, and a text few comparisons.
     """
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), leader("text_key").alias("leader"))
-    shared = stored(members.join(sizes.where("size > 1"), "bucket"), "near_duplicates")
-    small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("text_key")).alias("keys"))
-    first = small.select(F.posexplode("keys").alias("i", "a"), "keys")
-    all_pairs = first.select("a", F.explode(F.expr("slice(keys, i + 2, size(keys))")).alias("b"))
-    large = shared.where(F.col("size") > SMALL_BUCKET)
-    led = large.where("text_key <> leader").select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b"))
-    return all_pairs.union(led), large.select("bucket", "text_key")
-
-
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of text keys that share a sketch."""
-    members = texts.select(F.explode("sketches").alias("bucket"), "text_key")
-    pairs, crowded = bucket_pairs(members, F.min)
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    leaders = large.groupBy("bucket", own_shuffle("bucket")).agg(F.max(F.struct("rank", "text_key")).alias("best"))
+    return large.join(leaders.select("bucket", F.col("best.text_key").alias("leader")), "bucket")
+
+
+def sketch_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts that share a sketch.
+
+    What isn't like the leader of its large bucket is compared again within
+    smaller ones, whose texts have one more sketch in common.
+    """
+    members = stored(sized(texts.select(F.explode("sketches").alias("bucket"), "text_key")), "near_duplicates")
+    ranks = members.where(F.col("size") > SMALL_BUCKET).groupBy("text_key").agg(F.count(F.lit(1)).alias("rank"))
+    large = stored(led(members.join(ranks, "text_key")), "near_duplicates")
+    pairs = small_bucket_pairs(members.withColumn("linked", F.lit(False)))
+    pairs = pairs.union(large.where("text_key <> leader").select(*ordered_pair("text_key", "leader")))
+    links = confirmed_links(docs, texts, pairs.distinct())
+
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("text_key", "leader").withColumn("found", F.lit(True))
+    large = large.join(both, ["text_key", "leader"], "left")
+    linked = F.coalesce("found", F.col("text_key") == F.col("leader")).alias("linked")
+    large = stored(large.select("bucket", "text_key", "rank", linked), "near_duplicates")
+    if large.where("NOT linked").isEmpty():
+        return links
+    mixed = large.where("NOT linked").select("bucket").distinct()
+    finer = large.join(mixed, "bucket", "left_semi").join(texts.select("text_key", "sketches"), "text_key")
     at = F.array_position("sketches", F.col("bucket"))
-    finer = crowded.join(texts.select("text_key", "sketches"), "text_key").select(
-        "text_key",
-        F.explode(
-            F.array(*(F.xxhash64("bucket", F.get("sketches", ((at + i) % SKETCHES).cast("int"))) for i in (0, 1, 2)))
-        ).alias("bucket"),
-    )
-    more, _ = bucket_pairs(finer, F.max)
-    return pairs.union(more).distinct()
+    further = [F.xxhash64("bucket", F.get("sketches", ((at + i) % SKETCHES).cast("int"))) for i in range(3)]
+    finer = finer.select("text_key", "rank", "linked", F.explode(F.array(*further)).alias("bucket"))
+    finer = stored(sized(finer), "near_duplicates")
+    more = led(finer).where("NOT linked AND text_key <> leader").select(*ordered_pair("text_key", "leader"))
+    more = small_bucket_pairs(finer).union(more).distinct()
+    return links.union(confirmed_links(docs, texts, more)).dropDuplicates(["a", "b"])
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the longer text's words that an alignment finds in the other, in order.
+    """Share of the longer text's words that the alignment pairs with an equal word.
 
-    The texts come as shingle hashes.  The alignment is a longest common
-    subsequence of them in which each lies within a band around the diagonal; a
-    word is found when an aligned shingle holds it.
+    Anchors are the shingles that both have, as a longest common subsequence within
+    a band around the diagonal.  Words between two anchors are compared at the
+    distance that the one before or the one after sets.  Texts shorter than a
+    shingle are similar only if equal.
     """
     long, short = max(len(a), len(b)), min(len(a), len(b))
-    words = long + SHINGLE_WORDS - 1
-    if short + SHINGLE_WORDS - 1 < SIMILARITY * words:
+    if short < SHINGLE_WORDS:
+        return float(np.array_equal(a, b))
+    if short < SIMILARITY * long:
         return 0.0
-    band = max(MIN_BAND, int(BAND * long))
-    order = np.argsort(b, kind="stable")
-    low = np.searchsorted(b[order], a, "left")
-    count = np.searchsorted(b[order], a, "right") - low
-    i = np.repeat(np.arange(len(a)), count)
+    runs_a, runs_b = (ngrams(words, np.array([0, len(words)]), SHINGLE_WORDS)[0] for words in (a, b))
+    order = np.argsort(runs_b, kind="stable")
+    ranked = runs_b[order]
+    low = np.searchsorted(ranked, runs_a, "left")
+    count = np.searchsorted(ranked, runs_a, "right") - low
+    i = np.repeat(np.arange(len(runs_a)), count)
     # of a shingle's places in b, the last comes first, so that none is used twice
     back = np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
     j = order[np.repeat(low + count - 1, count) - back]
-    near = np.abs(i - j) <= band
+    near = np.abs(i - j) <= max(MIN_BAND, int(BAND * long))
     i, j = i[near], j[near]
     if np.any(np.diff(j) <= 0):
         kept = rising(j)
         i, j = i[kept], j[kept]
     if not len(i):
         return 0.0
-    found = min(np.minimum(np.diff(places), SHINGLE_WORDS).sum() for places in (i, j)) + SHINGLE_WORDS
-    return float(found / words)
+    place = np.arange(len(a))
+    after = np.searchsorted(i, place, "right")
+    equal = np.zeros(len(a), bool)
+    for anchor in (np.maximum(after - 1, 0), np.minimum(after, len(i) - 1)):
+        other = place + j[anchor] - i[anchor]
+        inside = (other >= 0) & (other < len(b))
+        equal |= inside & (b[np.where(inside, other, 0)] == a)
+    return float(equal.sum() / long)
 
 
 def rising(values: np.ndarray) -> list[int]:
@@ -182,8 +221,7 @@ def rising(values: np.ndarray) -> list[int]:
 def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_batches(iter([whole]), "text_a"):
-            a, at_a = shingles(batch.column("text_a"))
-            b, at_b = shingles(batch.column("text_b"))
+            (a, at_a), (b, at_b) = (hash_words(batch.column(c)) for c in ("text_a", "text_b"))
             found = [aligned_similarity(a[at_a[i] : at_a[i + 1]], b[at_b[i] : at_b[i + 1]]) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"]
@@ -191,7 +229,7 @@ def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def confirmed_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts are similar enough, with their ``similarity``."""
+    """The pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
     pairs = stored(pairs, "near_duplicates")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     needed = needed.join(texts.select("text_key", F.col("first_id").alias("doc_id")), "text_key")
@@ -201,7 +239,8 @@ def confirmed_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> Data
     bodies = stored(bodies, "near_duplicates")
     side = lambda n: bodies.select(F.col("text_key").alias(n), F.col("text").alias(f"text_{n}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare_batches, "a binary, b binary, similarity double").where(F.col("similarity") >= SIMILARITY)
+    compared = both.mapInArrow(compare_batches, "a binary, b binary, similarity double")
+    return stored(compared.where(F.col("similarity") >= SIMILARITY), "near_duplicates")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -215,13 +254,13 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("low")).withColumn("low", F.least("node", "low"))
         larger = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.col("low").alias("root"))
-        larger = larger.distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("low"))
         moved = larger.join(least, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("low").alias("root"))
         edges = stored(moved.where("node <> root").distinct(), "components")
-        twice = edges.groupBy("node").count().where("count > 1")
-        inner = edges.join(edges.select(F.col("node").alias("root")), "root", "left_semi")
-        if twice.isEmpty() and inner.isEmpty():
+        # Only stars are left when no node has two roots and no root has one itself.
+        ends = edges.select("node", F.lit(1).alias("below"), F.lit(0).alias("above"))
+        ends = ends.union(edges.select("root", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        if ends.where("below > 1 OR below + above > 1").isEmpty():
             return edges
 
 
@@ -231,16 +270,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_key`` (digest of the text), ``class_id`` (least
     ``doc_id`` of the class), ``class_size`` (documents in it), ``links``
     (confirmed links of the text) and ``kept``, true for one document of each
-    class.  Documents are similar when at least ``SIMILARITY`` of the longer one's words
-    lie in five-word shingles that both have in the same order.  Null counts as empty; texts without a word are equal to
-    each other.  A null ``doc_id`` is the last choice for keeping.  Only
-    ``doc_id`` and ``text`` are read.
+    class.  Documents are similar when an alignment pairs at least ``SIMILARITY`` of
+    the longer one's words with equal ones.  Null counts as empty, and texts without
+    a word are equal to each other.  A null ``doc_id`` is the last choice for
+    keeping.  Only ``doc_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(sketch_batches, SKETCH_SCHEMA)
     rows = stored(sketched.withColumn("row", F.monotonically_increasing_id()), "near_duplicates")
     texts = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches")), "near_duplicates")
-    links = stored(confirmed_links(docs, texts, candidate_pairs(texts)), "near_duplicates")
+    links = sketch_links(docs, texts)
     stars = components(links).withColumnRenamed("node", "text_key")
     counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
     members = rows.select("row", "doc_id", "text_key").join(stars, "text_key", "left").join(counts, "text_key", "left")

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_analytics.llm.near_duplicates import SHINGLE_WORDS, aligned_similarity, components, drop_near_duplicates, near_duplicates
-from fleet_analytics.llm.words import ngrams
+from fleet_analytics.llm.near_duplicates import aligned_similarity, components, drop_near_duplicates, near_duplicates
 from tests.llm.helpers import documents, edited, prose
 
 
@@ -61,13 +60,13 @@ def test_components_of_chains_and_stars(spark):
     assert all(roots[i] == 100 for i in range(101, 130)) and len(roots) == 20 + 19 + 29
 
 
-@pytest.mark.parametrize("every, similar", [(50, True), (4, False)])
-def test_alignment_follows_edits_and_order(every, similar):
-    runs = lambda words: ngrams(words, np.array([0, len(words)]), SHINGLE_WORDS)[0]
-    words = np.arange(500, dtype=np.uint64)
-    changed = words.copy()
-    changed[::every] += np.uint64(10_000)
-    a, b = runs(words), runs(changed)
+@pytest.mark.parametrize("every", [50, 12, 7])
+def test_alignment_counts_the_words_that_agree(every):
+    a = np.arange(504, dtype=np.uint64)
+    b = a.copy()
+    b[::every] += np.uint64(10_000)
+    moved = np.insert(b, 100, np.arange(20_000, 20_010, dtype=np.uint64))
     assert aligned_similarity(a, a) == 1.0
-    assert (aligned_similarity(a, b) >= 0.8) == similar
+    assert aligned_similarity(a, b) == pytest.approx(1 - 1 / every, abs=0.003)
+    assert aligned_similarity(a, moved) == pytest.approx((504 * (1 - 1 / every)) / 514, abs=0.01)
     assert aligned_similarity(a, a[::-1].copy()) < 0.1
