@@ -293,10 +293,15 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on a fixed sample of labelled documents outside the held-out fifth."""
+    """Fit on a fixed sample of labelled documents outside the held-out fifth.
+
+    The sample's ids are drawn first.  They are ``TRAINING_DOCUMENTS`` at most, so
+    they can be sent to every task, and no text is moved but those of the sample.
+    """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = docs.select("doc_id", "text").where((F.length("text") <= TRAINING_CHARS) & ~is_held_out(F.col("doc_id")))
-    sample = usable.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toArrow()
+    drawn = known.where(~is_held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS)
+    sample = texts.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").limit(TRAINING_DOCUMENTS).toArrow()
     return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
 
 
