@@ -25,8 +25,8 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 DEPTH = 8  # numbers that stand for a byte
-TRAINING_WINDOWS = 16_000  # the network is fitted on so many windows at most
-EPOCHS = 8
+TRAINING_WINDOWS = 6_000  # the network is fitted on so many windows at most
+EPOCHS = 5
 STEP = 64
 UNKNOWN = "und"
 
@@ -67,9 +67,34 @@ class ByteNetwork:
             where.append(at)
         return np.hstack(best) + self.offsets, np.hstack(where)
 
+    def tables(self) -> list[list[tuple[int, int, np.ndarray]]]:
+        """Each width's filters as tables: what one byte, or two in a row, add to a response.
+
+        Looking two bytes up at once is several times faster than multiplying.
+        """
+        found = []
+        for width, kernel in zip(WIDTHS, self.filters):
+            single = [self.bytes @ kernel[i * DEPTH : (i + 1) * DEPTH] for i in range(width)]
+            pairs = [(i, 2, (single[i][:, None] + single[i + 1]).reshape(-1, FILTERS)) for i in range(0, width - 1, 2)]
+            found.append(pairs + [(width - 1, 1, single[-1])] * (width % 2))
+        return found
+
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        found = [self._log_softmax(np.maximum(self.responses(rows[i : i + 512])[0], 0)) for i in range(0, len(rows), 512)]
-        return np.vstack(found) if found else np.zeros((0, len(self.languages)), np.float32)
+        """Of every language for every window."""
+        tables, found = self.tables(), [np.zeros((0, len(self.bias)), np.float32)]
+        for at in range(0, len(rows), 64):
+            part = rows[at : at + 64].astype(np.intp)
+            lookup = {1: part, 2: part[:, :-1] * 256 + part[:, 1:]}
+            best = []
+            for width, steps in zip(WIDTHS, tables):
+                count = WINDOW - width + 1
+                added = [table.take(lookup[span][:, i : i + count], axis=0) for i, span, table in steps]
+                total = added[0]
+                for more in added[1:]:
+                    total += more
+                best.append(total.max(axis=1))
+            found.append(self._log_softmax(np.maximum(np.hstack(best) + self.offsets, 0)))
+        return np.vstack(found)
 
     def _log_softmax(self, pooled: np.ndarray) -> np.ndarray:
         logits = pooled @ self.out + self.bias
