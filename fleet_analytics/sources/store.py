@@ -67,7 +67,8 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def new_version(self) -> str:
-        return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+        seconds, nanos = divmod(time.time_ns(), 10**9)
+        return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"-{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
     def table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}"
