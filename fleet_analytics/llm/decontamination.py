@@ -1,11 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: shared n-grams, then local alignment.
 
 One pass over the corpus finds every place that has a run of four words in common
-with a test item, and keeps the words around it.  Counting those finds shows how
-common each run is.  Of each stretch of an item the rarest run becomes a seed, so
-common phrases rarely seed anything, yet no copied stretch is without a seed.  The
-seeds join passages to items, and a Smith-Waterman alignment scores how much of
-the item the passage holds, through edits, insertions and omissions.
+with a test item, and keeps the words around it.  Each passage is joined to every
+item that it shares a run with.  A Smith-Waterman alignment scores how much of the
+item the passage holds, through edits, insertions and omissions.  It is left out
+where the passage has too few of the item's words to reach the least score.
 
 What is sent to every task is a bit array of bounded size that sieves the
 corpus's n-grams; its few false positives end in the exact join.
@@ -17,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, spare_name, stored
@@ -25,7 +24,6 @@ from fleet_analytics.llm.near_duplicates import text_key
 from fleet_analytics.llm.words import hash_words, ngrams, text_batches
 
 SEED_WORDS = 4
-STRETCH = 6  # of so many runs in a row, the rarest is a seed
 SIMILARITY = 0.5  # alignment score over that of a perfect copy
 SIEVE_BITS = 1 << 26
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -91,12 +89,15 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def may_reach(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether ``passage`` has enough of the item's words for an alignment to score ``SIMILARITY``."""
+    return np.isin(item, passage).sum() >= SIMILARITY * len(item)
+
+
 def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            local_alignment(batch.column("words")[i].values.to_numpy(), batch.column("passage")[i].values.to_numpy())
-            for i in range(batch.num_rows)
-        ]
+        sides = [(batch.column("words")[i].values.to_numpy(), batch.column("passage")[i].values.to_numpy()) for i in range(batch.num_rows)]
+        found = [local_alignment(*side) if may_reach(*side) else (0, 0) for side in sides]
         sizes = [len(batch.column("words")[i].values) for i in range(batch.num_rows)]
         scores = [s / (MATCH * n) for (s, _), n in zip(found, sizes)]
         ends = [e + batch.column("start")[i].as_py() for i, (_, e) in enumerate(found)]
@@ -107,18 +108,6 @@ def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def rare_seeds(items: DataFrame, finds: DataFrame) -> DataFrame:
-    """``gram`` and ``item_id``: the rarest run of every stretch of an item."""
-    counts = finds.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("seen"))
-    grams = items.select("item_id", F.posexplode("grams").alias("pos", "gram")).join(counts, "gram", "left")
-    rarity = F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "gram")
-    stretch = Window.partitionBy("item_id").orderBy("pos").rowsBetween(0, STRETCH - 1)
-    # A run that the corpus doesn't have can't find anything, but it must not
-    # take the place of one that does.
-    present = F.when(F.col("seen") > 0, rarity)
-    return grams.select("item_id", F.min(present).over(stretch)["gram"].alias("gram")).where("gram IS NOT NULL").distinct()
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a copy of a test item, edited or not.
 
@@ -147,8 +136,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     finds = stored(texts.mapInArrow(passage_finder(sieve, reach), schema), "decontamination")
     finds = finds.withColumn("find", F.monotonically_increasing_id())
     finds = stored(finds, "decontamination")
-    seeds = rare_seeds(items, finds)
-    pairs = finds.select("find", F.explode("grams").alias("gram")).join(seeds, "gram").select("find", "item_id").distinct()
+    runs = items.select("item_id", F.explode("grams").alias("gram")).distinct()
+    pairs = finds.select("find", F.explode("grams").alias("gram")).join(runs, "gram").select("find", "item_id").distinct()
     both = pairs.join(finds.drop("grams"), "find").join(items.select("item_id", "words"), "item_id")
     aligned = both.select("doc_id", "text_key", "item_id", "start", "words", "passage").mapInArrow(
         align_batches, "doc_id long, text_key binary, item_id long, similarity double, end_word int"

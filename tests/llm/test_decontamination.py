@@ -32,6 +32,14 @@ def test_copies_are_found_and_short_quotes_are_not(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 7, 8]
 
 
+def test_edited_copy_beside_exact_copies(spark):
+    item = prose(300, 30)
+    rows = [(1, around(item, 21)), (2, around(edited(item, 6), 23)), (3, around(item, 25)), (4, around([], 27))]
+    found = contaminated(documents(spark, rows), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    scores = {r.doc_id: r.similarity for r in found.collect()}
+    assert set(scores) == {1, 2, 3} and 0.7 < scores[2] < 0.8
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert contaminated(documents(spark, []), items).count() == 0
