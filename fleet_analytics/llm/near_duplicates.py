@@ -10,8 +10,9 @@ their shingles.  The classes are the connected parts of what the comparison conf
 are one node throughout, so a group of copies costs no more than one text.
 
 In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  In a
-larger one all are compared with one leading text, and those unlike it again within
-smaller buckets, so the number of pairs follows the number of texts.
+larger one all are compared with a few leading texts, then with leaders chosen from
+those that no leader was like, until none is left.  The number of pairs thus follows
+the number of texts times that of the different kinds of text in a bucket.
 """
 
 from __future__ import annotations
@@ -21,18 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, spare_name, stored
 from fleet_analytics.llm.words import hash_words, mix, ngrams, text_batches
-from fleet_analytics.operators.versions import own_shuffle
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 LOWEST = 2
 SMALL_BUCKET = 8
+MORE_LEADERS = 4  # times as many in each round
 BAND = 0.25  # how far an aligned shingle may lie off the diagonal, as a share of the text
 MIN_BAND = 16
 
@@ -113,53 +114,48 @@ def sized(members: DataFrame) -> DataFrame:
 
 
 def small_bucket_pairs(members: DataFrame) -> DataFrame:
-    """All pairs within each small bucket, but for those that both are ``linked``."""
-    member = F.struct("text_key", "linked")
-    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set(member)).alias("all"))
+    """All pairs within each small bucket."""
+    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("text_key")).alias("all"))
     first = small.select(F.posexplode("all").alias("i", "a"), "all")
-    pairs = first.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
-    return pairs.where("NOT (a.linked AND b.linked)").select("a.text_key", "b.text_key").toDF("a", "b")
+    return first.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
 
 
-def led(members: DataFrame) -> DataFrame:
-    """Members of large buckets with the ``leader`` they are compared with.
+def leading(waiting: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` texts of each bucket as ``leader``: those that are in most large buckets.
 
-    It is the text that is in most large buckets.  A group of near copies thus has
-    the same few leaders in all of its buckets, and a text few comparisons.
+    A group of near copies thus has the same few leaders in all of its buckets, and
+    a text few comparisons.
     """
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    leaders = large.groupBy("bucket", own_shuffle("bucket")).agg(F.max(F.struct("rank", "text_key")).alias("best"))
-    return large.join(leaders.select("bucket", F.col("best.text_key").alias("leader")), "bucket")
+    order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "text_key")
+    first = waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count)
+    return first.select("bucket", F.col("text_key").alias("leader"))
 
 
 def sketch_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between texts that share a sketch.
 
-    What isn't like the leader of its large bucket is compared again within
-    smaller ones, whose texts have one more sketch in common.
+    In the end every text of a large bucket is like one of its leaders, or has been
+    compared with all of the bucket's texts as a leader itself.
     """
     members = stored(sized(texts.select(F.explode("sketches").alias("bucket"), "text_key")), "near_duplicates")
-    ranks = members.where(F.col("size") > SMALL_BUCKET).groupBy("text_key").agg(F.count(F.lit(1)).alias("rank"))
-    large = stored(led(members.join(ranks, "text_key")), "near_duplicates")
-    pairs = small_bucket_pairs(members.withColumn("linked", F.lit(False)))
-    pairs = pairs.union(large.where("text_key <> leader").select(*ordered_pair("text_key", "leader")))
-    links = confirmed_links(docs, texts, pairs.distinct())
-
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("text_key", "leader").withColumn("found", F.lit(True))
-    large = large.join(both, ["text_key", "leader"], "left")
-    linked = F.coalesce("found", F.col("text_key") == F.col("leader")).alias("linked")
-    large = stored(large.select("bucket", "text_key", "rank", linked), "near_duplicates")
-    if large.where("NOT linked").isEmpty():
-        return links
-    mixed = large.where("NOT linked").select("bucket").distinct()
-    finer = large.join(mixed, "bucket", "left_semi").join(texts.select("text_key", "sketches"), "text_key")
-    at = F.array_position("sketches", F.col("bucket"))
-    further = [F.xxhash64("bucket", F.get("sketches", ((at + i) % SKETCHES).cast("int"))) for i in range(3)]
-    finer = finer.select("text_key", "rank", "linked", F.explode(F.array(*further)).alias("bucket"))
-    finer = stored(sized(finer), "near_duplicates")
-    more = led(finer).where("NOT linked AND text_key <> leader").select(*ordered_pair("text_key", "leader"))
-    more = small_bucket_pairs(finer).union(more).distinct()
-    return links.union(confirmed_links(docs, texts, more)).dropDuplicates(["a", "b"])
+    tried = stored(small_bucket_pairs(members).distinct(), "near_duplicates")
+    links = confirmed_links(docs, texts, tried)
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    ranks = large.groupBy("text_key").agg(F.count(F.lit(1)).alias("rank"))
+    large = stored(large.join(ranks, "text_key").select("bucket", "text_key", "rank"), "near_duplicates")
+    waiting, count = large, 1
+    while not waiting.isEmpty():
+        leaders = stored(leading(waiting, count), "near_duplicates")
+        pairs = large.join(leaders, "bucket").where("text_key <> leader").select(*ordered_pair("text_key", "leader")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near_duplicates")
+        tried = tried.union(pairs)
+        links = links.union(confirmed_links(docs, texts, pairs))
+        both = links.select("a", "b").union(links.select("b", "a")).toDF("text_key", "leader")
+        like = waiting.join(leaders, "bucket").join(both, ["text_key", "leader"], "left_semi").select("bucket", "text_key")
+        done = like.union(leaders).distinct()
+        waiting = stored(waiting.join(done, ["bucket", "text_key"], "left_anti"), "near_duplicates")
+        count *= MORE_LEADERS
+    return links
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -229,8 +225,7 @@ def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def confirmed_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
-    pairs = stored(pairs, "near_duplicates")
+    """Those of the stored pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     needed = needed.join(texts.select("text_key", F.col("first_id").alias("doc_id")), "text_key")
     own = docs.select("doc_id", "text", text_key().alias("key"))

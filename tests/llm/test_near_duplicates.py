@@ -39,6 +39,15 @@ def test_large_group_of_different_near_copies(spark):
     assert frozenset(range(150)) in classes(found) and len(classes(found)) == 31
 
 
+def test_copies_among_many_texts_with_the_same_boilerplate(spark):
+    shared, rows = prose(70, 150), [(1000 + i, " ".join(prose(70, 150) + prose(2000 + i, 50))) for i in range(60)]
+    for i in range(0, 60, 2):
+        own = prose(3000 + i, 50)
+        rows += [(i, " ".join(shared + own)), (i + 1, " ".join(shared + own[:18] + prose(4000 + i, 32)))]
+    found = classes(near_duplicates(documents(spark, rows)).collect())
+    assert found == {frozenset([i, i + 1]) for i in range(0, 60, 2)} | {frozenset([1000 + i]) for i in range(60)}
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     long = " ".join(prose(9, 30000))
     rows = [(1, None), (2, ""), (3, " .. "), (4, "two words"), (5, "Two words!"), (6, "two other"), (7, long), (8, long + " end"),
