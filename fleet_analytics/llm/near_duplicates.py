@@ -1,9 +1,11 @@
 """Near-duplicate documents by Order MinHash.
 
-A text's shingles (runs of five words) are labelled with their occurrence number,
+A text's shingles (runs of three words) are labelled with their occurrence number,
 so that repeats count.  Each sketch hashes the labelled shingles, takes the few
 lowest and joins them in the order the text has them.  Texts share a sketch the
-more likely the more shingles they share in the same order.
+more likely the more shingles they share in the same order.  Shingles are short and
+sketches many enough that copies with a fifth of their words replaced here and there
+nearly always share one.
 
 Texts that share a sketch are compared word by word along a banded alignment of
 their shingles.  The classes are the connected parts of what the comparison confirms.  Equal texts
@@ -28,9 +30,9 @@ from pyspark.sql import functions as F
 from fleet_analytics.llm.common import read_table, spare_name, stored
 from fleet_analytics.llm.words import hash_words, mix, ngrams, text_batches
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 3
 SIMILARITY = 0.8
-SKETCHES = 16
+SKETCHES = 32
 LOWEST = 2
 SMALL_BUCKET = 8
 MORE_LEADERS = 4  # times as many in each round

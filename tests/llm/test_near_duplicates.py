@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_analytics.llm.near_duplicates import aligned_similarity, components, drop_near_duplicates, near_duplicates
+from fleet_analytics.llm.near_duplicates import (
+    SIMILARITY, aligned_similarity, components, drop_near_duplicates, near_duplicates, order_minhash, shingles,
+)
+from fleet_analytics.llm.words import hash_words
 from tests.llm.helpers import documents, edited, prose
 
 
@@ -69,6 +73,24 @@ def test_components_of_chains_and_stars(spark):
     assert all(roots[i] == 100 for i in range(101, 130)) and len(roots) == 20 + 19 + 29
 
 
+def test_copies_at_the_least_similarity_share_a_sketch():
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(400):
+        words = prose(i, 200)
+        changed = words.copy()
+        for k in rng.choice(200, 39, replace=False):
+            changed[k] = f"edit{i}x{k}"
+        texts += [" ".join(words), " ".join(changed)]
+    texts = pa.array(texts)
+    words, rows = hash_words(texts)
+    each = [words[a:b] for a, b in zip(rows, rows[1:])]
+    similar = np.array([aligned_similarity(a, b) >= SIMILARITY for a, b in zip(each[::2], each[1::2])])
+    sketches = order_minhash(*shingles(texts))
+    together = (sketches[::2] == sketches[1::2]).any(axis=1)
+    assert similar.mean() > 0.95 and together[similar].mean() > 0.95
+
+
 @pytest.mark.parametrize("every", [50, 12, 7])
 def test_alignment_counts_the_words_that_agree(every):
     a = np.arange(504, dtype=np.uint64)
