@@ -3,7 +3,11 @@
 Of every 16 runs of six words a text keeps the one with the lowest hash, so any
 two copies of a passage keep the same ones.  A kept run that several documents
 have matches each of them with the first that has it, one match per occurrence,
-however many share it.  The matches of two documents are chained: in order in both,
+however many share it.  Where earlier documents quote different parts of a passage,
+its runs have different first documents.  There all kept runs of a stretch of 50
+words also count as one unit, which has a first document of its own.  An earlier
+document that has a unit's runs but not 50 words of the passage can still stand
+before one that has them all.  The matches of two documents are chained: in order in both,
 with a cost for gaps, by dynamic programming over a Fenwick tree.  The words of each
 chain are then aligned to find where the passage starts and ends and how much of
 it agrees, so edited copies are found as well.
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, stored
 from fleet_analytics.llm.near_duplicates import rising, text_key
-from fleet_analytics.llm.words import hash_words, ngrams, text_batches
+from fleet_analytics.llm.words import BASE, hash_words, mix, ngrams, text_batches
 
 SEED_WORDS = 6
 WINDOW = 16  # a power of two
@@ -66,15 +70,89 @@ def seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def shared_seeds(rows: DataFrame) -> DataFrame:
-    """``row``, ``place``, and ``first_row``, ``first_place`` of the seed's first document."""
-    seeds = rows.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("row", "s.seeds", "s.places")
-    seeds = seeds.toDF("row", "seed", "place")
+def with_first(seeds: DataFrame) -> DataFrame:
+    """The ``seeds`` that several documents have, with the first of them as ``first_row``."""
     owners = seeds.groupBy("seed").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
     owners = owners.where("first_row < last_row").drop("last_row")
-    repeats = stored(seeds.join(owners, "seed"), "repeated_passages")
+    return stored(seeds.join(owners, "seed"), "repeated_passages")
+
+
+def with_first_place(repeats: DataFrame) -> DataFrame:
+    """Later occurrences of each seed with its ``first_place`` in the first document."""
     first = repeats.where("row = first_row").groupBy("seed").agg(F.min("place").alias("first_place"))
-    return repeats.where("row > first_row").join(first, "seed").select("row", "first_row", "place", "first_place")
+    return repeats.where("row > first_row").join(first, "seed")
+
+
+def stretch_units(row: np.ndarray, place: np.ndarray, seed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Units of the stretches of ``MIN_WORDS`` words whose seeds have different first documents.
+
+    Returns where each unit begins and ends among the seeds, and its hash.  The seeds
+    come sorted by row and place.  A unit holds the lowest seed of every window within
+    its stretch, so it depends on nothing outside and any copy has the same.
+    """
+    reach = MIN_WORDS - SEED_WORDS + 1 - WINDOW  # from a stretch's first window to its last
+    text = np.cumsum(np.append(False, np.diff(row) != 0))
+    at = place.astype(np.int64) + text * (int(place.max()) + 4 * MIN_WORDS)
+    # Each seed is the lowest of the windows that start from low to high.
+    low, high = at - WINDOW + 1, at.copy()
+    for d in range(1, min(WINDOW, len(at))):
+        near = at[d:] - at[:-d] < WINDOW
+        left = near & (seed[:-d] < seed[d:])
+        low[d:][left] = np.maximum(low[d:][left], at[:-d][left] + 1)
+        right = near & (seed[d:] <= seed[:-d])
+        high[:-d][right] = np.minimum(high[:-d][right], at[d:][right] - WINDOW)
+    low = np.maximum(low, at - place)
+    kept = np.flatnonzero(low <= high)
+    low, high = low[kept], high[kept]
+    start = np.unique(np.concatenate([low, low - reach, high - reach]))
+    i, j = np.searchsorted(high, start), np.searchsorted(low, start + reach, "right") - 1
+    fits = (i < len(kept)) & (j > i)
+    start, i, j = start[fits], i[fits], j[fits]
+    gaps = np.append(0, np.cumsum(low[1:] != high[:-1] + 1))
+    mixed = np.append(0, np.cumsum(np.diff(first[kept]) != 0))
+    whole = (low[i] <= start) & (high[j] >= start + reach) & (gaps[i] == gaps[j]) & (mixed[i] != mixed[j])
+    i, j = np.unique(np.array([i[whole], j[whole]]), axis=1)
+    total = np.zeros(len(i), np.uint64)
+    for k in range(int((j - i).max()) + 1 if len(i) else 0):
+        inside = i + k <= j
+        total[inside] = mix(total[inside] * BASE + seed[kept[i[inside] + k]])
+    return kept[i], kept[j], total
+
+
+def unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Units of each document; the rows come sorted by document and place."""
+    names = ["row", "place", "seed", "first_row"]
+    rest = [np.zeros(0, np.int64)] * 4
+
+    def units(table: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        row, place, seed, first = table
+        if len(row):
+            i, j, found = stretch_units(row, place, seed.view(np.uint64), first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[i]), pa.array(found.view(np.int64)), pa.array(place[i], pa.int32()), pa.array(place[j] - place[i], pa.int32())],
+                ["row", "seed", "place", "span"],
+            )
+
+    for batch in batches:
+        table = [np.append(r, batch.column(n).to_numpy().astype(np.int64)) for r, n in zip(rest, names)]
+        cut = int(np.searchsorted(table[0], table[0][-1])) if len(table[0]) else 0
+        rest = [c[cut:] for c in table]
+        yield from units([c[:cut] for c in table])
+    yield from units(rest)
+
+
+def shared_seeds(rows: DataFrame) -> DataFrame:
+    """``row``, ``place``, and ``first_row``, ``first_place`` of the first document with the seed or unit."""
+    seeds = rows.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("row", "s.seeds", "s.places")
+    repeats = with_first(seeds.toDF("row", "seed", "place"))
+    columns = ["row", "first_row", "place", "first_place"]
+    by_place = repeats.select("row", "place", "seed", "first_row").repartition("row").sortWithinPartitions("row", "place")
+    units = stored(by_place.mapInArrow(unit_batches, "row long, seed long, place int, span int"), "repeated_passages")
+    # A unit matches at both of its ends, so that it makes a chain by itself.
+    ends = F.explode(F.array(F.lit(0), F.col("span"))).alias("end")
+    matched = with_first_place(with_first(units)).select(*columns, ends)
+    matched = matched.select("row", "first_row", F.col("place") + F.col("end"), F.col("first_place") + F.col("end"))
+    return with_first_place(repeats).select(*columns).union(matched)
 
 
 def chain(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
@@ -116,6 +194,9 @@ def chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rest = [np.zeros(0, np.int64)] * 4
 
     def chains(table: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if len(table[0]):  # a seed and a unit can give the same match
+            new = np.append(True, np.any([np.diff(c) != 0 for c in table], axis=0))
+            table = [c[new] for c in table]
         row, first, x, y = table
         cuts = np.append(np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(first) != 0))), len(row)) if len(row) else [0]
         out = [
@@ -217,7 +298,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     seeded = texts.mapInArrow(seed_batches, "doc_id long, text_key binary, seeds array<long>, places array<int>")
     rows = stored(seeded.withColumn("row", F.monotonically_increasing_id()), "repeated_passages")
-    matches = shared_seeds(rows).repartition("row", "first_row").sortWithinPartitions("row", "first_row", "place")
+    matches = shared_seeds(rows).repartition("row", "first_row").sortWithinPartitions("row", "first_row", "place", "first_place")
     chains = matches.mapInArrow(chain_batches, "row long, first_row long, x0 long, x1 long, y0 long, y1 long")
     # Chains whose passage can't reach the least length even with full windows beyond its ends.
     chains = chains.where(F.col("x1") - F.col("x0") + SEED_WORDS + 2 * (WINDOW + SEED_WORDS) >= MIN_WORDS)

@@ -28,6 +28,19 @@ def test_passages_are_found_with_their_place(spark):
     assert by_pair[5, 4].end_word - by_pair[5, 4].start_word >= 75
 
 
+def test_passages_whose_parts_are_quoted_earlier(spark):
+    rows, expected = [], set()
+    for i in range(0, 400, 10):
+        passage = prose(6000 + i, 70)
+        around = lambda k, words: " ".join(prose(7000 + i + k, 40) + words + prose(8000 + i + k, 40))
+        parts = [passage[:24], passage[24:47], passage[47:], passage, passage]
+        rows += [(i + k, around(k, words)) for k, words in enumerate(parts)]
+        expected.add((i + 4, i + 3))
+    found = repeated_passages(documents(spark, rows).coalesce(1)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == expected and len(found) == len(expected)
+    assert all((r.start_word, r.end_word, r.source_start) == (40, 110, 40) for r in found)
+
+
 def test_copies_and_repeated_rows_match_the_first(spark):
     text = " ".join(prose(20, 300))
     docs = documents(spark, [(i, text) for i in (3, 1, 2, 2, None)]).coalesce(1)
