@@ -60,13 +60,12 @@ def rental_cost_quantiles(db: HireDatabase, quantiles=QUANTILES, accuracy: int =
     return summary.select(F.inline(rows))
 
 
-def heavy_renters(db: HireDatabase, k: int = 10, min_share: float = 0.001) -> DataFrame:
-    """The customers with the most current rentals, at most ``k`` of them.
+def heavy_renters(db: HireDatabase, min_share: float = 0.001) -> DataFrame:
+    """Every customer with at least ``min_share`` of all customers' current rentals.
 
-    Counts per customer come from a hash aggregate whose map-side partial
-    step combines a dominant account inside every task; the counts are
-    exact.  Customers below ``min_share`` of all customer rentals are never
-    reported.  The top-k is planned as ``TakeOrderedAndProject``.
+    Counts per customer come from a hash aggregate whose map-side partial step
+    combines a dominant account inside every task; the counts are exact.  At most
+    ``1 / min_share`` customers can qualify, most rentals first.
     """
     counts = (
         db.current_rentals()
@@ -75,8 +74,4 @@ def heavy_renters(db: HireDatabase, k: int = 10, min_share: float = 0.001) -> Da
         .agg(F.count(F.lit(1)).alias("approx_rentals"))
     )
     total = counts.agg(F.sum("approx_rentals")).scalar()
-    return (
-        counts.where(F.col("approx_rentals") >= total * F.lit(min_share))
-        .orderBy(F.col("approx_rentals").desc(), "customer_id")
-        .limit(k)
-    )
+    return counts.where(F.col("approx_rentals") >= total * F.lit(min_share)).orderBy(F.desc("approx_rentals"), "customer_id")

@@ -1,9 +1,9 @@
-"""Fleet management: how much each car is out on hire, and which cars are due
-a service."""
+"""Fleet management: how much each car is out on hire, which are booked twice, and
+which are due a service."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_analytics.functions.dates import as_of_date, iso_date
@@ -91,3 +91,45 @@ def maintenance_due(db: HireDatabase, as_of: str | None = None, max_days: int =
         F.datediff(day, "last_service_date").alias("days_since_service"),
         F.coalesce("rentals_since_service", F.lit(0)).alias("rentals_since_service"),
     )
+
+
+def double_booked_rentals(db: HireDatabase) -> DataFrame:
+    """Rentals whose car was out on another rental on one of their days.
+
+    A rental occupies its car in the half-open day range [start, end).  Those it
+    conflicts with are the car's rentals that start before its end, less those that end
+    by its start, less itself.  So rentals are never paired: starts and ends are summed
+    per car and day, running totals made over each car's days, and both looked up per
+    rental.  A car with very many rentals has no more of these rows than days.
+    Cancelled rentals don't count, nor do those without a car, two valid dates and an
+    end after the start; an unknown status counts.
+    """
+    cancelled = F.coalesce(same_text("rental_status", "Cancelled"), F.lit(False))
+    rentals = db.current_rentals().where(F.col("vehicle_id").isNotNull() & ~cancelled).select(
+        "rental_id",
+        "vehicle_id",
+        iso_date("rental_start_date").alias("rental_start_date"),
+        iso_date("rental_end_date").alias("rental_end_date"),
+    )
+    rentals = rentals.where(F.col("rental_end_date") > F.col("rental_start_date"))
+    change = lambda day, started: F.struct(F.col(day).alias("day"), F.lit(started).alias("starts"), F.lit(1 - started).alias("ends"))
+    changes = F.inline(F.array(change("rental_start_date", 1), change("rental_end_date", 0)))
+    days = rentals.select("vehicle_id", changes).groupBy("vehicle_id", "day").agg(
+        F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
+    )
+    so_far = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select(
+        "vehicle_id",
+        "day",
+        (F.sum("starts").over(so_far) - F.col("starts")).alias("started_before"),
+        F.sum("ends").over(so_far).alias("ended_by"),
+    )
+    by_end = days.select("vehicle_id", F.col("day").alias("rental_end_date"), "started_before")
+    by_start = days.select("vehicle_id", F.col("day").alias("rental_start_date"), "ended_by")
+    conflicts = F.col("started_before") - F.col("ended_by") - 1
+    return (
+        rentals.join(by_end, ["vehicle_id", "rental_end_date"])
+        .join(by_start, ["vehicle_id", "rental_start_date"])
+        .select("rental_id", "vehicle_id", "rental_start_date", "rental_end_date", conflicts.alias("conflict_count"))
+        .where(F.col("conflict_count") > 0)
+    )

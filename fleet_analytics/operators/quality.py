@@ -1,5 +1,5 @@
-"""Data-quality reports on the raw feeds: spelling variants, re-sends and
-late captures."""
+"""Data-quality reports on the raw feeds (spelling variants, re-sends, late captures)
+and the cleaning of category spellings."""
 
 from __future__ import annotations
 
@@ -104,3 +104,42 @@ def canonical_spellings(df: DataFrame, column: str, prefer: str = "most_common")
     mapping = counts.select(F.col(column).alias("_spelling"), canonical.alias("_canonical"))
     joined = df.join(mapping, df[column] == mapping["_spelling"], "left")
     return joined.withColumn(column, F.coalesce("_canonical", F.col(column))).select(*df.columns)
+
+
+def spelling_changes(db: HireDatabase, columns=S.CATEGORY_COLUMNS) -> DataFrame:
+    """What to write instead of each category value that isn't in its group's own spelling.
+
+    Values that differ only in case, accents or spaces at either end form a group.  Its
+    spelling is the most frequent one, counted and written without end spaces; of equally
+    frequent ones the smallest in code-point order.  Only per-spelling counts are
+    grouped, which are as few as the column's vocabulary.
+    """
+    counts = union_all(
+        [
+            db.raw(table).where(F.col(name).isNotNull()).groupBy(F.col(name).alias("old_value"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "old_value", "row_count")
+            for table, name in columns
+        ]
+    )
+    trimmed = counts.withColumn("spelling", F.trim("old_value"))
+    column = ["table_name", "column_name"]
+    uses = F.sum("row_count").over(Window.partitionBy(*column, "spelling"))
+    ranked = Window.partitionBy(*column, ci("spelling")).orderBy(F.desc("uses"), "spelling")
+    return (
+        trimmed.withColumn("uses", uses)
+        .select(*column, "old_value", F.first("spelling").over(ranked).alias("new_value"), "row_count")
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+
+
+def respelled_tables(db: HireDatabase, changes: DataFrame) -> dict[str, DataFrame]:
+    """The tables with category values replaced as ``changes`` says, all else unchanged."""
+    tables: dict[str, DataFrame] = {}
+    for table, name in S.CATEGORY_COLUMNS:
+        rows = tables.get(table, db.raw(table))
+        new = changes.where((F.col("table_name") == table) & (F.col("column_name") == name))
+        new = new.select(F.col("old_value").alias(name), "new_value")
+        joined = rows.join(new, name, "left").withColumn(name, F.coalesce("new_value", name))
+        tables[table] = joined.select(*rows.columns)
+    return tables

@@ -68,18 +68,21 @@ SQL_VIEWS = {
 }
 
 
-def publish_sql_names(db: HireDatabase) -> DataFrame:
+def publish_sql_names(db: HireDatabase, as_of: str | None = None) -> DataFrame:
     """Publish every table and report under its established SQL name.
 
-    Existing scripts then run as Spark SQL.  Text columns compare ignoring case and
+    Existing scripts then run as Spark SQL.  The names read the rentals that are current
+    now; overdue ones are those past their end on ``as_of`` (by default today).  Text columns compare ignoring case and
     accents, and ``"double quotes"`` name columns, which is set for the whole
     session.  Returns one row per name: ``object_name``, ``object_kind``,
     ``column_names`` and ``row_count``.
     """
     db.spark.conf.set("spark.sql.ansi.enabled", "true")
     db.spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    db.materialize_current_rentals()
+    views = VIEWS | {"overdue_rentals": lambda hire: Q.overdue_rentals(hire, as_of)}
     objects = [(name, "table", db.typed(table)) for name, table in SQL_TABLES.items()]
-    objects += [(name, "view", VIEWS[view](db).select(*columns)) for name, (view, columns) in SQL_VIEWS.items()]
+    objects += [(name, "view", views[view](db).select(*columns)) for name, (view, columns) in SQL_VIEWS.items()]
     listed = []
     for name, kind, rows in objects:
         text = {f.name: F.collate(f.name, "UNICODE_CI_AI") for f in rows.schema if isinstance(f.dataType, StringType)}

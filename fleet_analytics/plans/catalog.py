@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleet_analytics.plans import audit, estimates, fleet, loading, quality, reports, rules, search, streams
+from fleet_analytics.plans import audit, customers, estimates, fleet, history, loading, quality, reports, rules, search, streams
 
-_MODULES = (reports, search, fleet, rules, audit, loading, quality, estimates, streams)
+_MODULES = (reports, search, fleet, customers, history, rules, audit, loading, quality, estimates, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -21,7 +21,7 @@ def rental_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_renters(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten customers with the most rentals."""
+    """Customers with at least a thousandth of all rentals."""
     return E.heavy_renters(open_database(spark, folder))
 
 

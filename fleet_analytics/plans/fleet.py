@@ -54,3 +54,19 @@ SELECT due.vehicle_id, due.vehicle_type, due.last_service_date,
        AS rentals_since_service
 FROM due
 """
+
+
+def double_booked_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals that share a day with another rental of their car."""
+    return L.double_booked_rentals(open_database(spark, folder))
+
+
+DOUBLE_BOOKED_RENTALS_SQL = f"""
+WITH {CURRENT_RENTALS},
+r AS (SELECT rental_id, vehicle_id, {iso_date('rental_start_date')} AS s, {iso_date('rental_end_date')} AS e
+      FROM cur WHERE vehicle_id IS NOT NULL AND coalesce({ci('rental_status')} <> 'cancelled', true)),
+v AS (SELECT * FROM r WHERE e > s)
+SELECT a.rental_id, a.vehicle_id, a.s AS rental_start_date, a.e AS rental_end_date, count(*) AS conflict_count
+FROM v a JOIN v b ON a.vehicle_id = b.vehicle_id AND a.rental_id <> b.rental_id AND a.s < b.e AND b.s < a.e
+GROUP BY ALL
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleet_analytics import schema as S
 from fleet_analytics.operators import quality as Q
 from fleet_analytics.plans.sql_text import ci, iso_date
-from fleet_analytics.sources.database import open_database
+from fleet_analytics.sources.database import HireDatabase, open_database
+from fleet_analytics.sources.store import TableStore, new_job_folder
 
 
 def status_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,42 @@ WITH d AS (SELECT DISTINCT rental_id, recorded_at, {iso_date('rental_end_date')}
            FROM rental_transaction)
 SELECT * FROM d WHERE days_late > 30
 """
+
+
+def clean_categories(db: HireDatabase, store: TableStore) -> DataFrame:
+    """Write the five tables with one spelling per category value and publish them.
+
+    Returns the changes made, read back.  The cleaned tables need none.
+    """
+    version = store.new_version()
+    store.write(version, "spelling_changes", Q.spelling_changes(db))
+    changes = store.read_version(version, "spelling_changes")
+    tables = Q.respelled_tables(db, changes)
+    store.write_all(version, tables)
+    store.publish(version, ["spelling_changes", *tables])
+    return changes
+
+
+def standardise_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace spelling variants of category values by one spelling each."""
+    store = TableStore(spark, new_job_folder(spark, "standardise_categories"))
+    return clean_categories(open_database(spark, folder), store)
+
+
+def _sql_spelling_changes() -> str:
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS old_value, trim({c}) AS spelling, count(*) AS row_count "
+        f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"
+        for t, c in S.CATEGORY_COLUMNS
+    )
+    return f"""
+WITH counts AS ({counts}),
+uses AS (SELECT table_name, column_name, spelling, sum(row_count) AS n FROM counts GROUP BY ALL),
+best AS (SELECT table_name, column_name, {ci('spelling')} AS value, spelling AS new_value FROM uses
+         QUALIFY row_number() OVER (PARTITION BY table_name, column_name, {ci('spelling')} ORDER BY n DESC, spelling) = 1)
+SELECT table_name, column_name, old_value, new_value, row_count
+FROM counts JOIN best USING (table_name, column_name) WHERE best.value = {ci('spelling')} AND old_value <> new_value
+"""
+
+
+STANDARDISE_CATEGORIES_SQL = _sql_spelling_changes()

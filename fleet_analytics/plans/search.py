@@ -14,7 +14,7 @@ from fleet_analytics.sources.database import open_database
 
 def publish_sql_names(spark: SparkSession, folder: str) -> DataFrame:
     """Publish tables and reports under their SQL names; list them with their rows."""
-    return publish_names(open_database(spark, folder))
+    return publish_names(open_database(spark, folder), REPORT_DAY)
 
 
 def scan_vehicles(spark: SparkSession, folder: str) -> DataFrame:

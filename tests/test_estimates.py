@@ -11,6 +11,7 @@ from fleet_analytics.functions.text import regroup_spellings
 from fleet_analytics.operators import estimates as E
 from fleet_analytics.sources.database import open_database
 from tests.conftest import data_root
+from tests.seed import build
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +58,17 @@ def test_heavy_renters_bounds(db):
     }
     n = sum(counts.values())
     got = {r.customer_id: r.approx_rentals for r in E.heavy_renters(db).collect()}
-    assert len(got) <= 10
     for c, k in counts.items():
         if k > n / 100:
             assert c in got
     for c, k in got.items():
         assert counts[c] >= n / 1000
         assert abs(k - counts[c]) <= n / 1000
+
+
+def test_every_heavy_renter_is_reported(spark):
+    rentals = spark.range(2000).select(
+        F.col("id").alias("rental_id"), (F.when(F.col("id") < 1000, F.col("id") % 20).otherwise(F.col("id"))).alias("customer_id")
+    )
+    light = E.heavy_renters(build(spark).replace(rental_transaction=rentals), min_share=0.01)
+    assert {(r.customer_id, r.approx_rentals) for r in light.collect()} == {(i, 50) for i in range(20)}

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fleet_analytics import schema as S
 from fleet_analytics.operators import quality as Q
+from fleet_analytics.plans.quality import clean_categories
+from fleet_analytics.sources.database import open_database
+from fleet_analytics.sources.store import TableStore, new_job_folder
+from tests.helpers import multiset, rows_of
 from tests.seed import SEED, T0, D, build
 
 
@@ -68,3 +73,30 @@ def test_canonical_spellings(spark):
     smallest = {r.rental_id: r.rental_status for r in Q.canonical_spellings(feed, "rental_status", "smallest").collect()}
     assert smallest[0] == "RETURNED" and smallest[7] == "Coupé" and smallest[6] is None
     assert Q.canonical_spellings(feed, "rental_status").columns == feed.columns
+
+
+def test_category_values_take_the_most_frequent_spelling(spark):
+    cars = [
+        (i, None, kind, None, None, None, None, None)
+        for i, kind in enumerate(["Sedan", " Sedan", "Sedan ", "SEDAN", "SEDAN", "coup\u00e9", "Coupe", "  ", None, "Van"])
+    ]
+    db = build(spark, vehicle=cars)
+    store = TableStore(spark, new_job_folder(spark, "test_spellings"))
+    changes = {r.old_value: (r.new_value, r.row_count) for r in clean_categories(db, store).collect() if r.column_name == "vehicle_type"}
+    assert changes == {
+        " Sedan": ("Sedan", 1), "Sedan ": ("Sedan", 1), "SEDAN": ("Sedan", 2), "coup\u00e9": ("Coupe", 1), "  ": ("", 1),
+    }
+    written = {r.vehicle_id: r.vehicle_type for r in store.read("vehicle").collect()}
+    assert written == dict(enumerate(["Sedan"] * 5 + ["Coupe", "Coupe", "", None, "Van"]))
+
+
+def test_cleaned_tables_keep_their_rows_and_need_no_more_cleaning(spark, small_dir):
+    db = open_database(spark, small_dir)
+    store = TableStore(spark, new_job_folder(spark, "test_spellings"))
+    assert not clean_categories(db, store).isEmpty()
+    tables = {table: store.read(table) for table, _ in S.CATEGORY_COLUMNS}
+    categories = {name for _, name in S.CATEGORY_COLUMNS}
+    for table, rows in tables.items():
+        other = [c for c in rows.columns if c not in categories]
+        assert multiset(rows_of(rows.select(other))) == multiset(rows_of(db.raw(table).select(other)))
+    assert Q.spelling_changes(db.replace(**tables)).isEmpty()

@@ -43,3 +43,18 @@ def test_documented_queries_run_unchanged(spark, names):
     assert len(managers) == names["Search_Employees"].row_count
     total = spark.sql('SELECT SUM(RENTAL_COST) AS "Total Money Made!" FROM Rental_transaction').first()
     assert total["Total Money Made!"] == Decimal("11.50")
+
+
+def test_views_hold_the_rows_of_their_queries(spark, small_dir):
+    from fleet_analytics.plans import reports, search
+
+    keys = ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        listed = {r.object_name: r.row_count for r in search.publish_sql_names(spark, small_dir).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for name, (query, _) in SQL_VIEWS.items():
+        run = getattr(search, query, None) or getattr(reports, query)
+        assert listed[name] == run(spark, small_dir).count(), name
