@@ -7,20 +7,23 @@ more likely the more shingles they share in the same order.  Shingles are short
 sketches many enough that copies with a fifth of their words replaced here and there
 nearly always share one.
 
-Texts that share a sketch are compared word by word along a banded alignment of
-their shingles.  The classes are the connected parts of what the comparison confirms.  Equal texts
-are one node throughout, so a group of copies costs no more than one text.
-
-In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  In a
-larger one all are compared with a few leading texts, then with leaders chosen from
-those that no leader was like, until none is left.  The number of pairs thus follows
-the number of texts times that of the different kinds of text in a bucket.
+Texts that share a sketch, and whose lengths allow it, are compared word by word along a
+banded alignment of their shingles.  The classes are the connected parts of what the
+comparison confirms.  Equal texts are one node throughout, so a group of copies costs no
+more than one text.
+
+In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  In a larger
+one all are compared with a few leading texts, which settles a group of near copies.  What
+is left there are texts that have a passage in common but are unlike otherwise.  They are
+joined on their rarer words: texts that agree in most words must share some of them.  So
+the number of pairs doesn't follow the square of a bucket's size.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +31,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.common import read_table, spare_name, stored
-from fleet_analytics.llm.words import hash_words, mix, ngrams, text_batches
+from fleet_analytics.llm.words import BASE, hash_words, mix, ngrams, text_batches
 
 SHINGLE_WORDS = 3
 SIMILARITY = 0.8
 SKETCHES = 32
 LOWEST = 2
 SMALL_BUCKET = 8
-MORE_LEADERS = 4  # times as many in each round
+LEADERS = (1, 4)  # per large bucket, in each round
+COUNTERS = 1 << 14  # of texts per hashed word, to tell rare words from common ones
+RARE_SHARE = 0.05  # of a text's words: rare ones that must be shared besides the least number
+COMPARED_BYTES = 32 << 20  # of words sent to a comparing task at a time
 BAND = 0.25  # how far an aligned shingle may lie off the diagonal, as a share of the text
 MIN_BAND = 16
 
@@ -89,37 +95,38 @@ def order_minhash(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-SKETCH_SCHEMA = "doc_id long, text_key binary, sketches array<long>"
+SKETCH_SCHEMA = "doc_id long, text_key binary, size long, sketches array<long>"
 
 
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
+        sizes = np.diff(hash_words(batch.column("text"))[1])
         found = order_minhash(*shingles(batch.column("text"))).view(np.int64)
         lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, SKETCHES, dtype=np.int32), found.ravel())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), lists], ["doc_id", "text_key", "sketches"]
-        )
+        columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), lists]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "size", "sketches"])
 
 
 def text_key(column: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(column, F.lit(""))))
 
 
-def ordered_pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def size_allows(a: str | Column, b: str | Column) -> Column:
+    """Whether texts of these numbers of words can be similar at all."""
+    return F.least(a, b) >= F.greatest(a, b) * F.lit(SIMILARITY)
 
 
-def sized(members: DataFrame) -> DataFrame:
-    """``members`` of buckets that hold more than one text, with the bucket's ``size``."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return members.join(sizes, "bucket")
+def ordered_pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def small_bucket_pairs(members: DataFrame) -> DataFrame:
-    """All pairs within each small bucket."""
-    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("text_key")).alias("all"))
-    first = small.select(F.posexplode("all").alias("i", "a"), "all")
-    return first.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
+    """All pairs within each small bucket that their sizes allow."""
+    small = members.where(F.col("bucket_size") <= SMALL_BUCKET)
+    small = small.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("text_key", "size"))).alias("all"))
+    first = small.select(F.posexplode("all").alias("i", "one"), "all")
+    pairs = first.select("one", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("two"))
+    return pairs.where(size_allows("one.size", "two.size")).select(F.col("one.text_key").alias("a"), F.col("two.text_key").alias("b"))
 
 
 def leading(waiting: DataFrame, count: int) -> DataFrame:
@@ -130,34 +137,106 @@ def leading(waiting: DataFrame, count: int) -> DataFrame:
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "text_key")
     first = waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count)
-    return first.select("bucket", F.col("text_key").alias("leader"))
+    return first.select("bucket", F.col("text_key").alias("leader"), F.col("size").alias("leader_size"))
 
 
 def sketch_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between texts that share a sketch.
 
-    In the end every text of a large bucket is like one of its leaders, or has been
-    compared with all of the bucket's texts as a leader itself.
+    Of the texts in large buckets, those like a leader are settled, and the leader stands
+    for them.  All others and the leaders are then joined on rare words.
     """
-    members = stored(sized(texts.select(F.explode("sketches").alias("bucket"), "text_key")), "near_duplicates")
-    tried = stored(small_bucket_pairs(members).distinct(), "near_duplicates")
-    links = confirmed_links(docs, texts, tried)
-    large = members.where(F.col("size") > SMALL_BUCKET)
+    members = texts.select(F.explode("sketches").alias("bucket"), "text_key", "size")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("bucket_size")).where("bucket_size > 1")
+    members = stored(members.join(sizes, "bucket"), "near_duplicates")
+    bodies = word_lists(docs, texts, members.select("text_key").distinct())
+    pairs = small_bucket_pairs(members)
+    large = members.where(F.col("bucket_size") > SMALL_BUCKET)
     ranks = large.groupBy("text_key").agg(F.count(F.lit(1)).alias("rank"))
-    large = stored(large.join(ranks, "text_key").select("bucket", "text_key", "rank"), "near_duplicates")
-    waiting, count = large, 1
-    while not waiting.isEmpty():
+    waiting = large = stored(large.join(ranks, "text_key").select("bucket", "text_key", "size", "rank"), "near_duplicates")
+    links, settled = [], None
+    for count in LEADERS:
         leaders = stored(leading(waiting, count), "near_duplicates")
-        pairs = large.join(leaders, "bucket").where("text_key <> leader").select(*ordered_pair("text_key", "leader")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near_duplicates")
-        tried = tried.union(pairs)
-        links = links.union(confirmed_links(docs, texts, pairs))
-        both = links.select("a", "b").union(links.select("b", "a")).toDF("text_key", "leader")
-        like = waiting.join(leaders, "bucket").join(both, ["text_key", "leader"], "left_semi").select("bucket", "text_key")
-        done = like.union(leaders).distinct()
-        waiting = stored(waiting.join(done, ["bucket", "text_key"], "left_anti"), "near_duplicates")
-        count *= MORE_LEADERS
-    return links
+        met = waiting.join(leaders, "bucket").where((F.col("text_key") != F.col("leader")) & size_allows("size", "leader_size"))
+        found = confirmed_links(bodies, pairs.union(met.select(*ordered_pair("text_key", "leader"))))
+        links.append(found)
+        both = found.select("a", "b").union(found.select("b", "a")).toDF("text_key", "leader")
+        like = both.join(leaders.select("leader").distinct(), "leader", "left_semi").select("text_key")
+        like = like.join(leaders.select(F.col("leader").alias("text_key")), "text_key", "left_anti").distinct()
+        settled = stored(like if settled is None else settled.union(like), "near_duplicates")
+        led = leaders.select("bucket", F.col("leader").alias("text_key"))
+        waiting = stored(waiting.join(settled, "text_key", "left_anti").join(led, ["bucket", "text_key"], "left_anti"), "near_duplicates")
+        pairs = pairs.limit(0)
+    crowd = large.select("text_key").distinct().join(settled, "text_key", "left_anti")
+    links.append(confirmed_links(bodies, rare_word_pairs(bodies.join(crowd, "text_key", "left_semi"))))
+    return stored(links[0].union(links[1]).union(links[2]).dropDuplicates(["a", "b"]), "near_duplicates")
+
+
+def word_lists(docs: DataFrame, texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``text_key``, ``size`` and hashed ``words`` (four bytes each) of the needed texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words, at = hash_words(batch.column("text"))
+            short = (words >> np.uint64(32)).astype(np.uint32)
+            lists = [short[i:j].tobytes() for i, j in zip(at, at[1:])]
+            columns = [batch.column("text_key"), pa.array(np.diff(at), pa.int64()), pa.array(lists, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "size", "words"])
+
+    first = stored(needed.join(texts.select("text_key", "first_id"), "text_key"), "near_duplicates")
+    own = docs.select("doc_id", "text", text_key().alias("own_key"))
+    one = (own["own_key"] == first["text_key"]) & own["doc_id"].eqNullSafe(first["first_id"])
+    lists = own.join(first, one).select("text_key", "text").mapInArrow(run, "text_key binary, size long, words binary")
+    return stored(lists.dropDuplicates(["text_key"]), "near_duplicates")
+
+
+def labelled_words(words: np.ndarray) -> np.ndarray:
+    """Words of a text with their occurrence number, so that none repeats."""
+    order = np.sort(words.astype(np.uint64))
+    first = np.append(True, order[1:] != order[:-1])[: len(order)]
+    place = np.arange(len(order))
+    return mix(order * BASE + (place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64))
+
+
+def rare_word_pairs(crowd: DataFrame) -> DataFrame:
+    """Pairs of texts that may have ``SIMILARITY`` of the longer one's words in common, and no fewer.
+
+    All texts put their words in one order, rare ones first.  Two texts with that many
+    common words share at least ``k`` of those that come first, if ``k`` more are taken
+    than the words by which a text may differ.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for words in batch.column("words").to_pylist():
+                total += np.bincount(labelled_words(np.frombuffer(words, np.uint32)) % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "texts"])
+
+    counts = crowd.select("words").mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts"))
+    usual = np.zeros(COUNTERS, np.int64)
+    for r in counts.collect():  # at most COUNTERS rows
+        usual[r.place] = r.texts
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for words in batch.column("words").to_pylist():
+                named = labelled_words(np.frombuffer(words, np.uint32))
+                differ = int((1 - SIMILARITY) * len(named) + 1e-6)
+                order = np.lexsort((named, usual[named % COUNTERS]))
+                chosen.append(named[order[: differ + 1 + int(RARE_SHARE * len(named))]].view(np.int64))
+            at = np.append(0, np.cumsum([len(c) for c in chosen]))
+            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *chosen])))
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("size"), lists], ["text_key", "size", "rare"])
+
+    rare = crowd.mapInArrow(choose, "text_key binary, size long, rare array<long>")
+    rare = stored(rare.select("text_key", "size", F.explode("rare").alias("word")), "near_duplicates")
+    one, two = (rare.select(F.col("text_key").alias(n), F.col("size").alias(f"size_{n}"), "word") for n in "ab")
+    shared = one.join(two, "word").where((F.col("a") < F.col("b")) & size_allows("size_a", "size_b"))
+    shared = shared.groupBy("a", "b", F.least("size_a", "size_b").alias("size")).agg(F.count(F.lit(1)).alias("words"))
+    return shared.where(F.col("words") >= 1 + F.floor(F.col("size") * F.lit(RARE_SHARE))).select("a", "b")
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -216,28 +295,41 @@ def rising(values: np.ndarray) -> list[int]:
     return steps[::-1]
 
 
+def enough_common_words(a: np.ndarray, b: np.ndarray) -> bool:
+    """False only if the texts have too few words in common, in whatever order."""
+    counts = (np.bincount(words & np.uint32(1023), minlength=1024) for words in (a, b))
+    return np.minimum(*counts).sum() >= SIMILARITY * max(len(a), len(b))
+
+
 def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in text_batches(iter([whole]), "text_a"):
-            (a, at_a), (b, at_b) = (hash_words(batch.column(c)) for c in ("text_a", "text_b"))
-            found = [aligned_similarity(a[at_a[i] : at_a[i + 1]], b[at_b[i] : at_b[i + 1]]) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"]
-            )
-
-
-def confirmed_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the stored pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    needed = needed.join(texts.select("text_key", F.col("first_id").alias("doc_id")), "text_key")
-    own = docs.select("doc_id", "text", text_key().alias("key"))
-    one = (own["key"] == needed["text_key"]) & own["doc_id"].eqNullSafe(needed["doc_id"])
-    bodies = own.join(needed, one).select("text_key", "text").dropDuplicates(["text_key"])
-    bodies = stored(bodies, "near_duplicates")
-    side = lambda n: bodies.select(F.col("text_key").alias(n), F.col("text").alias(f"text_{n}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    compared = both.mapInArrow(compare_batches, "a binary, b binary, similarity double")
-    return stored(compared.where(F.col("similarity") >= SIMILARITY), "near_duplicates")
+    for batch in batches:
+        found = []
+        for a, b in zip(batch.column("words_a"), batch.column("words_b")):
+            one, two = (np.frombuffer(side.as_buffer(), np.uint32) for side in (a, b))
+            found.append(aligned_similarity(one.astype(np.uint64), two.astype(np.uint64)) if enough_common_words(one, two) else 0.0)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
+
+
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Bound the bytes that Spark sends to Python at a time: long texts can be in many pairs."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(COMPARED_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def confirmed_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
+    side = lambda n: bodies.select(F.col("text_key").alias(n), F.col("words").alias(f"words_{n}"))
+    pairs = stored(pairs.distinct(), "near_duplicates")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b")
+    compared = compared.mapInArrow(compare_batches, "a binary, b binary, similarity double")
+    with small_batches(bodies.sparkSession):
+        return stored(compared.where(F.col("similarity") >= SIMILARITY), "near_duplicates")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -275,7 +367,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(sketch_batches, SKETCH_SCHEMA)
     rows = stored(sketched.withColumn("row", F.monotonically_increasing_id()), "near_duplicates")
-    texts = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches")), "near_duplicates")
+    texts = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")), "near_duplicates")
     links = sketch_links(docs, texts)
     stars = components(links).withColumnRenamed("node", "text_key")
     counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
