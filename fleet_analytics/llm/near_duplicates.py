@@ -41,6 +41,8 @@ SMALL_BUCKET = 8
 LEADERS = (1, 4)  # per large bucket, in each round
 COUNTERS = 1 << 14  # of texts per hashed word, to tell rare words from common ones
 RARE_SHARE = 0.05  # of a text's words: rare ones that must be shared besides the least number
+FEW_TEXTS = 16  # that are all paired for having a rare word
+PAIRS_PER_TASK = 2000
 COMPARED_BYTES = 32 << 20  # of words sent to a comparing task at a time
 BAND = 0.25  # how far an aligned shingle may lie off the diagonal, as a share of the text
 MIN_BAND = 16
@@ -190,12 +192,15 @@ def word_lists(docs: DataFrame, texts: DataFrame, needed: DataFrame) -> DataFram
     return stored(lists.dropDuplicates(["text_key"]), "near_duplicates")
 
 
-def labelled_words(words: np.ndarray) -> np.ndarray:
-    """Words of a text with their occurrence number, so that none repeats."""
-    order = np.sort(words.astype(np.uint64))
-    first = np.append(True, order[1:] != order[:-1])[: len(order)]
+def labelled(values: np.ndarray) -> np.ndarray:
+    """Hashed words or shingles of a text mixed with their occurrence number, so that none repeats."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    first = np.append(True, ranked[1:] != ranked[:-1])[: len(order)]
     place = np.arange(len(order))
-    return mix(order * BASE + (place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64))
+    occurrence = np.empty(len(order), np.uint64)
+    occurrence[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    return mix(values.astype(np.uint64) * BASE + occurrence)
 
 
 def rare_word_pairs(crowd: DataFrame) -> DataFrame:
@@ -203,14 +208,15 @@ def rare_word_pairs(crowd: DataFrame) -> DataFrame:
 
     All texts put their words in one order, rare ones first.  Two texts with that many
     common words share at least ``k`` of those that come first, if ``k`` more are taken
-    than the words by which a text may differ.
+    than the words by which a text may differ.  Words that more than ``FEW_TEXTS`` of them
+    have pair each text with the first of these only.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for words in batch.column("words").to_pylist():
-                total += np.bincount(labelled_words(np.frombuffer(words, np.uint32)) % COUNTERS, minlength=COUNTERS)
+                total += np.bincount(labelled(np.frombuffer(words, np.uint32)) % COUNTERS, minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "texts"])
 
@@ -223,7 +229,7 @@ def rare_word_pairs(crowd: DataFrame) -> DataFrame:
         for batch in batches:
             chosen = []
             for words in batch.column("words").to_pylist():
-                named = labelled_words(np.frombuffer(words, np.uint32))
+                named = labelled(np.frombuffer(words, np.uint32))
                 differ = int((1 - SIMILARITY) * len(named) + 1e-6)
                 order = np.lexsort((named, usual[named % COUNTERS]))
                 chosen.append(named[order[: differ + 1 + int(RARE_SHARE * len(named))]].view(np.int64))
@@ -233,17 +239,27 @@ def rare_word_pairs(crowd: DataFrame) -> DataFrame:
 
     rare = crowd.mapInArrow(choose, "text_key binary, size long, rare array<long>")
     rare = stored(rare.select("text_key", "size", F.explode("rare").alias("word")), "near_duplicates")
-    one, two = (rare.select(F.col("text_key").alias(n), F.col("size").alias(f"size_{n}"), "word") for n in "ab")
+    holders = rare.groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("text_key", "size")).alias("first"))
+    rare = stored(rare.join(holders.where("texts > 1"), "word"), "near_duplicates")
+    few = rare.where(F.col("texts") <= FEW_TEXTS)
+    one, two = (few.select(F.col("text_key").alias(n), F.col("size").alias(f"size_{n}"), "word") for n in "ab")
     shared = one.join(two, "word").where((F.col("a") < F.col("b")) & size_allows("size_a", "size_b"))
     shared = shared.groupBy("a", "b", F.least("size_a", "size_b").alias("size")).agg(F.count(F.lit(1)).alias("words"))
-    return shared.where(F.col("words") >= 1 + F.floor(F.col("size") * F.lit(RARE_SHARE))).select("a", "b")
+    many = rare.where(F.col("texts") > FEW_TEXTS)
+    usual_words = stored(many.groupBy("text_key").agg(F.count(F.lit(1)).alias("usual")), "near_duplicates")
+    for n in "ab":
+        shared = shared.join(usual_words.select(F.col("text_key").alias(n), F.col("usual").alias(f"usual_{n}")), n, "left")
+    unseen = F.least(*(F.coalesce(f"usual_{n}", F.lit(0)) for n in "ab"))
+    close = shared.where(F.col("words") + unseen >= 1 + F.floor(F.col("size") * F.lit(RARE_SHARE)))
+    led = many.where((F.col("text_key") > F.col("first.text_key")) & size_allows("size", "first.size"))
+    return close.select("a", "b").union(led.select(F.col("first.text_key").alias("a"), F.col("text_key").alias("b")))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the longer text's words that the alignment pairs with an equal word.
 
-    Anchors are the shingles that both have, as a longest common subsequence within
-    a band around the diagonal.  Words between two anchors are compared at the
+    Anchors are the shingles that both have, each occurrence with the same one of the
+    other text, as a longest common subsequence within a band around the diagonal.  Words between two anchors are compared at the
     distance that the one before or the one after sets.  Texts shorter than a
     shingle are similar only if equal.
     """
@@ -253,14 +269,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     if short < SIMILARITY * long:
         return 0.0
     runs_a, runs_b = (ngrams(words, np.array([0, len(words)]), SHINGLE_WORDS)[0] for words in (a, b))
-    order = np.argsort(runs_b, kind="stable")
-    ranked = runs_b[order]
-    low = np.searchsorted(ranked, runs_a, "left")
-    count = np.searchsorted(ranked, runs_a, "right") - low
-    i = np.repeat(np.arange(len(runs_a)), count)
-    # of a shingle's places in b, the last comes first, so that none is used twice
-    back = np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
-    j = order[np.repeat(low + count - 1, count) - back]
+    _, i, j = np.intersect1d(labelled(runs_a), labelled(runs_b), assume_unique=True, return_indices=True)
+    order = np.argsort(i)
+    i, j = i[order], j[order]
     near = np.abs(i - j) <= max(MIN_BAND, int(BAND * long))
     i, j = i[near], j[near]
     if np.any(np.diff(j) <= 0):
@@ -295,18 +306,38 @@ def rising(values: np.ndarray) -> list[int]:
     return steps[::-1]
 
 
+def matched_from_ends(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that agree if the texts are laid side by side from the start, then from the end on.
+
+    The best place to change over is taken, so one passage put in or left out is allowed for.
+    """
+    short = min(len(a), len(b))
+    front = np.append(0, np.cumsum(a[:short] == b[:short]))
+    back = np.append(0, np.cumsum(a[::-1][:short] == b[::-1][:short]))
+    return int((front + back[::-1]).max())
+
+
 def enough_common_words(a: np.ndarray, b: np.ndarray) -> bool:
     """False only if the texts have too few words in common, in whatever order."""
     counts = (np.bincount(words & np.uint32(1023), minlength=1024) for words in (a, b))
     return np.minimum(*counts).sum() >= SIMILARITY * max(len(a), len(b))
 
 
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """``aligned_similarity``, or less where a simpler comparison already decides."""
+    if not enough_common_words(a, b):
+        return 0.0
+    longer = max(len(a), len(b))
+    agreeing = matched_from_ends(a, b) / longer if longer >= SHINGLE_WORDS else 0.0
+    return agreeing if agreeing >= SIMILARITY else aligned_similarity(a.astype(np.uint64), b.astype(np.uint64))
+
+
 def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for a, b in zip(batch.column("words_a"), batch.column("words_b")):
             one, two = (np.frombuffer(side.as_buffer(), np.uint32) for side in (a, b))
-            found.append(aligned_similarity(one.astype(np.uint64), two.astype(np.uint64)) if enough_common_words(one, two) else 0.0)
+            found.append(similarity(one, two))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
@@ -326,6 +357,8 @@ def confirmed_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
     side = lambda n: bodies.select(F.col("text_key").alias(n), F.col("words").alias(f"words_{n}"))
     pairs = stored(pairs.distinct(), "near_duplicates")
+    # Few bytes, but much work: the pairs are spread by their number.
+    pairs = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1, "a", "b")
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b")
     compared = compared.mapInArrow(compare_batches, "a binary, b binary, similarity double")
     with small_batches(bodies.sparkSession):
