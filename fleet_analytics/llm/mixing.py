@@ -2,8 +2,10 @@
 
 Tokens are first summed per cell (source, language, topic).  Raking then scales
 the cells' weights to each dimension's target in turn until all hold together.
-Only the small table of cells is iterated on; documents are read once to count
-their tokens and once more to draw the sample.
+No cell may give more tokens than it has.  So the sample can't hold more than the
+share at which the scarcest value is used up, and its expected shares equal the
+targets.  Only the small table of cells is iterated on; documents are read once to
+count their tokens and once more to draw the sample.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from fleet_analytics.llm.common import read_table, spare_name, stored
 Target = float | Mapping[str, float]
 
 TARGETS: dict[str, Target] = {"source": 0.7, "lang": 0.8, "topic": 0.9}
-KEEP_SHARE = 0.9
+KEEP_SHARE = 0.9  # of all tokens, at most
+EASING = 0.99  # of the tokens are still asked for after each block that misses a target
 ROUNDS = 5
 TOLERANCE = 0.001
 CELLS_PER_TASK = 100_000
@@ -77,22 +80,41 @@ def spread(cells: DataFrame, count: int) -> DataFrame:
     return cells.coalesce(1) if count <= CELLS_PER_TASK else cells
 
 
-def rake(cells: DataFrame, targets: Mapping[str, Target], max_blocks: int = 6) -> DataFrame:
-    """Weights of the cells whose sums follow every target.
+def attainable(cells: DataFrame, targets: Mapping[str, Target], keep_share: float) -> dict[str, float]:
+    """Each dimension's factor from its targets to the tokens that the sample can hold.
 
-    ``cells`` has the dimensions and ``tokens``.  Returns it with ``weight``
-    (up to a common factor).  Stops when every margin is within ``TOLERANCE`` of
-    its target, or after ``max_blocks`` blocks of ``ROUNDS`` rounds where absent
-    cells make the targets contradict each other.
+    At most ``keep_share`` of all tokens are taken, and no value gives more than it has.
+    """
+    sums = [F.sum("tokens").alias("tokens")]
+    for dimension in targets:
+        asked = F.col(f"want_{dimension}") / F.col(f"own_{dimension}")
+        sums += [F.sum(asked * F.col("tokens")).alias(f"sum_{dimension}"), F.max(asked).alias(f"peak_{dimension}")]
+    owned = cells.withColumns({f"own_{d}": F.sum("tokens").over(Window.partitionBy(d)) for d in targets})
+    found = owned.agg(*sums).first()
+    sizes = [found[f"sum_{d}"] / found[f"peak_{d}"] for d in targets if found[f"peak_{d}"]]
+    size = min([keep_share * (found["tokens"] or 0), *sizes])
+    return {d: size / found[f"sum_{d}"] if found[f"sum_{d}"] else 0.0 for d in targets}
+
+
+def rake(cells: DataFrame, targets: Mapping[str, Target], keep_share: float = 1.0, max_blocks: int = 6) -> DataFrame:
+    """The tokens to take of each cell, as ``weight``, whose sums follow every target.
+
+    ``cells`` has the dimensions and ``tokens``, and no weight is above its tokens.
+    Stops when every margin is within ``TOLERANCE`` of its target, or after
+    ``max_blocks`` blocks of ``ROUNDS`` rounds where absent or small cells make the
+    targets contradict each other.
     """
     cells = stored(cells, "mixing")
     count = cells.count()
-    cells = cell_targets(spread(cells, count), targets).withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(max_blocks):
+    cells = stored(cell_targets(spread(cells, count), targets).withColumn("weight", F.col("tokens").cast("double")), "mixing")
+    cells = spread(cells, count)
+    factors = attainable(cells, targets, keep_share)
+    for block in range(max_blocks):
         for _ in range(ROUNDS):
             for dimension in targets:
                 margin = F.sum("weight").over(Window.partitionBy(dimension))
-                scaled = F.col("weight") * F.col(f"want_{dimension}") / margin
+                asked = F.col(f"want_{dimension}") * F.lit(factors[dimension] * EASING**block)
+                scaled = F.least(F.col("tokens"), F.col("weight") * asked / margin)
                 cells = cells.withColumn("weight", F.when(margin > 0, scaled).otherwise(0.0))
         cells = spread(stored(cells, "mixing"), count)
         ratios = cells
@@ -105,21 +127,6 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], max_blocks: int = 6) -
     return cells
 
 
-def sampling_rate(cells: DataFrame, keep_share: float) -> float:
-    """The factor ``c`` at which ``min(tokens, c * weight)`` sums to the wanted tokens.
-
-    Documents aren't repeated, so a cell gives at most all it has, and what it
-    lacks goes to the others.  With cells ordered by ``tokens / weight``, ``c``
-    is the largest of the solutions that take the first k cells whole.
-    """
-    order = Window.orderBy(F.col("tokens") / F.col("weight"))
-    taken = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    left = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    each = cells.where("weight > 0").select(((F.lit(keep_share * total) - taken) / left).alias("c"))
-    return each.agg(F.max("c")).first()[0] or 0.0
-
-
 def mix(
     docs: DataFrame,
     targets: Mapping[str, Target] = TARGETS,
@@ -128,28 +135,30 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``tokens``, ``topic``, ``weight``, ``probability`` and ``sampled``.
 
-    ``weight`` is how often a token should count to meet the targets,
-    ``probability`` the calibrated chance that the document is drawn, and
-    ``sampled`` the draw itself, a hash of id and text, so it repeats.
-    ``keep_share`` of all tokens are kept.  Null sources or languages form a
+    ``probability`` is the calibrated chance that the document is drawn,
+    ``weight`` the same in proportion to the corpus's average, and ``sampled``
+    the draw itself, a hash of id and text, so it repeats.  At most
+    ``keep_share`` of all tokens are kept, fewer where the targets ask for more
+    of a value than there is.  Null sources or languages form a
     value of their own.  Documents without a word have no tokens to weigh and
     stay.  Repeated rows share one draw.  Columns of these names are replaced.
     """
     topic = F.col("topic") if "topic" in docs.columns else topic_of(F.col("text"))
     docs = docs.withColumns({"tokens": token_count(F.col("text")), "topic": topic})
     cells = docs.groupBy(*targets).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    cells = rake(cells, targets)
-    rate = sampling_rate(cells, keep_share)
+    cells = rake(cells, targets, keep_share)
+    taken = cells.agg((F.sum("weight") / F.sum("tokens")).alias("share")).first().share or 1.0
     names = {d: spare_name(docs, f"cell_{d}") for d in targets}
     rates = cells.select(
         *(F.col(d).alias(n) for d, n in names.items()),
-        (F.col("weight") * F.lit(rate) / F.col("tokens")).alias("weight"),
+        (F.col("weight") / F.col("tokens")).alias("probability"),
     )
     same = [F.col(d).eqNullSafe(F.col(n)) for d, n in names.items()]
     joined = docs.drop("weight", "probability", "sampled").join(rates, same, "left").drop(*names.values())
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.least(F.lit(1.0), F.coalesce("weight", F.lit(0.0))))
-    return joined.withColumn("probability", probability).withColumn("sampled", draw < F.col("probability"))
+    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(0.0)))
+    joined = joined.withColumn("weight", F.col("probability") / F.lit(taken)).withColumn("probability", probability)
+    return joined.withColumn("sampled", draw < F.col("probability"))
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_analytics.llm.mixing import draw_mix, mix, rake, sampling_rate
+from fleet_analytics.llm.mixing import draw_mix, mix, rake
 from tests.llm.helpers import documents
 
 CELLS = [("a", "en", 700), ("a", "de", 100), ("b", "en", 50), ("b", "de", 100), (None, "en", 40), (None, "de", 10)]
@@ -24,10 +24,27 @@ def test_margins_meet_their_targets(spark):
     assert sums(raked, "source") == pytest.approx({"a": 0.5, "b": 0.3, None: 0.2}, abs=0.002)
 
 
-def test_rate_takes_the_wanted_share_of_tokens(spark):
-    cells = spark.createDataFrame([("a", 900, 500.0), ("b", 100, 500.0)], "source string, tokens long, weight double")
-    rate = sampling_rate(cells, 0.6)
-    assert min(900, 500 * rate) + min(100, 500 * rate) == pytest.approx(600)
+def test_no_cell_gives_more_than_it_has(spark):
+    """A scarce source in a scarce language: the whole sample shrinks until both targets hold."""
+    rows = [("a", "en", 9000), ("a", "de", 500), ("b", "en", 400), ("b", "de", 100)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    raked = rake(cells, {"source": 0.5, "lang": {"de": 0.1}}, 0.9)
+    assert raked.where("weight > tokens").count() == 0
+    shares = {"a": 0.95**0.5, "b": 0.05**0.5}
+    assert sums(raked, "source") == pytest.approx({k: v / sum(shares.values()) for k, v in shares.items()}, abs=0.002)
+    assert sums(raked, "lang") == pytest.approx({"en": 0.9, "de": 0.1}, abs=0.002)
+    assert 2200 < raked.agg(F.sum("weight")).first()[0] < 2720
+    plenty = rake(cells, {"source": 1.0, "lang": 1.0}, 0.6)
+    assert plenty.agg(F.sum("weight")).first()[0] == pytest.approx(6000, rel=0.001)
+
+
+def test_expected_shares_equal_the_targets(spark):
+    """Checked for each margin on the chances themselves, not on one draw."""
+    rows = [(i, "one two three " * (1 + i % 5), ["en", "en", "en", "de"][i % 4], ["big", "mid", "big", "big", "rare"][i * 7 % 5]) for i in range(2000)]
+    found = mix(documents(spark, rows), {"source": 0.4, "lang": 0.6}).withColumn("expected", F.col("tokens") * F.col("probability"))
+    for column, power in (("source", 0.4), ("lang", 0.6)):
+        wanted = {k: v**power for k, v in sums(found, column, "tokens").items()}
+        assert sums(found, column, "expected") == pytest.approx({k: v / sum(wanted.values()) for k, v in wanted.items()}, abs=0.002)
 
 
 def test_sample_follows_the_probabilities(spark):
