@@ -6,18 +6,19 @@ stay close to the insult that they hide.  The kernel is approximated by Nyström
 word is described by its similarities to a few landmark words, whitened, and a
 linear machine separates those descriptions.
 
-Only documents are labelled, not words.  Every sentence of a clean document is
-clean.  A toxic document has a toxic sentence somewhere; it is taken to be the one
-with the word that most sets toxic documents apart.  A text is as toxic as its
-worst word, so long texts aren't diluted.
+Only documents are labelled, not words.  A word counts as toxic by how much more often
+toxic documents have it than clean ones.  A text is as toxic as its worst passage of
+``PASSAGE`` words, so long texts aren't diluted: one plain insult is enough, but words
+that clean texts have now and then must stand close together.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,16 @@ SHARED_LETTERS, SHARED_PAIRS = 0.6, 0.5  # what a word must have of a landmark t
 SPAN = 24  # letters of a word compared at a time; longer ones are cut with overlap
 CACHE = 400_000
 CODES = 0x250  # letters up to here are told apart, others only fill gaps
+EDGES = ".,;:!?\"'()[]|"
+SURE = 1.0  # logarithm of how much rarer than one false landmark word by chance
+CANDIDATES = 1000  # words that landmarks are chosen from
+LEAST_EVIDENCE = 0.4
+CLEAN_WEIGHT = 2.0  # of a word in a clean text against one in a toxic text
+ALONE = 0.59  # of a full margin: the highest threshold, which disguised insults reach too
+PASSAGE = 60  # words that are judged together
+PRIME = np.uint64((1 << 31) - 1)
+ORDERS = np.array([1, 16807, 39373, 40503, 48271, 69621], np.uint64)
+LOWEST = 8
 SPACED = re.compile(r" \S(?: \S){3,}(?!\S)")  # letters written one by one
 
 LETTER = np.array([i if chr(i).isalpha() else 0 for i in range(CODES)], np.int16)
@@ -53,6 +64,27 @@ def words_of(text: str) -> set[str]:
     return found
 
 
+def worst_passage(text: str, weight: dict[str, float]) -> float:
+    """The greatest sum of ``weight`` that the distinct words of ``PASSAGE`` words in a row have."""
+    low = text.lower()
+    most = max((weight.get(run.replace(" ", ""), 0.0) for run in SPACED.findall(f" {low}")), default=0.0)
+    inside: deque[tuple[int, str]] = deque()
+    times: Counter[str] = Counter()
+    total = 0.0
+    for at, word in enumerate(low.split()):
+        if word not in weight:
+            continue
+        while inside and inside[0][0] <= at - PASSAGE:
+            gone = inside.popleft()[1]
+            times[gone] -= 1
+            total -= weight[gone] * (not times[gone])
+        inside.append((at, word))
+        times[word] += 1
+        total += weight[word] * (times[word] == 1)
+        most = max(most, total)
+    return most
+
+
 def spans(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of the words' spans as rows, and the word that each row is of."""
     parts, owner = [], []
@@ -112,7 +144,7 @@ class ToxicityModel:
     norms: np.ndarray
     weights: np.ndarray
     bias: float
-    threshold: float = 0.0
+    threshold: float = 1.0
     slope: float = 4.0
 
     def __post_init__(self) -> None:
@@ -156,8 +188,13 @@ class ToxicityModel:
         np.maximum.at(found, owner, margin)
         return found
 
-    def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (margin - self.threshold), -30, 30)))
+    def evidence(self, words: Sequence[str]) -> np.ndarray:
+        """How far each word's margin lies above that of an ordinary word; small distances count as none."""
+        above = self.margins(words) - self.bias
+        return np.where(above >= LEAST_EVIDENCE, above, 0.0)
+
+    def probability(self, total: np.ndarray | float) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * (total - self.threshold), -30, 30)))
 
 
 def hinge_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -175,71 +212,102 @@ def hinge_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: flo
     return w[:-1], float(w[-1])
 
 
-def telling_words(texts: Sequence[str], toxic: Sequence[int]) -> tuple[Counter, Counter]:
-    """The word that gives each toxic text away, counted, and the words of clean sentences."""
-    bags = [words_of(t) for t in texts]
-    clean, dirty = Counter(), Counter()
-    for bag, label in zip(bags, toxic):
-        (dirty if label else clean).update(bag)
-    given = Counter()
-    for bag, label in zip(bags, toxic):
-        if label:
-            count, word = max(((dirty[w], w) for w in bag if not clean[w] and len(w) > 3), default=(0, ""))
-            if count > 1:
-                given[word.strip(".,;:!?\"'()[]|")] += 1
-    return given, clean
+def without_copies(texts: Sequence[str], toxic: Sequence[int]) -> tuple[list[str], list[set[str]], np.ndarray]:
+    """Texts, their words and labels, near copies of an earlier text with that label left out.
 
-
-def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityModel:
-    """Fit the machine; without an example of either kind every text is clean."""
-    given, clean = telling_words(texts, toxic)
-    given.pop("", None)
-    empty = ToxicityModel(np.zeros((0, 1), np.int16), np.zeros(0), np.zeros(0), -1.0)
-    if not given or not clean:
-        return empty
-    words = [w for w, _ in given.most_common()]
-    codes = spans([w[:SPAN] for w in words])[0]
+    Texts are copies when their ``LOWEST`` least word hashes agree, under one of a few orders.
+    """
+    kept, bags, labels, seen = [], [], [], set()
+    for text, label in zip(texts, toxic):
+        bag = words_of(text)
+        hashes = np.array([crc32(w.encode("utf-8", "replace")) for w in bag], np.uint64)
+        keys = {(int(label), k, *np.sort(hashes * m % PRIME)[:LOWEST].tolist()) for k, m in enumerate(ORDERS) if bag}
+        if not keys & seen:
+            kept.append(text)
+            bags.append(bag)
+            labels.append(label > 0)
+        seen |= keys
+    return kept, bags, np.array(labels, bool)
+
+
+def telling_words(dirty: Counter, clean: Counter, share: float) -> list[str]:
+    """Words that toxic texts have more often than chance explains, the most telling first.
+
+    ``share`` is that of toxic texts among all.  The measure is the likelihood ratio of a
+    word's own share to it.  Among more words, chance reaches higher ratios, so more is
+    asked for.  A few clean texts may have the word too: an insult that one of them quotes
+    still counts.
+    """
+    least = np.log(len(dirty | clean)) + SURE
+    found = {}
+    for word, bad in dirty.items():
+        good = clean[word]
+        own = bad / (bad + good)
+        if len(word) > 3 and own > share:
+            ratio = bad * np.log(own / share) + (good * np.log((1 - own) / (1 - share)) if good else 0.0)
+            if ratio > least:
+                found[word] = ratio
+    return sorted(found, key=lambda w: (-found[w], w))
+
+
+def chosen_landmarks(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Letter codes and norms of up to ``LANDMARKS`` of the words, none close to one before it."""
+    codes = spans([w.strip(EDGES)[:SPAN] for w in words])[0] if len(words) else np.zeros((0, 1), np.int16)
     own = np.sqrt(np.maximum(subsequence_kernel(codes, codes, paired=True), 1e-12))
-    words = [w for w, n in zip(words, own) if n > 1e-5]
     codes, own = codes[own > 1e-5], own[own > 1e-5]
     chosen: list[int] = []
-    for i in range(len(words)):
+    for i in range(len(codes)):
         near = subsequence_kernel(codes[i : i + 1], codes[chosen])[0] / own[i] / own[chosen] if chosen else [0]
         if len(chosen) < LANDMARKS and max(near) < 0.8:
             chosen.append(i)
-    if not chosen:
-        return empty
-    marks = trimmed(codes[chosen])
-    model = ToxicityModel(marks, own[chosen], np.ones(len(chosen)), 0.0)
-
-    # Clean words near a landmark are the ones to learn from; all others have no similarity.
-    rng = np.random.default_rng(seed)
-    others = sorted(clean)
-    near = [others[i] for i in np.flatnonzero(model.margins(others) > 0)]
-    rest = [others[i] for i in rng.choice(len(others), min(len(others), 1000), replace=False)]
-    pool = words + near + rest
+    return trimmed(codes[chosen]), own[chosen]
+
+
+def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityModel:
+    """Fit the machine; without an example of either kind every text is clean.
+
+    Each word is an example once for every text that has it, with that text's label.  A
+    word that only toxic texts have gets the full margin, one that clean texts have now
+    and then a smaller one, so that it takes several of them to make a text toxic.
+    """
+    texts, bags, label = without_copies(texts, toxic)
+    dirty, clean = Counter(), Counter()
+    for bag, bad in zip(bags, label):
+        (dirty if bad else clean).update(bag)
+    telling = telling_words(dirty, clean, label.mean()) if dirty and clean else []
+    marks, norms = chosen_landmarks(telling[:CANDIDATES])
+    if not len(marks):
+        return ToxicityModel(np.zeros((0, 1), np.int16), np.zeros(0), np.zeros(0), -1.0)
+    model = ToxicityModel(marks, norms, np.ones(len(marks)), 0.0)
+
+    # Words like no landmark are all described by zeros; a thousand of them set the bias.
+    every = sorted(dirty | clean)
+    near = np.flatnonzero(model.margins(every) > 0)
+    rest = np.random.default_rng(seed).choice(len(every), min(len(every), 1000), replace=False)
+    pool = [every[i] for i in np.union1d(near, rest)]
     rows, owner = spans(pool)
-    label = np.where(owner < len(words), 1.0, -1.0)
-    weight = np.where(label > 0, len(label) / max(1, (label > 0).sum()) / 4, 1.0)
-    inner = subsequence_kernel(marks, marks) / np.outer(own[chosen], own[chosen])
+    inner = subsequence_kernel(marks, marks) / np.outer(norms, norms)
     values, vectors = np.linalg.eigh(inner.astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     row, mark, value = model.similarities(rows)
     similar = np.zeros((len(rows), len(marks)))
     similar[row, mark] = value
-    w, bias = hinge_machine(similar @ whiten, label, weight)
-    model = ToxicityModel(marks, own[chosen], whiten @ w, bias)
-
-    # The threshold separates the worst words of clean texts from those of toxic ones.
-    bags = [words_of(t) for t in texts]
-    every = list(set().union(*bags))
-    above = {every[i]: m for i, m in enumerate(model.margins(every)) if m != bias}
-    worst = np.array([max([above[w] for w in bag & above.keys()], default=bias) for bag in bags])
-    toxic = np.asarray(toxic) > 0
-    cuts = np.unique(worst)
-    middles = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts
-    right = [(worst[toxic] > c).mean() + 3 * (worst[~toxic] <= c).mean() for c in middles]
-    best = np.flatnonzero(np.array(right) >= max(right) - 1e-9)
+    described = similar @ whiten
+    times = np.array([[dirty[pool[i]], clean[pool[i]]] for i in owner], float)
+    sides = np.repeat([1.0, -1.0], len(rows))
+    w, bias = hinge_machine(np.vstack([described, described]), sides, (times * [1.0, CLEAN_WEIGHT]).T.ravel())
+    model = ToxicityModel(marks, norms, whiten @ w, bias)
+
+    # The threshold separates the worst passages of clean texts from those of toxic ones.
+    # A word that only toxic texts have must reach it alone, disguised or not.
+    weight = model.evidence(every)
+    heavy = {every[i]: weight[i] for i in np.flatnonzero(weight)}
+    total = np.array([worst_passage(text, heavy) if bag & heavy.keys() else 0.0 for text, bag in zip(texts, bags)])
+    cuts = np.unique(total)
+    middles = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts + 1
+    middles = np.append(middles[middles < ALONE * (1 - bias)], ALONE * (1 - bias))
+    wrong = [(total[label] <= c).sum() + (total[~label] > c).sum() for c in middles]
+    best = np.flatnonzero(np.array(wrong) == min(wrong))
     gaps = [np.abs(cuts - middles[i]).min() for i in best]
     model.threshold = float(middles[best[int(np.argmax(gaps))]])
     return model
@@ -247,13 +315,12 @@ def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityMo
 
 def scorer(model: ToxicityModel):
     """A column function: text to toxicity between 0 and 1; null texts score as empty ones."""
-    least = float(model.probability(np.array([model.bias]))[0])
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: set[str] = set()
         bad: dict[str, float] = {}
         for texts in batches:
-            out = np.full(len(texts), least)
+            out = np.zeros(len(texts))
             bags: list[tuple[int, set[str]]] = []
             fresh: set[str] = set()
 
@@ -261,11 +328,12 @@ def scorer(model: ToxicityModel):
                 words = list(fresh)
                 for at in range(0, len(words), 4096):
                     part = words[at : at + 4096]
-                    margins = model.margins(part)
-                    for i in np.flatnonzero(margins > model.bias + 1e-9):
-                        bad[part[i]] = float(model.probability(margins[i]))
+                    weight = model.evidence(part)
+                    for i in np.flatnonzero(weight):
+                        bad[part[i]] = float(weight[i])
                 for i, bag in bags:
-                    out[i] = max((bad[w] for w in bag & bad.keys()), default=least)
+                    if bag & bad.keys():
+                        out[i] = worst_passage(texts.iloc[i], bad)
                 if len(known) > CACHE:
                     known.clear()
                     bad.clear()
@@ -282,7 +350,7 @@ def scorer(model: ToxicityModel):
                     if len(fresh) > 50_000:
                         settle()
             settle()
-            yield pd.Series(out)
+            yield pd.Series(model.probability(out))
 
     return F.pandas_udf(score, DoubleType())
 
