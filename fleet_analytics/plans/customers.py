@@ -1,10 +1,13 @@
-"""Named customer reports and the job that erases inactive customers."""
+"""Named customer reports, and the jobs that erase or mask personal data."""
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_analytics.operators import customers as C
+from fleet_analytics.operators.masking import mask_personal
 from fleet_analytics.plans.sql_text import CURRENT_RENTALS, iso_date
 from fleet_analytics.sources.database import HireDatabase, open_database
 from fleet_analytics.sources.store import TableStore, new_job_folder
@@ -59,3 +62,15 @@ SELECT customer_id, (SELECT count(*) FROM rental_customer c WHERE c.customer_id
        (SELECT count(*) FROM banking_information b WHERE b.customer_id = o.customer_id) AS bank_rows, rentals_unlinked
 FROM over_ o WHERE customer_id IN (SELECT customer_id FROM rental_customer)
 """
+
+
+def mask_personal_data(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write copies of the personal tables that name nobody, and return the customers.
+
+    The same ``secret`` gives the same pseudonyms in every run.  Without one a new secret is
+    drawn and kept nowhere, so nobody can recompute them.
+    """
+    store = TableStore(spark, new_job_folder(spark, "mask_personal_data"))
+    tables = mask_personal(open_database(spark, folder), secret or token_hex(32))
+    version = store.save(tables)
+    return store.read_version(version, "rental_customer").drop("customer_age")
