@@ -12,17 +12,17 @@ banded alignment of their shingles.  The classes are the connected parts of what
 comparison confirms.  Equal texts are one node throughout, so a group of copies costs no
 more than one text.
 
-In a bucket of up to ``SMALL_BUCKET`` texts all are compared with each other.  In a larger
-one all are compared with a few leading texts, which settles a group of near copies.  What
-is left there are texts that have a passage in common but are unlike otherwise.  They are
-joined on their rarer words: texts that agree in most words must share some of them.  So
-the number of pairs doesn't follow the square of a bucket's size.
+If up to ``SMALL_BUCKET`` texts share a sketch, all are compared with each other.  If more
+do, all are first compared with one of them, the leader, which settles most groups of near
+copies.  A pair of texts with a sketch in common then goes uncompared only if both are in one class already or their word counts show that
+they can't be similar.  Those counts are checked for whole blocks of texts at a time, so that
+texts with nothing but a passage in common never become rows of pairs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -30,18 +30,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleet_analytics.llm.common import read_table, spare_name, stored
+from fleet_analytics.llm.common import read_table, stored
 from fleet_analytics.llm.words import BASE, hash_words, mix, ngrams, text_batches
 
 SHINGLE_WORDS = 3
 SIMILARITY = 0.8
 SKETCHES = 32
 LOWEST = 2
-SMALL_BUCKET = 8
-LEADERS = (1, 4)  # per large bucket, in each round
-COUNTERS = 1 << 14  # of texts per hashed word, to tell rare words from common ones
-RARE_SHARE = 0.05  # of a text's words: rare ones that must be shared besides the least number
-FEW_TEXTS = 16  # that are all paired for having a rare word
+SMALL_BUCKET = 8  # texts that are all compared with each other
+COUNTERS = 1024  # of a text's hashed words
+BLOCK = 1000  # texts whose word counts are checked against each other at a time
+MASK_BITS = 18  # of a key's hash: number of 64-bit masks that tell which texts to fetch
 PAIRS_PER_TASK = 2000
 COMPARED_BYTES = 32 << 20  # of words sent to a comparing task at a time
 BAND = 0.25  # how far an aligned shingle may lie off the diagonal, as a share of the text
@@ -118,78 +117,78 @@ def size_allows(a: str | Column, b: str | Column) -> Column:
     return F.least(a, b) >= F.greatest(a, b) * F.lit(SIMILARITY)
 
 
-def ordered_pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def sharing(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``size`` of texts that share a sketch, with their number and ``leader``.
+
+    The leader is the text that shares most sketches.  It is thus a typical one of a group of
+    near copies, and mostly the same in all their buckets.
+    """
+    bucket = Window.partitionBy("bucket")
+    members = texts.select(F.explode("sketches").alias("bucket"), "node", "size")
+    members = stored(members.withColumn("texts", F.count(F.lit(1)).over(bucket)).where("texts > 1"), "near_duplicates")
+    ranked = members.withColumn("rank", F.count(F.lit(1)).over(Window.partitionBy("node")))
+    return ranked.withColumn("leader", F.max(F.struct("rank", "node", "size")).over(bucket)).drop("rank")
 
 
 def small_bucket_pairs(members: DataFrame) -> DataFrame:
     """All pairs within each small bucket that their sizes allow."""
-    small = members.where(F.col("bucket_size") <= SMALL_BUCKET)
-    small = small.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("text_key", "size"))).alias("all"))
+    small = members.where(F.col("texts") <= SMALL_BUCKET)
+    small = small.groupBy("bucket").agg(F.array_sort(F.collect_set(F.struct("node", "size"))).alias("all"))
     first = small.select(F.posexplode("all").alias("i", "one"), "all")
     pairs = first.select("one", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("two"))
-    return pairs.where(size_allows("one.size", "two.size")).select(F.col("one.text_key").alias("a"), F.col("two.text_key").alias("b"))
+    return pairs.where(size_allows("one.size", "two.size")).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
 
 
-def leading(waiting: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` texts of each bucket as ``leader``: those that are in most large buckets.
+def sketch_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between texts that share a sketch, and the ``components`` that they make.
 
-    A group of near copies thus has the same few leaders in all of its buckets, and
-    a text few comparisons.
+    Of the pairs that share a sketch, only those within a component may lack a link.
+    Two components that meet in a bucket are first compared by their likeliest pair, and
+    by all possible ones only if that leaves them apart.
     """
-    order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "text_key")
-    first = waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count)
-    return first.select("bucket", F.col("text_key").alias("leader"), F.col("size").alias("leader_size"))
-
-
-def sketch_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between texts that share a sketch.
-
-    Of the texts in large buckets, those like a leader are settled, and the leader stands
-    for them.  All others and the leaders are then joined on rare words.
+    members = stored(sharing(texts), "near_duplicates")
+    bodies = word_lists(docs, texts, members.select("node").distinct())
+    others = members.where((F.col("texts") > SMALL_BUCKET) & (F.col("node") != F.col("leader.node")))
+    led = others.where(size_allows("size", "leader.size")).select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    links = confirmed_links(bodies, small_bucket_pairs(members).union(led))
+    stars = components(links)
+    for choose in (likeliest_pairs, possible_pairs):
+        pairs = stored(unsettled_pairs(bodies, others, stars, choose), "near_duplicates")
+        found = confirmed_links(bodies, pairs.select("a", "b"))
+        links = links.union(found)
+        stars = components(stars.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found.select("a", "b")))
+        others = others.join(pairs.select("bucket").distinct(), "bucket", "left_semi")
+    return links, stars
+
+
+def masked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: false only if their ``text_key`` isn't among ``keys``.
+
+    A few others are true as well.  The masks have a bounded size, so they can be sent to all
+    tasks, and long texts that aren't needed stay where they are.
     """
-    members = texts.select(F.explode("sketches").alias("bucket"), "text_key", "size")
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("bucket_size")).where("bucket_size > 1")
-    members = stored(members.join(sizes, "bucket"), "near_duplicates")
-    bodies = word_lists(docs, texts, members.select("text_key").distinct())
-    pairs = small_bucket_pairs(members)
-    large = members.where(F.col("bucket_size") > SMALL_BUCKET)
-    ranks = large.groupBy("text_key").agg(F.count(F.lit(1)).alias("rank"))
-    waiting = large = stored(large.join(ranks, "text_key").select("bucket", "text_key", "size", "rank"), "near_duplicates")
-    links, settled = [], None
-    for count in LEADERS:
-        leaders = stored(leading(waiting, count), "near_duplicates")
-        met = waiting.join(leaders, "bucket").where((F.col("text_key") != F.col("leader")) & size_allows("size", "leader_size"))
-        found = confirmed_links(bodies, pairs.union(met.select(*ordered_pair("text_key", "leader"))))
-        links.append(found)
-        both = found.select("a", "b").union(found.select("b", "a")).toDF("text_key", "leader")
-        like = both.join(leaders.select("leader").distinct(), "leader", "left_semi").select("text_key")
-        like = like.join(leaders.select(F.col("leader").alias("text_key")), "text_key", "left_anti").distinct()
-        settled = stored(like if settled is None else settled.union(like), "near_duplicates")
-        led = leaders.select("bucket", F.col("leader").alias("text_key"))
-        waiting = stored(waiting.join(settled, "text_key", "left_anti").join(led, ["bucket", "text_key"], "left_anti"), "near_duplicates")
-        pairs = pairs.limit(0)
-    crowd = large.select("text_key").distinct().join(settled, "text_key", "left_anti")
-    links.append(confirmed_links(bodies, rare_word_pairs(bodies.join(crowd, "text_key", "left_semi"))))
-    return stored(links[0].union(links[1]).union(links[2]).dropDuplicates(["a", "b"]), "near_duplicates")
+    place, bit = F.shiftrightunsigned(F.xxhash64("text_key"), 64 - MASK_BITS), F.expr("shiftleft(1L, CAST(xxhash64(text_key) & 63 AS INT))")
+    masks = keys.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("mask"))
+    found = rows.withColumn("place", place).join(F.broadcast(masks), "place", "left")
+    return found.withColumn("listed", F.coalesce(F.col("mask").bitwiseAND(bit) != 0, F.lit(False))).drop("place", "mask")
 
 
 def word_lists(docs: DataFrame, texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """``text_key``, ``size`` and hashed ``words`` (four bytes each) of the needed texts."""
+    """``node``, ``size`` and hashed ``words`` (four bytes each) of the needed texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words, at = hash_words(batch.column("text"))
             short = (words >> np.uint64(32)).astype(np.uint32)
             lists = [short[i:j].tobytes() for i, j in zip(at, at[1:])]
-            columns = [batch.column("text_key"), pa.array(np.diff(at), pa.int64()), pa.array(lists, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_key", "size", "words"])
+            columns = [batch.column("node"), pa.array(np.diff(at), pa.int64()), pa.array(lists, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "words"])
 
-    first = stored(needed.join(texts.select("text_key", "first_id"), "text_key"), "near_duplicates")
-    own = docs.select("doc_id", "text", text_key().alias("own_key"))
-    one = (own["own_key"] == first["text_key"]) & own["doc_id"].eqNullSafe(first["first_id"])
-    lists = own.join(first, one).select("text_key", "text").mapInArrow(run, "text_key binary, size long, words binary")
-    return stored(lists.dropDuplicates(["text_key"]), "near_duplicates")
+    first = stored(needed.join(texts.select("node", "text_key", "first_id"), "node"), "near_duplicates")
+    own = masked(docs.select("doc_id", "text", text_key().alias("text_key")), first).where("listed")
+    one = (own["text_key"] == first["text_key"]) & own["doc_id"].eqNullSafe(first["first_id"])
+    lists = own.join(first, one).select("node", "text").mapInArrow(run, "node long, size long, words binary")
+    return stored(lists.dropDuplicates(["node"]), "near_duplicates")
 
 
 def labelled(values: np.ndarray) -> np.ndarray:
@@ -203,56 +202,72 @@ def labelled(values: np.ndarray) -> np.ndarray:
     return mix(values.astype(np.uint64) * BASE + occurrence)
 
 
-def rare_word_pairs(crowd: DataFrame) -> DataFrame:
-    """Pairs of texts that may have ``SIMILARITY`` of the longer one's words in common, and no fewer.
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of words per hash value modulo ``COUNTERS``, 255 at most."""
+    for batch in batches:
+        lists = (np.frombuffer(words, np.uint32) % COUNTERS for words in batch.column("words").to_pylist())
+        counts = [np.minimum(np.bincount(words, minlength=COUNTERS), 255).astype(np.uint8).tobytes() for words in lists]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(counts, pa.binary())], ["node", "counts"])
+
+
+def most_common_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum of the lesser counts for each row of ``a`` with each row of ``b``."""
+    total = np.zeros((len(a), len(b)), np.float32)
+    most = np.minimum(a.max(axis=0), b.max(axis=0)).astype(np.int64)
+    # The lesser of two counts is the number of levels that both reach.
+    column = np.repeat(np.arange(COUNTERS), most)
+    level = 1 + np.arange(len(column)) - np.repeat(np.cumsum(most) - most, most)
+    for at in range(0, len(column), 4 * COUNTERS):
+        used = column[at : at + 4 * COUNTERS]
+        one, two = ((side[:, used] >= level[at : at + len(used)].astype(np.uint8)).astype(np.float32) for side in (a, b))
+        total += one @ two.T
+    return total
 
-    All texts put their words in one order, rare ones first.  Two texts with that many
-    common words share at least ``k`` of those that come first, if ``k`` more are taken
-    than the words by which a text may differ.  Words that more than ``FEW_TEXTS`` of them
-    have pair each text with the first of these only.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for words in batch.column("words").to_pylist():
-                total += np.bincount(labelled(np.frombuffer(words, np.uint32)) % COUNTERS, minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "texts"])
-
-    counts = crowd.select("words").mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts"))
-    usual = np.zeros(COUNTERS, np.int64)
-    for r in counts.collect():  # at most COUNTERS rows
-        usual[r.place] = r.texts
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for words in batch.column("words").to_pylist():
-                named = labelled(np.frombuffer(words, np.uint32))
-                differ = int((1 - SIMILARITY) * len(named) + 1e-6)
-                order = np.lexsort((named, usual[named % COUNTERS]))
-                chosen.append(named[order[: differ + 1 + int(RARE_SHARE * len(named))]].view(np.int64))
-            at = np.append(0, np.cumsum([len(c) for c in chosen]))
-            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *chosen])))
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("size"), lists], ["text_key", "size", "rare"])
-
-    rare = crowd.mapInArrow(choose, "text_key binary, size long, rare array<long>")
-    rare = stored(rare.select("text_key", "size", F.explode("rare").alias("word")), "near_duplicates")
-    holders = rare.groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("text_key", "size")).alias("first"))
-    rare = stored(rare.join(holders.where("texts > 1"), "word"), "near_duplicates")
-    few = rare.where(F.col("texts") <= FEW_TEXTS)
-    one, two = (few.select(F.col("text_key").alias(n), F.col("size").alias(f"size_{n}"), "word") for n in "ab")
-    shared = one.join(two, "word").where((F.col("a") < F.col("b")) & size_allows("size_a", "size_b"))
-    shared = shared.groupBy("a", "b", F.least("size_a", "size_b").alias("size")).agg(F.count(F.lit(1)).alias("words"))
-    many = rare.where(F.col("texts") > FEW_TEXTS)
-    usual_words = stored(many.groupBy("text_key").agg(F.count(F.lit(1)).alias("usual")), "near_duplicates")
-    for n in "ab":
-        shared = shared.join(usual_words.select(F.col("text_key").alias(n), F.col("usual").alias(f"usual_{n}")), n, "left")
-    unseen = F.least(*(F.coalesce(f"usual_{n}", F.lit(0)) for n in "ab"))
-    close = shared.where(F.col("words") + unseen >= 1 + F.floor(F.col("size") * F.lit(RARE_SHARE)))
-    led = many.where((F.col("text_key") > F.col("first.text_key")) & size_allows("size", "first.size"))
-    return close.select("a", "b").union(led.select(F.col("first.text_key").alias("a"), F.col("text_key").alias("b")))
+def weighed_pairs(block: pa.Table) -> pa.Table:
+    """``possible_pairs`` with their components and the greatest ``share`` of words that they can have in common."""
+    node, root, size, part = (block.column(c).to_numpy() for c in ("node", "root", "size", "part"))
+    counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTERS)
+    uncounted = size - counts.sum(axis=1, dtype=np.int64)
+    one, two = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    common = most_common_words(counts[one], counts[two]) + np.minimum.outer(uncounted[one], uncounted[two])
+    share = common / np.maximum(np.maximum.outer(size[one], size[two]), 1)
+    once = (part[one][:, None] != part[two]) | (node[one][:, None] < node[two])
+    i, j = np.nonzero((share >= SIMILARITY - 1e-6) & (root[one][:, None] != root[two]) & once)
+    share, i, j = share[i, j], one[i], two[j]
+    columns = {"bucket": block.column("bucket").to_numpy()[i], "a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])}
+    return pa.table(columns | {"low": np.minimum(root[i], root[j]), "high": np.maximum(root[i], root[j]), "share": share.astype(np.float64)})
+
+
+def possible_pairs(block: pa.Table) -> pa.Table:
+    """All pairs of a block's texts that aren't in one component and may have enough words in common."""
+    return weighed_pairs(block).select(["bucket", "a", "b"])
+
+
+def likeliest_pairs(block: pa.Table) -> pa.Table:
+    """Of ``possible_pairs``, the one with most words in common for each two components."""
+    pairs = weighed_pairs(block)
+    low, high, share = (pairs.column(c).to_numpy() for c in ("low", "high", "share"))
+    order = np.lexsort((-share, high, low))
+    first = np.append(True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0))[: len(order)]
+    return pairs.select(["bucket", "a", "b"]).take(pa.array(order[first]))
+
+
+def unsettled_pairs(bodies: DataFrame, members: DataFrame, stars: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The pairs that ``choose`` finds in buckets whose texts aren't in one component yet.
+
+    A large bucket is dealt into parts of about ``BLOCK`` texts, and each two parts are a block.
+    """
+    bucket = Window.partitionBy("bucket")
+    members = members.select("bucket", "node", "size").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = members.withColumns({"mixed": F.min("root").over(bucket) < F.max("root").over(bucket), "texts": F.count(F.lit(1)).over(bucket)})
+    members = stored(members.where("mixed").withColumn("parts", F.ceil(F.col("texts") / BLOCK)).drop("mixed", "texts"), "near_duplicates")
+    needed = bodies.join(members.select("node").distinct(), "node", "left_semi")
+    counts = needed.select("node", "words").mapInArrow(count_words, "node long, counts binary")
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = members.join(counts, "node").groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return blocks.applyInArrow(choose, "bucket long, a long, b long")
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -355,12 +370,12 @@ def small_batches(spark: SparkSession):
 
 def confirmed_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``a < b`` whose texts are similar enough, with their ``similarity``."""
-    side = lambda n: bodies.select(F.col("text_key").alias(n), F.col("words").alias(f"words_{n}"))
+    side = lambda n: bodies.select(F.col("node").alias(n), F.col("words").alias(f"words_{n}"))
     pairs = stored(pairs.distinct(), "near_duplicates")
     # Few bytes, but much work: the pairs are spread by their number.
     pairs = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1, "a", "b")
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b")
-    compared = compared.mapInArrow(compare_batches, "a binary, b binary, similarity double")
+    compared = compared.mapInArrow(compare_batches, "a long, b long, similarity double")
     with small_batches(bodies.sparkSession):
         return stored(compared.where(F.col("similarity") >= SIMILARITY), "near_duplicates")
 
@@ -391,21 +406,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``text_key`` (digest of the text), ``class_id`` (least
     ``doc_id`` of the class), ``class_size`` (documents in it), ``links``
-    (confirmed links of the text) and ``kept``, true for one document of each
-    class.  Documents are similar when an alignment pairs at least ``SIMILARITY`` of
-    the longer one's words with equal ones.  Null counts as empty, and texts without
-    a word are equal to each other.  A null ``doc_id`` is the last choice for
-    keeping.  Only ``doc_id`` and ``text`` are read.
+    (similar texts found by comparing; in large groups not all of one class are compared)
+    and ``kept``, true for one document of each class.  Documents are similar when an
+    alignment pairs at least ``SIMILARITY`` of the longer one's words with equal ones.
+    Null counts as empty, and texts without a word are equal to each other.  A null
+    ``doc_id`` is the last choice for keeping.  Only ``doc_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(sketch_batches, SKETCH_SCHEMA)
     rows = stored(sketched.withColumn("row", F.monotonically_increasing_id()), "near_duplicates")
-    texts = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")), "near_duplicates")
-    links = sketch_links(docs, texts)
-    stars = components(links).withColumnRenamed("node", "text_key")
-    counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
-    members = rows.select("row", "doc_id", "text_key").join(stars, "text_key", "left").join(counts, "text_key", "left")
-    members = stored(members.withColumn("root", F.coalesce("root", "text_key")), "near_duplicates")
+    first = F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
+    texts = stored(rows.groupBy("text_key").agg(*first), "near_duplicates")
+    links, stars = sketch_links(docs, texts)
+    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    found = texts.select("text_key", "node").join(stars, "node", "left").join(counts, "node", "left")
+    found = found.select("text_key", F.coalesce("root", "node").alias("root"), "links")
+    members = stored(rows.select("row", "doc_id", "text_key").join(found, "text_key"), "near_duplicates")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
     classes = members.groupBy("root").agg(best.alias("best"), F.count(F.lit(1)).alias("class_size"))
     return members.join(classes, "root").select(
@@ -416,21 +432,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class, all columns unchanged."""
-    key, twin = spare_name(docs, "text_key"), spare_name(docs, "twin")
-    found = stored(near_duplicates(docs), "near_duplicates")
-    by_row = found.groupBy(F.col("doc_id").alias(f"{key}_id"), F.col("text_key").alias(f"{key}_text")).agg(
-        F.max("kept").alias("kept"), (F.count(F.lit(1)) > 1).alias(twin)
-    )
-    keyed = docs.withColumn(key, text_key())
-    same = keyed[key].eqNullSafe(F.col(f"{key}_text")) & keyed["doc_id"].eqNullSafe(F.col(f"{key}_id"))
-    columns = [keyed[c] for c in docs.columns]
-    dropped = keyed.join(by_row.where("NOT kept"), same, "left_anti")
-    repeated = by_row.where(F.col("kept") & F.col(twin))
-    if repeated.isEmpty():
-        return dropped.select(*docs.columns)
-    single = dropped.join(repeated, same, "left_anti").select(*columns)
-    once = dropped.join(repeated, same, "left_semi").dropDuplicates(["doc_id", key]).select(*docs.columns)
-    return single.union(once)
+    found = near_duplicates(docs).withColumnRenamed("doc_id", "id")
+    special = found.groupBy("id", "text_key").agg(F.max("kept").alias("kept"), (F.count(F.lit(1)) > 1).alias("twin"))
+    special = stored(special.where("twin OR NOT kept"), "near_duplicates")
+    packed = masked(docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("own_id"), text_key().alias("text_key")), special)
+    same = (packed["text_key"] == special["text_key"]) & packed["own_id"].eqNullSafe(special["id"])
+    rest = packed.where("listed").join(special.where("NOT kept"), same, "left_anti")
+    repeated = special.where("kept")
+    if not repeated.isEmpty():
+        once = rest.join(repeated, same, "left_semi").dropDuplicates(["own_id", "text_key"])
+        rest = rest.join(repeated, same, "left_anti").union(once)
+    return packed.where("NOT listed").union(rest).select("doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

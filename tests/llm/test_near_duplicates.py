@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_analytics.llm.near_duplicates import (
-    SIMILARITY, aligned_similarity, components, drop_near_duplicates, near_duplicates, order_minhash, shingles,
+    SIMILARITY, aligned_similarity, components, count_words, drop_near_duplicates, near_duplicates, order_minhash,
+    possible_pairs, shingles,
 )
 from fleet_analytics.llm.words import hash_words
 from tests.llm.helpers import documents, edited, prose
@@ -52,6 +53,36 @@ def test_copies_among_many_texts_with_the_same_boilerplate(spark):
     assert found == {frozenset([i, i + 1]) for i in range(0, 60, 2)} | {frozenset([1000 + i]) for i in range(60)}
 
 
+def test_copies_that_are_less_like_the_common_leader(spark):
+    """Each text of a chain is like the next ones only, and all share a long passage with many others."""
+    shared, rows = prose(80, 100), []
+    for group in range(12):
+        words = prose(500 + group, 100)
+        for step in range(5):
+            rows.append((100 * group + step, " ".join(shared + words)))
+            words = words[:20 * step] + prose(9000 + 10 * group + step, 20) + words[20 * step + 20:]
+    found = classes(near_duplicates(documents(spark, rows)).collect())
+    assert found == {frozenset(100 * group + step for step in range(5)) for group in range(12)}
+
+
+def test_link_between_copies_of_different_leaders(spark):
+    """Two crowded groups that only a few texts between them connect."""
+    base = prose(90, 200)
+    far = base[:140] + prose(91, 60)
+    between = [base[:140] + far[140:160] + base[160:], base[:140] + far[140:180] + base[180:]]
+    rows = [(i, " ".join(edited(base, 60, i))) for i in range(40)] + [(100 + i, " ".join(edited(far, 60, 200 + i))) for i in range(40)]
+    rows += [(200 + i, " ".join(words)) for i, words in enumerate(between)]
+    assert len(classes(near_duplicates(documents(spark, rows)).collect())) == 1
+
+
+def test_word_counts_rule_out_no_similar_pair():
+    texts = [np.array(t, np.uint32) for t in ([7] * 700, [7] * 600 + [8] * 90, [8] * 700, list(range(5000)), list(range(900, 5500)))]
+    counts = next(count_words([pa.record_batch({"node": range(5), "words": pa.array([t.tobytes() for t in texts], pa.binary())})])).column("counts")
+    block = pa.table({"bucket": [1] * 5, "node": range(5), "root": range(5), "size": [len(t) for t in texts], "part": [0] * 5, "counts": counts})
+    found = {(r["a"], r["b"]) for r in possible_pairs(block).to_pylist()}
+    assert found >= {(0, 1), (3, 4)} and not found & {(0, 3), (2, 3), (0, 4)}
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     long = " ".join(prose(9, 30000))
     rows = [(1, None), (2, ""), (3, " .. "), (4, "two words"), (5, "Two words!"), (6, "two other"), (7, long), (8, long + " end"),
