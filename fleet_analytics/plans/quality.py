@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_analytics import schema as S
 from fleet_analytics.operators import quality as Q
+from fleet_analytics.plans.cleaning import clean_categories
 from fleet_analytics.plans.sql_text import ci, iso_date
-from fleet_analytics.sources.database import HireDatabase, open_database
+from fleet_analytics.sources.database import open_database
 from fleet_analytics.sources.store import TableStore, new_job_folder
 
 
@@ -59,20 +60,6 @@ SELECT * FROM d WHERE days_late > 30
 """
 
 
-def clean_categories(db: HireDatabase, store: TableStore) -> DataFrame:
-    """Write the five tables with one spelling per category value and publish them.
-
-    Returns the changes made, read back.  The cleaned tables need none.
-    """
-    version = store.new_version()
-    store.write(version, "spelling_changes", Q.spelling_changes(db))
-    changes = store.read_version(version, "spelling_changes")
-    tables = Q.respelled_tables(db, changes)
-    store.write_all(version, tables)
-    store.publish(version, ["spelling_changes", *tables])
-    return changes
-
-
 def standardise_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Replace spelling variants of category values by one spelling each."""
     store = TableStore(spark, new_job_folder(spark, "standardise_categories"))
