@@ -14,15 +14,16 @@ more than one text.
 
 If up to ``SMALL_BUCKET`` texts share a sketch, all are compared with each other.  If more
 do, all are first compared with one of them, the leader, which settles most groups of near
-copies.  A pair of texts with a sketch in common then goes uncompared only if both are in one class already or their word counts show that
-they can't be similar.  Those counts are checked for whole blocks of texts at a time, so that
-texts with nothing but a passage in common never become rows of pairs.
+copies.  A pair of texts with a sketch in common then goes uncompared only if both are in one
+class already or their word counts show that they can't be similar.  Whole blocks of texts are
+compared at a time, each pair in one block only, and a block returns no more links than it
+needs to join its classes.  So texts with nothing but a passage in common never become rows of pairs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -39,7 +40,8 @@ SKETCHES = 32
 LOWEST = 2
 SMALL_BUCKET = 8  # texts that are all compared with each other
 COUNTERS = 1024  # of a text's hashed words
-BLOCK = 1000  # texts whose word counts are checked against each other at a time
+BLOCK = 1000  # texts that are checked against each other at a time
+BLOCK_WORDS = 4_000_000  # the same for long texts: words that they have together
 MASK_BITS = 18  # of a key's hash: number of 64-bit masks that tell which texts to fetch
 PAIRS_PER_TASK = 2000
 COMPARED_BYTES = 32 << 20  # of words sent to a comparing task at a time
@@ -143,8 +145,6 @@ def sketch_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFram
     """Links between texts that share a sketch, and the ``components`` that they make.
 
     Of the pairs that share a sketch, only those within a component may lack a link.
-    Two components that meet in a bucket are first compared by their likeliest pair, and
-    by all possible ones only if that leaves them apart.
     """
     members = stored(sharing(texts), "near_duplicates")
     bodies = word_lists(docs, texts, members.select("node").distinct())
@@ -152,13 +152,8 @@ def sketch_links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFram
     led = others.where(size_allows("size", "leader.size")).select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
     links = confirmed_links(bodies, small_bucket_pairs(members).union(led))
     stars = components(links)
-    for choose in (likeliest_pairs, possible_pairs):
-        pairs = stored(unsettled_pairs(bodies, others, stars, choose), "near_duplicates")
-        found = confirmed_links(bodies, pairs.select("a", "b"))
-        links = links.union(found)
-        stars = components(stars.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found.select("a", "b")))
-        others = others.join(pairs.select("bucket").distinct(), "bucket", "left_semi")
-    return links, stars
+    joining = stored(joining_links(bodies.join(texts.select("node", "sketches"), "node"), others, stars), "near_duplicates")
+    return links.union(joining), components(stars.select(F.col("root").alias("a"), F.col("node").alias("b")).union(joining.select("a", "b")))
 
 
 def masked(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -203,11 +198,11 @@ def labelled(values: np.ndarray) -> np.ndarray:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of words per hash value modulo ``COUNTERS``, 255 at most."""
+    """The texts with their number of words per hash value modulo ``COUNTERS``, 255 at most."""
     for batch in batches:
         lists = (np.frombuffer(words, np.uint32) % COUNTERS for words in batch.column("words").to_pylist())
         counts = [np.minimum(np.bincount(words, minlength=COUNTERS), 255).astype(np.uint8).tobytes() for words in lists]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(counts, pa.binary())], ["node", "counts"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.binary())], [*batch.schema.names, "counts"])
 
 
 def most_common_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -224,8 +219,12 @@ def most_common_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def weighed_pairs(block: pa.Table) -> pa.Table:
-    """``possible_pairs`` with their components and the greatest ``share`` of words that they can have in common."""
+def possible_pairs(block: pa.Table) -> pa.Table:
+    """All pairs of a block's texts that aren't in one component and may have enough words in common.
+
+    Returns the nodes ``a < b``, their rows ``i`` and ``j`` in the block, and the greatest
+    ``share`` of words that they can have in common.
+    """
     node, root, size, part = (block.column(c).to_numpy() for c in ("node", "root", "size", "part"))
     counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTERS)
     uncounted = size - counts.sum(axis=1, dtype=np.int64)
@@ -235,39 +234,58 @@ def weighed_pairs(block: pa.Table) -> pa.Table:
     once = (part[one][:, None] != part[two]) | (node[one][:, None] < node[two])
     i, j = np.nonzero((share >= SIMILARITY - 1e-6) & (root[one][:, None] != root[two]) & once)
     share, i, j = share[i, j], one[i], two[j]
-    columns = {"bucket": block.column("bucket").to_numpy()[i], "a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])}
-    return pa.table(columns | {"low": np.minimum(root[i], root[j]), "high": np.maximum(root[i], root[j]), "share": share.astype(np.float64)})
+    i, j = np.where(node[i] < node[j], i, j), np.where(node[i] < node[j], j, i)
+    return pa.table({"a": node[i], "b": node[j], "i": i, "j": j, "share": share.astype(np.float64)})
 
 
-def possible_pairs(block: pa.Table) -> pa.Table:
-    """All pairs of a block's texts that aren't in one component and may have enough words in common."""
-    return weighed_pairs(block).select(["bucket", "a", "b"])
-
+def join_block(block: pa.Table) -> pa.Table:
+    """Links that join the components of a block wherever two of its texts are similar.
 
-def likeliest_pairs(block: pa.Table) -> pa.Table:
-    """Of ``possible_pairs``, the one with most words in common for each two components."""
-    pairs = weighed_pairs(block)
-    low, high, share = (pairs.column(c).to_numpy() for c in ("low", "high", "share"))
-    order = np.lexsort((-share, high, low))
-    first = np.append(True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0))[: len(order)]
-    return pairs.select(["bucket", "a", "b"]).take(pa.array(order[first]))
-
-
-def unsettled_pairs(bodies: DataFrame, members: DataFrame, stars: DataFrame, choose: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """The pairs that ``choose`` finds in buckets whose texts aren't in one component yet.
-
-    A large bucket is dealt into parts of about ``BLOCK`` texts, and each two parts are a block.
+    The likeliest pairs are compared first; those that earlier links have brought into one
+    component needn't be.  Texts that share several sketches are compared for the first one.
+    """
+    pairs = possible_pairs(block)
+    i, j, share = (pairs.column(c).to_numpy() for c in ("i", "j", "share"))
+    sketches = np.array(block.column("sketches").to_pylist(), np.int64)
+    place = int(np.argmax(sketches[0] == block.column("bucket")[0].as_py()))
+    for earlier in sketches.T[:place]:
+        apart = earlier[i] != earlier[j]
+        i, j, share = i[apart], j[apart], share[apart]
+    order = np.argsort(-share, kind="stable")
+    node, words = block.column("node").to_pylist(), [np.frombuffer(w, np.uint32) for w in block.column("words").to_pylist()]
+    root = block.column("root").to_pylist()
+    above = {r: r for r in root}
+
+    def top(r: int) -> int:
+        while above[r] != r:
+            above[r] = r = above[above[r]]
+        return r
+
+    found = []
+    for a, b in zip(i[order].tolist(), j[order].tolist()):
+        one, two = top(root[a]), top(root[b])
+        if one != two and (alike := similarity(words[a], words[b])) >= SIMILARITY:
+            above[one] = two
+            found.append({"a": node[a], "b": node[b], "similarity": alike})
+    return pa.Table.from_pylist(found, pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}))
+
+
+def joining_links(bodies: DataFrame, members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Links between the components that meet in a bucket.
+
+    A large bucket is dealt into parts of about ``BLOCK`` texts, or fewer long ones, and each two parts are a block.
     """
     bucket = Window.partitionBy("bucket")
     members = members.select("bucket", "node", "size").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = members.withColumns({"mixed": F.min("root").over(bucket) < F.max("root").over(bucket), "texts": F.count(F.lit(1)).over(bucket)})
-    members = stored(members.where("mixed").withColumn("parts", F.ceil(F.col("texts") / BLOCK)).drop("mixed", "texts"), "near_duplicates")
-    needed = bodies.join(members.select("node").distinct(), "node", "left_semi")
-    counts = needed.select("node", "words").mapInArrow(count_words, "node long, counts binary")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)).over(bucket) / BLOCK, F.sum("size").over(bucket) / BLOCK_WORDS))
+    members = members.withColumns({"mixed": F.min("root").over(bucket) < F.max("root").over(bucket), "parts": parts})
+    members = stored(members.where("mixed").drop("mixed"), "near_duplicates")
+    needed = bodies.join(members.select("node").distinct(), "node", "left_semi").select("node", "sketches", "words")
+    counted = needed.mapInArrow(count_words, "node long, sketches array<long>, words binary, counts binary")
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    blocks = members.join(counts, "node").groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return blocks.applyInArrow(choose, "bucket long, a long, b long")
+    blocks = members.join(counted, "node").groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return blocks.applyInArrow(join_block, "a long, b long, similarity double")
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:

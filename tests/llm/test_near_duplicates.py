@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_analytics.llm import near_duplicates as search
 from fleet_analytics.llm.near_duplicates import (
-    SIMILARITY, aligned_similarity, components, count_words, drop_near_duplicates, near_duplicates, order_minhash,
-    possible_pairs, shingles,
+    SIMILARITY, SKETCHES, aligned_similarity, components, count_words, drop_near_duplicates, near_duplicates, order_minhash,
+    possible_pairs, shingles, similarity,
 )
 from fleet_analytics.llm.words import hash_words
 from tests.llm.helpers import documents, edited, prose
@@ -75,6 +79,34 @@ def test_link_between_copies_of_different_leaders(spark):
     assert len(classes(near_duplicates(documents(spark, rows)).collect())) == 1
 
 
+def test_every_link_of_a_crowd_that_shares_a_passage_counts(spark):
+    """The classes are those of comparing all texts that share a sketch, one by one."""
+    rng, shared = random.Random(4), prose(95, 100)
+    texts = [" ".join(shared + [w for place in range(5) for w in prose(1000 * place + rng.randrange(30), 10)]) for _ in range(200)]
+    words, at = hash_words(pa.array(texts))
+    words = [(words[i:j] >> np.uint64(32)).astype(np.uint32) for i, j in zip(at, at[1:])]
+    sketches = order_minhash(*shingles(pa.array(texts)))
+    expected = [{i} for i in range(200)]
+    for a, b in combinations(range(200), 2):
+        if expected[a] is not expected[b] and (sketches[a] == sketches[b]).any() and similarity(words[a], words[b]) >= SIMILARITY:
+            expected[a] |= expected[b]
+            for i in expected[b]:
+                expected[i] = expected[a]
+    found = classes(near_duplicates(documents(spark, list(enumerate(texts)))).collect())
+    assert found == {frozenset(group) for group in expected} and 10 < len(found) < 190
+
+
+def test_unlike_texts_with_the_same_words_make_no_rows_of_pairs(spark, monkeypatch):
+    shared, rest, rows = prose(96, 100), prose(97, 60), []
+    for i in range(200):
+        random.Random(i).shuffle(rest)
+        rows.append((i, " ".join(shared + rest)))
+    steps, write = [], search.stored
+    monkeypatch.setattr(search, "stored", lambda df, name: steps.append(write(df, name)) or steps[-1])
+    assert len(classes(near_duplicates(documents(spark, rows)).collect())) == 200
+    assert max(step.count() for step in steps) <= SKETCHES * len(rows)
+
+
 def test_word_counts_rule_out_no_similar_pair():
     texts = [np.array(t, np.uint32) for t in ([7] * 700, [7] * 600 + [8] * 90, [8] * 700, list(range(5000)), list(range(900, 5500)))]
     counts = next(count_words([pa.record_batch({"node": range(5), "words": pa.array([t.tobytes() for t in texts], pa.binary())})])).column("counts")
