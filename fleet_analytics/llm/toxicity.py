@@ -39,6 +39,7 @@ FLOOR = 0.4  # similarities below this count as none
 SHARED_LETTERS, SHARED_PAIRS = 0.6, 0.5  # what a word must have of a landmark to be compared with it
 SPAN = 24  # letters of a word compared at a time; longer ones are cut with overlap
 CACHE = 400_000
+ROWS = 8192  # spans whose letters are looked at together
 CODES = 0x250  # letters up to here are told apart, others only fill gaps
 EDGES = ".,;:!?\"'()[]|"
 SURE = 1.0  # logarithm of how much rarer than one false landmark word by chance
@@ -92,8 +93,11 @@ def spans(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         for at in range(0, max(1, len(word) - SPAN // 2), SPAN // 2) if len(word) > SPAN else (0,):
             parts.append(word[at : at + SPAN])
             owner.append(i)
-    codes = np.array(parts, f"<U{SPAN}").view(np.uint32).reshape(len(parts), SPAN)
-    return np.where(codes < CODES, LETTER[np.minimum(codes, CODES - 1)], 0), np.array(owner, np.int64)
+    found = np.zeros((len(parts), SPAN), np.int16)
+    for at in range(0, len(parts), ROWS):
+        codes = np.array(parts[at : at + ROWS], f"<U{SPAN}").view(np.uint32).reshape(-1, SPAN)
+        found[at : at + ROWS] = np.where(codes < CODES, LETTER[np.minimum(codes, CODES - 1)], 0)
+    return found, np.array(owner, np.int64)
 
 
 def _decays(n: int) -> np.ndarray:
@@ -162,11 +166,18 @@ class ToxicityModel:
         present[:, 0] = 0
         return present
 
-    def similarities(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, landmarks and normalised kernel of the pairs that reach ``FLOOR``."""
+    def alike(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and landmarks that have enough letters and letter pairs in common to be compared."""
         rows, marks = np.nonzero(self.letters_of(codes) @ self.has.T >= self.least)
         near = np.bitwise_count(pair_bits(codes)[rows] & self.near_pairs[marks]) >= self.least_pairs[marks]
-        rows, marks = rows[near], marks[near]
+        return rows[near], marks[near]
+
+    def similarities(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, landmarks and normalised kernel of the pairs that reach ``FLOOR``."""
+        starts = range(0, max(len(codes), 1), ROWS)
+        found = [self.alike(codes[at : at + ROWS]) for at in starts]
+        rows = np.concatenate([at + part for at, (part, _) in zip(starts, found)])
+        marks = np.concatenate([part for _, part in found])
         order = np.argsort((codes[rows] > 0).sum(axis=1), kind="stable")
         rows, marks = rows[order], marks[order]
         value = np.zeros(len(rows), np.float32)
@@ -212,19 +223,21 @@ def hinge_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: flo
     return w[:-1], float(w[-1])
 
 
-def without_copies(texts: Sequence[str], toxic: Sequence[int]) -> tuple[list[str], list[set[str]], np.ndarray]:
+def without_copies(texts: Sequence[str], toxic: Sequence[int]) -> tuple[list[str], list[tuple[str, ...]], np.ndarray]:
     """Texts, their words and labels, near copies of an earlier text with that label left out.
 
     Texts are copies when their ``LOWEST`` least word hashes agree, under one of a few orders.
+    A word is held in memory once, however many texts have it.
     """
     kept, bags, labels, seen = [], [], [], set()
+    vocabulary: dict[str, str] = {}
     for text, label in zip(texts, toxic):
         bag = words_of(text)
         hashes = np.array([crc32(w.encode("utf-8", "replace")) for w in bag], np.uint64)
         keys = {(int(label), k, *np.sort(hashes * m % PRIME)[:LOWEST].tolist()) for k, m in enumerate(ORDERS) if bag}
         if not keys & seen:
             kept.append(text)
-            bags.append(bag)
+            bags.append(tuple(vocabulary.setdefault(word, word) for word in bag))
             labels.append(label > 0)
         seen |= keys
     return kept, bags, np.array(labels, bool)
@@ -302,7 +315,7 @@ def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityMo
     # A word that only toxic texts have must reach it alone, disguised or not.
     weight = model.evidence(every)
     heavy = {every[i]: weight[i] for i in np.flatnonzero(weight)}
-    total = np.array([worst_passage(text, heavy) if bag & heavy.keys() else 0.0 for text, bag in zip(texts, bags)])
+    total = np.array([0.0 if heavy.keys().isdisjoint(bag) else worst_passage(text, heavy) for text, bag in zip(texts, bags)])
     cuts = np.unique(total)
     middles = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts + 1
     middles = np.append(middles[middles < ALONE * (1 - bias)], ALONE * (1 - bias))
